@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 
 from cdxforge.schemas import CDX_COLUMNS, CDX_KEYS, CDX_OPTIONAL_KEYS
 
-CDX_TIME_FORMAT = "yyyyMMddHHmmss"
-
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -32,9 +30,31 @@ def utc_wall_clock(c: Column, dtype: T.DataType) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
 
 
-def utc_format(c: Column, dtype: T.DataType, fmt: str) -> Column:
-    """Format a timestamp in UTC whatever the session time zone."""
-    return F.date_format(utc_wall_clock(c, dtype), fmt)
+def utc_text(c: Column, dtype: T.DataType, date_sep: str = "", mid: str = "", time_sep: str = "") -> Column:
+    """UTC wall-clock text ``yyyy<ds>MM<ds>dd<mid>HH<ts>mm<ts>ss``, fractions dropped.
+
+    Built from the NTZ value's fields, which involve no time zone, so no
+    session zone (or daylight-saving gap in it) can change the text.
+    """
+    ntz = utc_wall_clock(c, dtype)
+    fmt = f"%04d{date_sep}%02d{date_sep}%02d{mid}%02d{time_sep}%02d{time_sep}%02d"
+    return F.when(
+        ntz.isNotNull(),
+        F.format_string(
+            fmt,
+            F.year(ntz),
+            F.month(ntz),
+            F.dayofmonth(ntz),
+            F.hour(ntz),
+            F.minute(ntz),
+            F.floor(F.second(ntz)).cast("int"),
+        ),
+    )
+
+
+def cdx_timestamp(c: Column, dtype: T.DataType) -> Column:
+    """14-digit UTC CDX timestamp ``yyyyMMddHHmmss``."""
+    return utc_text(c, dtype)
 
 
 def utc_date(c: Column, dtype: T.DataType) -> Column:
@@ -47,7 +67,7 @@ def cdx_field_columns(df: DataFrame) -> list[Column]:
     ts_type = df.schema["fetch_time"].dataType
     sources = {
         "urlkey": F.col("url_surtkey"),
-        "timestamp": utc_format(F.col("fetch_time"), ts_type, CDX_TIME_FORMAT),
+        "timestamp": cdx_timestamp(F.col("fetch_time"), ts_type),
         "url": F.col("url"),
         "mime": F.col("content_mime_type"),
         "mime_detected": F.col("content_mime_detected"),
@@ -96,3 +116,26 @@ def cdx_record_column(captures: DataFrame) -> Column:
 def serialize_cdx_json(captures: DataFrame) -> DataFrame:
     """CDX JSON lines for any capture rows, without filtering or dedup."""
     return captures.select(cdx_record_column(captures).alias("cdx_record"))
+
+
+# Reference SQL (DuckDB) of the field projection and of the serialization of
+# one partition's captures.
+PROJECT_CDX_FIELDS_SQL = """
+SELECT url_surtkey AS urlkey, strftime(timezone('UTC', fetch_time), '%Y%m%d%H%M%S') AS timestamp, url,
+       content_mime_type AS mime, content_mime_detected AS mime_detected, CAST(fetch_status AS VARCHAR) AS status,
+       content_digest AS digest, CAST(warc_record_length AS VARCHAR) AS length,
+       CAST(warc_record_offset AS VARCHAR) AS offset, warc_filename AS filename,
+       content_languages AS languages, content_charset AS encoding
+FROM capture_index
+"""
+
+SERIALIZE_CDX_JSON_SQL = """
+SELECT json_object(
+  'urlkey', url_surtkey, 'timestamp', strftime(timezone('UTC', fetch_time), '%Y%m%d%H%M%S'), 'url', url,
+  'mime', coalesce(content_mime_type, ''), 'mime-detected', coalesce(content_mime_detected, ''),
+  'status', CAST(fetch_status AS VARCHAR), 'digest', content_digest,
+  'length', CAST(warc_record_length AS VARCHAR), 'offset', CAST(warc_record_offset AS VARCHAR),
+  'filename', warc_filename, 'languages', coalesce(content_languages, ''),
+  'encoding', coalesce(content_charset, ''))::VARCHAR AS cdx_record
+FROM capture_index WHERE crawl = 'CC-MAIN-2025-30' AND subset = 'warc'
+"""

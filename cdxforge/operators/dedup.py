@@ -50,3 +50,12 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """One capture per exact URL: newest, ties by archive file and offset."""
     with_url = captures.where(F.col("url").isNotNull())
     return keep_first(with_url, ["url"], capture_order(URL_TIE_BREAK))
+
+
+# Reference SQL (DuckDB): newest capture per digest over the whole index.
+LATEST_PER_DIGEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY content_digest ORDER BY fetch_time DESC NULLS LAST,
+         url ASC NULLS LAST, warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+  FROM capture_index WHERE content_digest IS NOT NULL) WHERE rn = 1
+"""

@@ -64,3 +64,10 @@ def eligible_in_crawls(
     return filter_complete_captures(
         filter_detected_mime(filter_fetch_status(filter_crawls(index, crawls, subset), statuses), mimes)
     )
+
+
+# Reference SQL (DuckDB) of each filter with its default parameters.
+FILTER_CRAWL_SUBSET_SQL = "SELECT * FROM capture_index WHERE crawl = 'CC-MAIN-2025-30' AND subset = 'warc'"
+FILTER_FETCH_STATUS_SQL = "SELECT * FROM capture_index WHERE fetch_status IN (200)"
+FILTER_DETECTED_MIME_SQL = "SELECT * FROM capture_index WHERE content_mime_detected IN ('text/html')"
+FILTER_COMPLETE_CAPTURES_SQL = "SELECT * FROM capture_index WHERE content_digest IS NOT NULL AND url IS NOT NULL"

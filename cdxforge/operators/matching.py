@@ -84,3 +84,12 @@ def match_domains(
         keys = F.broadcast(keys)
     cond = F.col("url_host_registered_domain") == F.col("_listed_domain")
     return index.join(keys, cond, "left_semi")
+
+
+# Reference SQL (DuckDB): captures of listed domains, each once.
+MATCH_DOMAINS_SQL = """
+SELECT * FROM capture_index
+WHERE url_host_registered_domain IN (
+  SELECT regexp_replace(lower(trim(domain, ' ' || chr(9) || chr(13) || chr(10))), '^www[.]', '')
+  FROM domain_list WHERE domain IS NOT NULL AND trim(domain, ' ' || chr(9) || chr(13) || chr(10)) <> '')
+"""

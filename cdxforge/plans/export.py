@@ -200,3 +200,34 @@ SELECT json_object(
   'encoding', coalesce(content_charset, ''))::VARCHAR AS cdx_record
 FROM ranked WHERE rn = 1
 """
+
+
+# DuckDB fragments shared by reference SQL of queries built on the export.
+LIST_WHITESPACE_SQL = "' ' || chr(9) || chr(13) || chr(10)"
+
+LISTED_ENTRIES_SQL = f"""
+  SELECT domain, regexp_replace(lower(trim(domain, {LIST_WHITESPACE_SQL})), '^www[.]', '') AS domain_norm
+  FROM domain_list
+  WHERE domain IS NOT NULL AND trim(domain, {LIST_WHITESPACE_SQL}) <> ''
+"""
+
+
+def qualifying_captures_sql(crawl_predicate: str = "crawl = 'CC-MAIN-2025-30'") -> str:
+    """DuckDB: eligible captures of listed domains (repeats kept)."""
+    return f"""
+  SELECT * FROM capture_index
+  WHERE {crawl_predicate} AND subset = 'warc' AND fetch_status = 200
+    AND content_mime_detected = 'text/html' AND content_digest IS NOT NULL AND url IS NOT NULL
+    AND url_host_registered_domain IN (SELECT domain_norm FROM ({LISTED_ENTRIES_SQL}))
+"""
+
+
+KEPT_CAPTURES_SQL = f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY content_digest
+      ORDER BY fetch_time DESC NULLS LAST, url ASC NULLS LAST,
+               warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+    FROM ({qualifying_captures_sql()})
+  ) WHERE rn = 1
+"""

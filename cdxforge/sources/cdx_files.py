@@ -64,13 +64,18 @@ def read_cdx_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 
-# A flat JSON object whose values are all strings; possessive quantifiers keep
-# the match linear on long URLs.
+# A flat JSON object whose values are all strings, anchored at both ends so
+# nothing may follow the closing brace; possessive quantifiers keep the match
+# linear on long URLs.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"\s*+{_JSON_STRING}\s*+:\s*+{_JSON_STRING}\s*+"
 FLAT_STRING_OBJECT = rf"^\s*+\{{{_PAIR}(?:,{_PAIR})*+\}}\s*+$"
 
-_SORTED_KEYS = sorted(CDX_KEYS)
+# Shape of a well-formed record as the VARIANT parser reports it: exactly the
+# twelve keys, each once, each holding a string.
+CDX_VARIANT_SCHEMA = "OBJECT<" + ", ".join(
+    (f"`{k}`" if "-" in k else k) + ": STRING" for k in sorted(CDX_KEYS)
+) + ">"
 
 
 def is_blank_line(line: Column) -> Column:
@@ -84,16 +89,14 @@ def is_valid_cdx_line(line: Column) -> Column:
     Exactly the twelve keys (any order, none repeated, no others), every
     value a string, timestamp of 14 ASCII digits, status, length and offset
     non-empty digit strings, and urlkey, url, digest and filename non-empty.
-    White space between tokens is allowed.
+    White space between tokens is allowed.  Strict JSON parsing (the VARIANT
+    parser) rejects bad escapes, raw control characters and repeated keys;
+    the anchored pattern rejects anything after the object.
     """
-    keys = F.json_object_keys(line)
-    rec = F.from_json(line, CDX_SCHEMA)
-    shape = (
-        line.rlike(FLAT_STRING_OBJECT)
-        & keys.isNotNull()
-        & (F.size(keys) == F.lit(len(CDX_KEYS)))
-        & (F.array_sort(keys) == F.array(*[F.lit(k) for k in _SORTED_KEYS]))
+    shape = line.rlike(FLAT_STRING_OBJECT) & (
+        F.schema_of_variant(F.try_parse_json(line)) == F.lit(CDX_VARIANT_SCHEMA)
     )
+    rec = F.from_json(line, CDX_SCHEMA)
     values = (
         rec["timestamp"].rlike(r"^[0-9]{14}$")
         & rec["status"].rlike(r"^[0-9]+$")
@@ -104,8 +107,7 @@ def is_valid_cdx_line(line: Column) -> Column:
         & (F.length(rec["digest"]) > 0)
         & (F.length(rec["filename"]) > 0)
     )
-    # Evaluate the cheap structural test first; the JSON parse only runs on
-    # lines that already look like a flat string object.
+    # The JSON decode only runs on lines that already have the right shape.
     return F.when(F.coalesce(shape, F.lit(False)), F.coalesce(values, F.lit(False))).otherwise(F.lit(False))
 
 
@@ -157,9 +159,9 @@ def count_cdx_records(lines: DataFrame) -> DataFrame:
 def validate_cdx_lines(lines: DataFrame) -> DataFrame:
     """Count empty, invalid, valid and repeated valid lines in one pass.
 
-    ``n_repeated`` is valid lines minus distinct valid lines; the distinct
-    count is an aggregation over line hashes' exact values, partially
-    combined before the shuffle.
+    ``n_repeated`` is valid lines minus distinct valid lines.  Lines are
+    grouped once (map-side combined, so an export written twice shuffles
+    each distinct line once per task) and the classes summed from that.
     """
     classified = classify_cdx_lines(lines)
     per_line = classified.groupBy("status", "line").agg(F.count(F.lit(1)).alias("n"))
