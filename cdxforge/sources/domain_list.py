@@ -11,7 +11,9 @@ def scan_domain_list(spark: SparkSession, path: str) -> DataFrame:
     Comma separator, '"' quote and backslash escape; the header line is
     skipped and empty lines give no row.  ``multiLine`` keeps carriage
     returns and tabs that sit inside quotes, and surrounding white space is
-    kept exactly as stored.
+    kept exactly as stored.  A quoted empty field ``""`` is an empty entry,
+    not NULL: the NULL marker is set to a NUL character, which a text list
+    cannot hold, so only missing lines are missing entries.
     """
     return (
         spark.read.schema(DOMAIN_LIST_SCHEMA)
@@ -22,6 +24,7 @@ def scan_domain_list(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdxforge.sources.workspace import arrow_filesystem
+
 FETCHED_FIELDS = [
     T.StructField("target_uri", T.StringType(), True),
     T.StructField("warc_date", T.StringType(), True),
@@ -88,11 +90,7 @@ def _open_archive(root: str, filename: str):
     """Open ``root/filename`` for positioned reads through pyarrow's file systems."""
     from pyarrow import fs
 
-    location = f"{root.rstrip('/')}/{filename}"
-    if "://" in location:
-        filesystem, path = fs.FileSystem.from_uri(location)
-    else:
-        filesystem, path = fs.LocalFileSystem(), location
+    filesystem, path = arrow_filesystem(f"{root.rstrip('/')}/{filename}")
     info = filesystem.get_file_info(path)
     if info.type != fs.FileType.File:
         return None

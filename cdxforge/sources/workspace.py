@@ -37,3 +37,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def arrow_filesystem(location: str):
+    """A pyarrow file system and path for a Spark-style location.
+
+    Accepts plain paths, ``file:`` URIs in any of their spellings
+    (``file:/x``, ``file:///x``) and other URIs pyarrow knows (``s3://``,
+    ``hdfs://``, ``gs://``).
+    """
+    from pyarrow import fs
+
+    if location.startswith("file:"):
+        path = "/" + location[len("file:"):].lstrip("/")
+        return fs.LocalFileSystem(), path
+    if "://" in location:
+        return fs.FileSystem.from_uri(location)
+    return fs.LocalFileSystem(), location
