@@ -14,9 +14,46 @@ from pyspark.sql import functions as F
 _RANK = "_rank_in_group"
 
 
-def capture_order(tie_break: Sequence[str] = ("url", "warc_filename", "warc_record_offset")) -> list[Column]:
-    """Newest ``fetch_time`` first with NULL last, then ``tie_break`` ascending, NULL last."""
-    return [F.col("fetch_time").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
+# After the documented keys, ties are broken by the remaining index columns in
+# this fixed order, so the winner never depends on row order or partitioning.
+DETERMINISTIC_TAIL = (
+    "url_surtkey",
+    "warc_record_length",
+    "fetch_status",
+    "content_mime_type",
+    "content_mime_detected",
+    "content_charset",
+    "content_languages",
+    "url_host_name",
+    "url_host_registered_domain",
+    "url_protocol",
+    "url_port",
+    "url_path",
+    "url_query",
+    "warc_segment",
+    "crawl",
+    "subset",
+)
+
+
+def capture_order(
+    tie_break: Sequence[str] = ("url", "warc_filename", "warc_record_offset"),
+    columns: Sequence[str] | None = None,
+) -> list[Column]:
+    """Newest ``fetch_time`` first with NULL last, then ``tie_break`` ascending, NULL last.
+
+    With ``columns`` (the frame's columns) the order continues with the
+    deterministic tail, restricted to columns present and not yet used.
+    """
+    keys = list(tie_break)
+    if columns is not None:
+        keys += [c for c in DETERMINISTIC_TAIL if c in columns and c not in keys]
+    return [F.col("fetch_time").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in keys]
+
+
+def tail_order_sql(columns: Sequence[str] = DETERMINISTIC_TAIL) -> str:
+    """The deterministic tail as a DuckDB ORDER BY continuation."""
+    return "".join(f", {c} ASC NULLS LAST" for c in columns)
 
 
 # The export's order: newest first, ties by url, archive file and offset.
@@ -35,27 +72,29 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 def latest_per_digest(captures: DataFrame) -> DataFrame:
     """One capture per non-NULL content digest: the newest, with the fixed tie-break."""
     with_digest = captures.where(F.col("content_digest").isNotNull())
-    return keep_first(with_digest, ["content_digest"], capture_order(DIGEST_TIE_BREAK))
+    return keep_first(with_digest, ["content_digest"], capture_order(DIGEST_TIE_BREAK, with_digest.columns))
 
 
 def latest_per_digest_within_domain(captures: DataFrame) -> DataFrame:
     """One capture per (registered domain, digest): shared content stays once per domain."""
     with_digest = captures.where(F.col("content_digest").isNotNull())
     return keep_first(
-        with_digest, ["url_host_registered_domain", "content_digest"], capture_order(DIGEST_TIE_BREAK)
+        with_digest,
+        ["url_host_registered_domain", "content_digest"],
+        capture_order(DIGEST_TIE_BREAK, with_digest.columns),
     )
 
 
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """One capture per exact URL: newest, ties by archive file and offset."""
     with_url = captures.where(F.col("url").isNotNull())
-    return keep_first(with_url, ["url"], capture_order(URL_TIE_BREAK))
+    return keep_first(with_url, ["url"], capture_order(URL_TIE_BREAK, with_url.columns))
 
 
 # Reference SQL (DuckDB): newest capture per digest over the whole index.
-LATEST_PER_DIGEST_SQL = """
+LATEST_PER_DIGEST_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY content_digest ORDER BY fetch_time DESC NULLS LAST,
-         url ASC NULLS LAST, warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+         url ASC NULLS LAST, warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
   FROM capture_index WHERE content_digest IS NOT NULL) WHERE rn = 1
 """

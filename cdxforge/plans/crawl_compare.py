@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdxforge.operators import dedup
-from cdxforge.operators.dedup import URL_TIE_BREAK, capture_order, keep_first, latest_per_digest
+from cdxforge.operators.dedup import URL_TIE_BREAK, capture_order, keep_first, latest_per_digest, tail_order_sql
 from cdxforge.operators.filters import DEFAULT_SUBSET, eligible_in_crawls, filter_crawls
 from cdxforge.operators.matching import match_domains, normalize_domains
 from cdxforge.plans.export import LISTED_ENTRIES_SQL, qualifying_captures_sql
@@ -119,7 +119,7 @@ def recrawl_changed_pages(
     """
     listed = normalize_domains(domain_list)
     matched = match_domains(eligible_in_crawls(index, [older, newer], subset), listed)
-    newest = keep_first(matched, ["crawl", "url"], capture_order(URL_TIE_BREAK)).select(
+    newest = keep_first(matched, ["crawl", "url"], capture_order(URL_TIE_BREAK, matched.columns)).select(
         "crawl", "url", "url_host_registered_domain", "content_digest"
     )
     a = newest.where(F.col("crawl") == F.lit(older)).select(
@@ -135,7 +135,7 @@ def _newest_per_url_sql(crawl: str) -> str:
     return f"""
   SELECT url, url_host_registered_domain, content_digest FROM (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetch_time DESC NULLS LAST,
-           warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+           warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
     FROM ({qualifying_captures_sql(f"crawl = '{crawl}'")})) WHERE rn = 1
 """
 
@@ -149,7 +149,7 @@ FROM a JOIN b ON a.url = b.url WHERE a.content_digest <> b.content_digest
 
 def latest_capture_per_url(qualifying: DataFrame) -> DataFrame:
     """Newest qualifying capture of each URL (ties by archive file and offset)."""
-    return keep_first(qualifying, ["url"], capture_order(URL_TIE_BREAK)).select(
+    return keep_first(qualifying, ["url"], capture_order(URL_TIE_BREAK, qualifying.columns)).select(
         "url", "content_digest", "fetch_time", "warc_filename", "warc_record_offset", "warc_record_length"
     )
 
@@ -157,7 +157,7 @@ def latest_capture_per_url(qualifying: DataFrame) -> DataFrame:
 LATEST_CAPTURE_PER_URL_SQL = f"""
 SELECT url, content_digest, fetch_time, warc_filename, warc_record_offset, warc_record_length FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetch_time DESC NULLS LAST,
-         warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+         warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
   FROM ({qualifying_captures_sql()})) WHERE rn = 1
 """
 
@@ -180,7 +180,7 @@ SELECT url_host_registered_domain AS domain, content_digest, url, fetch_time, wa
        warc_record_offset, warc_record_length FROM (
   SELECT *, row_number() OVER (PARTITION BY url_host_registered_domain, content_digest
          ORDER BY fetch_time DESC NULLS LAST, url ASC NULLS LAST, warc_filename ASC NULLS LAST,
-                  warc_record_offset ASC NULLS LAST) AS rn
+                  warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
   FROM ({qualifying_captures_sql()})) WHERE rn = 1
 """
 
@@ -226,13 +226,23 @@ def merge_into_stored(spark: SparkSession, path: str, incoming: DataFrame) -> Da
     return spark.read.parquet(path)
 
 
+def _winners_sql(crawl: str) -> str:
+    return f"""
+  SELECT {', '.join(MERGED_COLUMNS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY content_digest ORDER BY fetch_time DESC NULLS LAST,
+           url ASC NULLS LAST, warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
+    FROM ({qualifying_captures_sql(f"crawl = '{crawl}'")})) WHERE rn = 1
+"""
+
+
 def merged_newest_sql() -> str:
-    """DuckDB: winner per digest over the older and newer crawl's qualifying captures."""
+    """DuckDB: stored winners of the older crawl upserted with the newer crawl's winners."""
     return f"""
 SELECT {', '.join(MERGED_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY content_digest ORDER BY fetch_time DESC NULLS LAST,
-         url ASC NULLS LAST, warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
-  FROM ({qualifying_captures_sql(f"crawl IN ('{OLDER_CRAWL}', '{NEWER_CRAWL}')")})) WHERE rn = 1
+         url ASC NULLS LAST, warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST,
+         warc_record_length ASC NULLS LAST, crawl ASC NULLS LAST) AS rn
+  FROM ({_winners_sql(OLDER_CRAWL)} UNION ALL {_winners_sql(NEWER_CRAWL)})) WHERE rn = 1
 """
 
 

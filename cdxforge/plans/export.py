@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdxforge.functions.cdx import cdx_record_column
-from cdxforge.operators.dedup import latest_per_digest
+from cdxforge.operators.dedup import latest_per_digest, tail_order_sql
 from cdxforge.operators.filters import (
     DEFAULT_CRAWL,
     DEFAULT_MIMES,
@@ -168,7 +168,7 @@ def run_multi_crawl_export(
 
 # Reference SQL (DuckDB) of the export over tables capture_index and domain_list,
 # written with an inner-join style IN list and json_object.
-NEWEST_PER_DIGEST_EXPORT_SQL = r"""
+NEWEST_PER_DIGEST_EXPORT_SQL = rf"""
 WITH listed AS (
   SELECT regexp_replace(lower(trim(domain, ' ' || chr(9) || chr(13) || chr(10))), '^www[.]', '') AS domain_norm
   FROM domain_list
@@ -182,7 +182,7 @@ WITH listed AS (
   SELECT *, row_number() OVER (
     PARTITION BY content_digest
     ORDER BY fetch_time DESC NULLS LAST, url ASC NULLS LAST,
-             warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+             warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
   FROM eligible
 )
 SELECT json_object(
@@ -227,7 +227,7 @@ KEPT_CAPTURES_SQL = f"""
     SELECT *, row_number() OVER (
       PARTITION BY content_digest
       ORDER BY fetch_time DESC NULLS LAST, url ASC NULLS LAST,
-               warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST) AS rn
+               warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
     FROM ({qualifying_captures_sql()})
   ) WHERE rn = 1
 """

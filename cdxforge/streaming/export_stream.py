@@ -6,11 +6,12 @@ semi join) and folds them into a per-digest state holding the best capture
 so far under the export's order, via a streaming ``min`` over a rank key:
 
     (fetch_time IS NULL, -fetch_time, url IS NULL, url,
-     warc_filename IS NULL, warc_filename, offset IS NULL, offset, cdx_record)
+     warc_filename IS NULL, warc_filename, offset IS NULL, offset, ..., cdx_record)
 
 Ascending comparison of that struct is exactly "newest first, NULL last, then
-url, file, offset ascending with NULL last", so a late capture that ranks
-higher still wins.  There is no watermark: a digest can be improved at any
+url, file, offset ascending with NULL last" (continued by the batch export's
+deterministic tail of further columns), so a late capture that ranks higher
+still wins.  There is no watermark: a digest can be improved at any
 time, and the state holds one row per digest (use the RocksDB state store
 for large exports).
 
@@ -26,25 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdxforge.functions.cdx import cdx_record_column
-from cdxforge.operators.dedup import keep_first
+from cdxforge.operators.dedup import DETERMINISTIC_TAIL, DIGEST_TIE_BREAK, keep_first
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
 from cdxforge.schemas import INDEX_SCHEMA
 
 
 def rank_key(captures: DataFrame) -> Column:
-    """Struct whose ascending order is the export's capture order."""
-    return F.struct(
+    """Struct whose ascending order is the export's capture order.
+
+    Each ascending key with NULL last becomes a pair (is NULL, value); the
+    deterministic tail of the batch export follows, then the record itself.
+    """
+    keys = list(DIGEST_TIE_BREAK) + [c for c in DETERMINISTIC_TAIL if c in captures.columns]
+    fields = [
         F.col("fetch_time").isNull().alias("no_time"),
         (-F.unix_micros("fetch_time")).alias("neg_time"),
-        F.col("url").isNull().alias("no_url"),
-        F.col("url"),
-        F.col("warc_filename").isNull().alias("no_file"),
-        F.col("warc_filename"),
-        F.col("warc_record_offset").isNull().alias("no_offset"),
-        F.col("warc_record_offset"),
-        cdx_record_column(captures).alias("cdx_record"),
-    )
+    ]
+    for i, c in enumerate(keys):
+        fields += [F.col(c).isNull().alias(f"k{i}_null"), F.col(c).alias(f"k{i}")]
+    fields.append(cdx_record_column(captures).alias("cdx_record"))
+    return F.struct(*fields)
 
 
 def best_per_digest(captures: DataFrame) -> DataFrame:
