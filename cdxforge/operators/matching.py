@@ -56,6 +56,19 @@ def measure_list(domains_norm: DataFrame) -> ListSize:
     return ListSize(n, b + n * _ROW_OVERHEAD_BYTES)
 
 
+def measure_raw_list(domain_list: DataFrame, chars: str = MATCH_WHITESPACE) -> tuple[int, ListSize]:
+    """Raw row count and the normalized entries' size, in one pass over the raw list."""
+    kept = is_kept_entry(F.col("domain"), chars)
+    norm = normalize_domain(F.col("domain"), chars)
+    row = domain_list.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(kept).alias("n"),
+        F.coalesce(F.sum(F.when(kept, F.octet_length(norm))), F.lit(0)).alias("b"),
+    ).first()
+    n, b = int(row["n"]), int(row["b"])
+    return int(row["raw"]), ListSize(n, b + n * _ROW_OVERHEAD_BYTES)
+
+
 def require_entries(size: ListSize) -> None:
     """Abort when the normalized list is empty."""
     if size.entries == 0:

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from cdxforge.operators.dedup import latest_per_digest
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
-from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, measure_list, normalize_domains, require_entries
-from cdxforge.plans.export import require_list_rows, to_cdx_records
+from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, normalize_domains
+from cdxforge.plans.export import require_list, to_cdx_records
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_lines
 from cdxforge.sources.index import require_partition_rows
 from cdxforge.sources.workspace import path_exists
@@ -67,9 +67,7 @@ def run_batched_cdx_export(
 ) -> DataFrame:
     """Run (or resume) a batched export into ``out``; return (batch, cdx_record)."""
     out = out.rstrip("/")
-    require_list_rows(domain_list)
-    size = measure_list(normalize_domains(domain_list))
-    require_entries(size)
+    size = require_list(domain_list)
     require_partition_rows(index, crawl, subset)
     staged = f"{out}/_staged"
     if not path_exists(spark, f"{staged}/_SUCCESS"):

@@ -30,7 +30,13 @@ from cdxforge.operators.filters import (
     eligible_captures,
     eligible_in_crawls,
 )
-from cdxforge.operators.matching import match_domains, measure_list, normalize_domains, require_entries
+from cdxforge.operators.matching import (
+    ListSize,
+    match_domains,
+    measure_raw_list,
+    normalize_domains,
+    require_entries,
+)
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_jsonl_gz, write_cdx_lines
 from cdxforge.sources.index import require_partition_rows
 
@@ -52,6 +58,19 @@ def require_list_rows(domain_list: DataFrame) -> int:
     return cnt
 
 
+def require_list(domain_list: DataFrame) -> ListSize:
+    """Both list guards from one pass: rows at all, and entries after normalization.
+
+    Returns the normalized entries' measured size, which also decides
+    whether the list is broadcast.
+    """
+    raw, size = measure_raw_list(domain_list)
+    if raw == 0:
+        raise EmptyListError("the domain list is empty")
+    require_entries(size)
+    return size
+
+
 def kept_captures(
     index: DataFrame,
     domain_list: DataFrame,
@@ -103,10 +122,8 @@ def cdx_export(
     or when the partition holds no data.  The list is measured once, and the
     same measurement decides whether it is broadcast.
     """
-    require_list_rows(domain_list)
+    size = require_list(domain_list)
     listed = normalize_domains(domain_list)
-    size = measure_list(listed)
-    require_entries(size)
     require_partition_rows(index, crawl, subset)
     if broadcast is None:
         matched = match_domains(eligible_captures(index, crawl, subset, statuses, mimes), listed, size=size)
@@ -141,10 +158,8 @@ def multi_crawl_export(
 
     Aborts when any crawl has no data, or the list is empty.
     """
-    require_list_rows(domain_list)
+    size = require_list(domain_list)
     listed = normalize_domains(domain_list)
-    size = measure_list(listed)
-    require_entries(size)
     for crawl in crawls:
         require_partition_rows(index, crawl, subset)
     matched = match_domains(
