@@ -63,6 +63,23 @@ DIGEST_TIE_BREAK = ("url", "warc_filename", "warc_record_offset")
 URL_TIE_BREAK = ("warc_filename", "warc_record_offset")
 
 
+def rank_struct(df: DataFrame, tie_break: Sequence[str] = DIGEST_TIE_BREAK, payload: dict | None = None) -> Column:
+    """A struct whose ascending order is ``capture_order`` (plus the tail).
+
+    Descending time and NULL-last keys become (is NULL, value) pairs, so
+    ``min`` of the struct is the first capture; ``payload`` columns ride
+    along at the end.  This lets one aggregation pick a group's winner
+    instead of a separate window over the same rows.
+    """
+    keys = list(tie_break) + [c for c in DETERMINISTIC_TAIL if c in df.columns and c not in tie_break]
+    fields = [F.col("fetch_time").isNull().alias("no_time"), (-F.unix_micros("fetch_time")).alias("neg_time")]
+    for i, c in enumerate(keys):
+        fields += [F.col(c).isNull().alias(f"k{i}_null"), F.col(c).alias(f"k{i}")]
+    for name, col in (payload or {}).items():
+        fields.append(col.alias(name))
+    return F.struct(*fields)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each ``keys`` group under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)

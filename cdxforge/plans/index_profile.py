@@ -4,7 +4,7 @@ These read the whole index (or one partition) once and reduce it with
 partially aggregated group-bys; none of them joins the index with itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdxforge.functions.cdx import utc_date
@@ -144,34 +144,21 @@ def late_captures(index: DataFrame) -> DataFrame:
     """Per crawl: start of the main fetch window and captures fetched before it.
 
     The window starts on the earliest UTC date holding at least 1 % of the
-    crawl's rows.  Everything after the first aggregation works on one row
-    per (crawl, day), a table of a few hundred rows per crawl.
+    crawl's rows.  The index is scanned once into one row per (crawl, day);
+    everything after works on that table of a few hundred rows per crawl,
+    with windows partitioned by crawl.
     """
     day = utc_date(F.col("fetch_time"), index.schema["fetch_time"].dataType)
     per_day = index.groupBy("crawl", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    totals = per_day.groupBy("crawl").agg(
-        F.sum("n").alias("n_crawl"), F.sum(F.when(F.col("day").isNull(), F.col("n"))).alias("n_null")
+    by_crawl = Window.partitionBy("crawl")
+    marked = per_day.withColumn("n_crawl", F.sum("n").over(by_crawl)).withColumn(
+        "window_start",
+        F.min(F.when(F.col("day").isNotNull() & (F.col("n") * 100 >= F.col("n_crawl")), F.col("day"))).over(by_crawl),
     )
-    starts = (
-        per_day.join(totals, "crawl")
-        .where(F.col("day").isNotNull() & (F.col("n") * 100 >= F.col("n_crawl")))
-        .groupBy("crawl")
-        .agg(F.min("day").alias("window_start"))
-    )
-    late = (
-        per_day.join(starts, "crawl", "left")
-        .groupBy("crawl")
-        .agg(F.sum(F.when(F.col("day") < F.col("window_start"), F.col("n"))).alias("n_late"))
-    )
-    return (
-        totals.join(starts, "crawl", "left")
-        .join(late, "crawl", "left")
-        .select(
-            "crawl",
-            "window_start",
-            F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
-            F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null_time"),
-        )
+    return marked.groupBy("crawl").agg(
+        F.first("window_start").alias("window_start"),
+        F.coalesce(F.sum(F.when(F.col("day") < F.col("window_start"), F.col("n"))), F.lit(0)).cast("long").alias("n_late"),
+        F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null_time"),
     )
 
 

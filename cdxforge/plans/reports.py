@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
-from cdxforge.operators.dedup import latest_per_digest
+from cdxforge.operators.dedup import DIGEST_TIE_BREAK, rank_struct
+from cdxforge.sources.workspace import shared_dir
 from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
 
 
@@ -105,12 +106,15 @@ FROM b GROUP BY k
 def top_domains_by_pages(per_domain: DataFrame, k: int = 20) -> DataFrame:
     """The k domains with most exported pages, ties by domain, with their share.
 
-    A top-k limit is planned as ``TakeOrderedAndProject``: each task keeps
-    its own k best rows, so only k rows per task reach the final merge.  The
-    total comes from a scalar subquery.
+    The per-domain counts (one row per domain) are checkpointed first, so
+    the export behind them runs once for both the total and the top k.  The
+    top k is planned as ``TakeOrderedAndProject``: each task keeps its own k
+    best rows, so only k rows per task reach the final merge.
     """
-    total = per_domain.agg(F.sum("n_pages")).scalar()
-    top = per_domain.orderBy(F.col("n_pages").desc(), F.col("domain").asc()).limit(k)
+    shared_dir(per_domain.sparkSession)
+    counts = per_domain.checkpoint(eager=True)
+    total = counts.agg(F.sum("n_pages")).scalar()
+    top = counts.orderBy(F.col("n_pages").desc(), F.col("domain").asc()).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.col("n_pages").desc(), F.col("domain").asc())).cast("int").alias("rank"),
         "domain",
@@ -282,24 +286,36 @@ def qualifying_matched(
     return match_domains(eligible_captures(index, crawl, subset), normalize_domains(domain_list))
 
 
-def digests_shared_across_domains(qualifying: DataFrame) -> DataFrame:
-    """Digests whose qualifying captures span two or more registered domains.
+def digest_domain_pairs(qualifying: DataFrame) -> DataFrame:
+    """Per (digest, registered domain): captures and the pair's best capture.
 
-    Also names the domain the export credits: the registered domain of the
-    digest's winning capture, joined back on the digest.
+    One aggregation over the qualifying captures; the best capture is the
+    ``min`` of the export's rank struct, so later steps never revisit the
+    captures themselves.
     """
-    shared = (
-        qualifying.groupBy("content_digest")
-        .agg(
-            F.count_distinct("url_host_registered_domain").alias("n_domains"),
-            F.count(F.lit(1)).alias("n_captures"),
-        )
-        .where(F.col("n_domains") >= 2)
+    best = rank_struct(qualifying, DIGEST_TIE_BREAK, {"domain": F.col("url_host_registered_domain")})
+    return qualifying.groupBy("content_digest", F.col("url_host_registered_domain").alias("domain")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(best).alias("best")
     )
-    winners = latest_per_digest(qualifying).select(
-        "content_digest", F.col("url_host_registered_domain").alias("winner_domain")
+
+
+def digest_winners(pairs: DataFrame) -> DataFrame:
+    """Per digest: domains, captures and the domain of the export's winning capture."""
+    return pairs.groupBy("content_digest").agg(
+        F.count("domain").alias("n_domains"),
+        F.sum("n").cast("long").alias("n_captures"),
+        F.min("best")["domain"].alias("winner_domain"),
     )
-    return shared.join(winners, "content_digest", "inner").select(
+
+
+def digests_shared_across_domains(qualifying: DataFrame) -> DataFrame:
+    """Digests whose qualifying captures span two or more registered domains.
+
+    Also names the domain the export credits (the registered domain of the
+    digest's winning capture).  One scan: captures are reduced to (digest,
+    domain) pairs, then to one row per digest.
+    """
+    return digest_winners(digest_domain_pairs(qualifying)).where(F.col("n_domains") >= 2).select(
         "content_digest", "n_domains", "n_captures", "winner_domain"
     )
 
@@ -314,19 +330,20 @@ GROUP BY q.content_digest HAVING count(DISTINCT q.url_host_registered_domain) >=
 
 
 def pages_lost_to_dedup(qualifying: DataFrame) -> DataFrame:
-    """Per domain: qualifying captures, their digests, kept pages and digests lost to others."""
-    per_digest = qualifying.groupBy("url_host_registered_domain", "content_digest").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    winners = latest_per_digest(qualifying).select(
-        "content_digest", F.col("url_host_registered_domain").alias("winner")
-    )
-    flagged = per_digest.join(winners, "content_digest", "inner").select(
-        "url_host_registered_domain",
+    """Per domain: qualifying captures, their digests, kept pages and digests lost to others.
+
+    The (digest, domain) pairs are joined with their digest's winner; a digest
+    shared by very many domains is one hot join key, which adaptive skew
+    handling splits.
+    """
+    pairs = digest_domain_pairs(qualifying)
+    winners = digest_winners(pairs).select("content_digest", "winner_domain")
+    flagged = pairs.join(winners, "content_digest", "inner").select(
+        "domain",
         "n",
-        F.coalesce(F.col("winner") == F.col("url_host_registered_domain"), F.lit(False)).alias("kept"),
+        F.coalesce(F.col("winner_domain") == F.col("domain"), F.lit(False)).alias("kept"),
     )
-    return flagged.groupBy(F.col("url_host_registered_domain").alias("domain")).agg(
+    return flagged.groupBy("domain").agg(
         F.sum("n").cast("long").alias("n_qualifying"),
         F.count(F.lit(1)).alias("n_digests"),
         F.count_if(F.col("kept")).alias("n_kept"),

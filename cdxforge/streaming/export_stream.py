@@ -27,27 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdxforge.functions.cdx import cdx_record_column
-from cdxforge.operators.dedup import DETERMINISTIC_TAIL, DIGEST_TIE_BREAK, keep_first
+from cdxforge.operators.dedup import DIGEST_TIE_BREAK, keep_first, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
 from cdxforge.schemas import INDEX_SCHEMA
 
 
 def rank_key(captures: DataFrame) -> Column:
-    """Struct whose ascending order is the export's capture order.
-
-    Each ascending key with NULL last becomes a pair (is NULL, value); the
-    deterministic tail of the batch export follows, then the record itself.
-    """
-    keys = list(DIGEST_TIE_BREAK) + [c for c in DETERMINISTIC_TAIL if c in captures.columns]
-    fields = [
-        F.col("fetch_time").isNull().alias("no_time"),
-        (-F.unix_micros("fetch_time")).alias("neg_time"),
-    ]
-    for i, c in enumerate(keys):
-        fields += [F.col(c).isNull().alias(f"k{i}_null"), F.col(c).alias(f"k{i}")]
-    fields.append(cdx_record_column(captures).alias("cdx_record"))
-    return F.struct(*fields)
+    """Struct whose ascending order is the export's capture order, carrying the record."""
+    return rank_struct(captures, DIGEST_TIE_BREAK, {"cdx_record": cdx_record_column(captures)})
 
 
 def best_per_digest(captures: DataFrame) -> DataFrame:
