@@ -187,6 +187,11 @@ def suggest_registered_domain(spark: SparkSession, tables: str) -> DataFrame:
     return list_quality.suggest_registered_domain(_index(spark, tables), _domains(spark, tables))
 
 
+def entry_yield(spark: SparkSession, tables: str) -> DataFrame:
+    """Per distinct entry: captures, qualifying captures and exported pages."""
+    return list_quality.entry_yield(_index(spark, tables), _domains(spark, tables), CRAWL, SUBSET)
+
+
 # --- reports on the export ----------------------------------------------------
 
 

@@ -246,3 +246,29 @@ KEPT_CAPTURES_SQL = f"""
     FROM ({qualifying_captures_sql()})
   ) WHERE rn = 1
 """
+
+
+def export_from_storage(
+    spark,
+    index_root: str,
+    list_path: str,
+    results: str,
+    crawl: str = DEFAULT_CRAWL,
+    subset: str = DEFAULT_SUBSET,
+    overwrite: bool = False,
+    max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    broadcast: bool | None = None,
+) -> str:
+    """The export as run against storage: partitioned index root and CSV list folder.
+
+    Attaches only the crawl/subset folder (other partitions are never
+    listed), requires at least one data file in it, reads every CSV under
+    ``list_path`` and writes ``<results>/<crawl>-cdx-json/``.
+    """
+    from cdxforge.sources.domain_list import scan_domain_list
+    from cdxforge.sources.index import attach_crawl_partition, require_data_files
+
+    partition = attach_crawl_partition(spark, index_root, crawl, subset)
+    require_data_files(partition, crawl, subset)
+    domains = scan_domain_list(spark, list_path)
+    return run_cdx_export(partition, domains, results, crawl, subset, overwrite, max_records_per_file, broadcast)
