@@ -84,17 +84,17 @@ def match_domains(
 ) -> DataFrame:
     """Captures whose registered domain equals a normalized entry (semi join).
 
-    ``broadcast``: True forces a broadcast of the list, False forbids a hint,
-    None decides from ``size`` (measured if not given) against
-    ``broadcast_limit_bytes``.  Without a hint Spark still chooses from its
-    own estimates, and adaptive execution can re-plan at run time.
+    ``broadcast``: True broadcasts the list; False plans a sort-merge join
+    (a ``merge`` hint, so a low static size estimate cannot broadcast a large
+    list; adaptive execution may still switch to a broadcast from measured
+    run-time sizes); None decides from ``size`` (measured if not given)
+    against ``broadcast_limit_bytes``.
     """
     keys = domains_norm.select(F.col("domain_norm").alias("_listed_domain"))
     if broadcast is None:
         size = size or measure_list(domains_norm)
         broadcast = size.bytes_upper_bound <= broadcast_limit_bytes
-    if broadcast:
-        keys = F.broadcast(keys)
+    keys = F.broadcast(keys) if broadcast else keys.hint("merge")
     cond = F.col("url_host_registered_domain") == F.col("_listed_domain")
     return index.join(keys, cond, "left_semi")
 

@@ -63,11 +63,25 @@ def split_locators(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def range_fetch_export(lines: DataFrame, archive_root: str) -> DataFrame:
-    """Fetch every distinct (filename, offset, length) named by export lines."""
+    """Fetch every distinct (filename, offset, length) named by export lines (lazy)."""
     ranges, _ = split_locators(lines)
     return fetch_warc_ranges(ranges.distinct(), archive_root)
 
 
+def run_range_fetch_export(lines: DataFrame, archive_root: str, out: str, overwrite: bool = False) -> DataFrame:
+    """Quarantine unusable lines, fetch the ranges and write the fetched records.
+
+    Writes ``<out>/quarantine`` (the lines without a usable locator) and
+    ``<out>/records`` (one row per distinct range, payload included) as
+    Parquet, and returns the written records.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
+    ranges, quarantined = split_locators(lines)
+    quarantined.write.mode(mode).parquet(f"{out}/quarantine")
+    fetch_warc_ranges(ranges.distinct(), archive_root).write.mode(mode).parquet(f"{out}/records")
+    return lines.sparkSession.read.parquet(f"{out}/records")
+
+
 def fetch_failure_report(fetched: DataFrame) -> DataFrame:
     """Ranges and bytes per fetch outcome ('ok' or the error)."""
     return fetched.groupBy(F.coalesce(F.col("error"), F.lit("ok")).alias("outcome")).agg(
@@ -96,8 +110,8 @@ def check_export_locators(lines: DataFrame, index: DataFrame) -> DataFrame:
     locators = records.groupBy(
         "digest",
         "filename",
-        F.col("offset").cast("long").alias("offset"),
-        F.col("length").cast("long").alias("length"),
+        F.col("offset").try_cast("long").alias("offset"),
+        F.col("length").try_cast("long").alias("length"),
     ).agg(F.count(F.lit(1)).alias("n_lines"))
     index_keys = index.select(
         F.col("content_digest").alias("digest"),
