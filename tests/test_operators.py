@@ -81,6 +81,8 @@ def test_sketches_within_bounds(spark, sf001):
     }
     assert est_urls.keys() == exact_urls.keys()
     assert all(abs(est_urls[d] - n) <= 0.15 * n for d, n in exact_urls.items())
+    within_5 = sum(1 for d, n in exact_urls.items() if abs(est_urls[d] - n) <= 0.05 * n)
+    assert within_5 >= 0.99 * len(exact_urls)
     assert all(est_urls[d] == 0 for d, n in exact_urls.items() if n == 0)
 
 
