@@ -50,14 +50,6 @@ def count_domains(domain_list: DataFrame) -> DataFrame:
     return domain_list.agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def require_list_rows(domain_list: DataFrame) -> int:
-    """The export's first guard: abort when the list has no rows."""
-    cnt = int(count_domains(domain_list).first()["cnt"])
-    if cnt == 0:
-        raise EmptyListError("the domain list is empty")
-    return cnt
-
-
 def require_list(domain_list: DataFrame) -> ListSize:
     """Both list guards from one pass: rows at all, and entries after normalization.
 
@@ -89,19 +81,6 @@ def kept_captures(
     return latest_per_digest(matched)
 
 
-def kept_captures_in_crawls(
-    index: DataFrame,
-    domain_list: DataFrame,
-    crawls: Sequence[str],
-    subset: str = DEFAULT_SUBSET,
-    broadcast: bool | None = None,
-) -> DataFrame:
-    """As ``kept_captures`` with deduplication across several crawls."""
-    listed = normalize_domains(domain_list)
-    matched = match_domains(eligible_in_crawls(index, crawls, subset), listed, broadcast)
-    return latest_per_digest(matched)
-
-
 def to_cdx_records(captures: DataFrame) -> DataFrame:
     """The ``cdx_record`` line of each capture."""
     return captures.select(cdx_record_column(captures).alias("cdx_record"))

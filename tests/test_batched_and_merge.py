@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from cdxforge.operators.matching import normalize_domains
 from cdxforge.plans import batched, crawl_compare, reports

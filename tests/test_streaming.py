@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cdxforge.plans.export import cdx_export
 from cdxforge.sources.tables import read_capture_index_table, read_domain_list_table
-from cdxforge.streaming.export_stream import current_export, start_cdx_export_stream
+from cdxforge.streaming.export_stream import compact_export, current_export, start_cdx_export_stream
 
 
 def test_stream_with_restart_matches_batch(spark, sf001, tmp_dir):
@@ -30,3 +30,5 @@ def test_stream_with_restart_matches_batch(spark, sf001, tmp_dir):
     q.awaitTermination()
     again = sorted((r.content_digest, r.cdx_record) for r in current_export(spark, out).collect())
     assert again == got
+    snapshot = compact_export(spark, out, os.path.join(tmp_dir, "snapshot"))
+    assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == got

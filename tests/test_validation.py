@@ -92,3 +92,17 @@ def test_decoded_fields_reserialize_to_the_same_values(spark, sf001):
     assert sorted(json.dumps([r[c] for c in r.__fields__]) for r in decoded) == sorted(
         json.dumps([o[k] for k in CDX_KEYS]) for o in originals
     )
+
+
+def test_decoded_fields_serialize_back_to_the_same_values(spark, sf001):
+    from cdxforge.functions.cdx import serialize_cdx_fields
+
+    lines = read_table(spark, sf001, "cdx_lines")
+    again = serialize_cdx_fields(cdx_files.decode_cdx_lines(lines)).collect()
+    originals = [json.loads(r.line) for r in lines.collect() if python_valid(r.line)]
+
+    def values(obj):
+        # Optional fields print "" for missing values, so compare them that way.
+        return json.dumps([obj[k] for k in CDX_KEYS])
+
+    assert sorted(values(json.loads(r.cdx_record)) for r in again) == sorted(values(o) for o in originals)
