@@ -100,11 +100,18 @@ def fetched_payload_check(fetched: DataFrame) -> DataFrame:
     )
 
 
+# Archive file names start with the crawl they belong to.
+_CRAWL_IN_FILENAME = r"^crawl-data/([^/]+)/"
+
+
 def check_export_locators(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Per distinct locator of valid lines: how many lines carry it and whether the index has it.
 
-    The locators are aggregated first, then probed against the index with a
-    left semi join on all four fields; the small side is the locator set.
+    Locators are aggregated first.  When every locator's file name names its
+    crawl, the index is first restricted to those crawls with a broadcast
+    semi join on the partition column (pruning whole partitions of a
+    partitioned index); the four-field probe then only shuffles captures of
+    those crawls.
     """
     records = decode_cdx_lines(lines)
     locators = records.groupBy(
@@ -113,6 +120,10 @@ def check_export_locators(lines: DataFrame, index: DataFrame) -> DataFrame:
         F.col("offset").try_cast("long").alias("offset"),
         F.col("length").try_cast("long").alias("length"),
     ).agg(F.count(F.lit(1)).alias("n_lines"))
+    crawl_of = F.regexp_extract(F.col("filename"), _CRAWL_IN_FILENAME, 1)
+    crawls = locators.select(crawl_of.alias("crawl")).distinct()
+    if crawls.where(F.col("crawl") == F.lit("")).isEmpty():
+        index = index.join(F.broadcast(crawls), "crawl", "left_semi")
     index_keys = index.select(
         F.col("content_digest").alias("digest"),
         F.col("warc_filename").alias("filename"),

@@ -113,3 +113,25 @@ def test_base32_digest_matches_standard_library(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "payload binary")
     got = [r.d for r in df.select(sha1_base32_digest(F.col("payload")).alias("d")).collect()]
     assert got == [_digest(b) for b in bodies]
+
+
+def test_check_export_locators_brute_force(spark, sf001):
+    import json as _json
+
+    from cdxforge.sources.tables import read_capture_index_table, read_table
+    from tests.test_validation import python_valid
+
+    lines = read_table(spark, sf001, "cdx_lines")
+    index = read_capture_index_table(spark, sf001)
+    got = {(r.digest, r.filename, r.offset, r.length): (r.n_lines, r.found) for r in fetch.check_export_locators(lines, index).collect()}
+    keys = {
+        (r.content_digest, r.warc_filename, r.warc_record_offset, r.warc_record_length)
+        for r in index.select("content_digest", "warc_filename", "warc_record_offset", "warc_record_length").collect()
+    }
+    want = {}
+    for r in lines.collect():
+        if python_valid(r.line):
+            o = _json.loads(r.line)
+            k = (o["digest"], o["filename"], int(o["offset"]), int(o["length"]))
+            want[k] = (want.get(k, (0, None))[0] + 1, k in keys)
+    assert got == want
