@@ -240,6 +240,16 @@ def charset_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     return reports.charset_breakdown(_kept(spark, tables))
 
 
+def export_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Past export lines against a fresh export: per digest only past, only new, same or changed."""
+    return reports.export_drift(read_table(spark, tables, "cdx_lines"), cdx_export_records(spark, tables))
+
+
+def segment_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Records, bytes and archive files the export needs per crawl segment."""
+    return reports.segment_demand(_kept(spark, tables))
+
+
 def eligible_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Survivors of each export stage."""
     return reports.eligible_funnel(_index(spark, tables), _domains(spark, tables), CRAWL, SUBSET)

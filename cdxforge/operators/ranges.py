@@ -7,19 +7,24 @@ running maximum within each file, ordered by offset.  An archive file holds
 a bounded number of records, so a per-file window stays small.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def plan_range_fetch(kept: DataFrame) -> DataFrame:
-    """Typed byte ranges of the kept captures that carry a usable locator."""
-    return kept.where(
+def has_usable_locator() -> Column:
+    """A capture names its archive file, a non-negative offset and a positive length."""
+    return (
         F.col("warc_filename").isNotNull()
         & F.col("warc_record_offset").isNotNull()
         & F.col("warc_record_length").isNotNull()
         & (F.col("warc_record_offset") >= 0)
         & (F.col("warc_record_length") > 0)
-    ).select(
+    )
+
+
+def plan_range_fetch(kept: DataFrame) -> DataFrame:
+    """Typed byte ranges of the kept captures that carry a usable locator."""
+    return kept.where(has_usable_locator()).select(
         F.col("content_digest").alias("digest"),
         F.col("url"),
         F.col("warc_filename").alias("filename"),

@@ -7,11 +7,14 @@ are plain aggregations, partially combined before their shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdxforge.functions.cdx import serialize_cdx_fields
+from cdxforge.operators.dedup import DIGEST_TIE_BREAK, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
-from cdxforge.operators.dedup import DIGEST_TIE_BREAK, rank_struct
-from cdxforge.sources.workspace import shared_dir
+from cdxforge.operators.ranges import has_usable_locator
 from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
+from cdxforge.sources.cdx_files import decode_cdx_lines
+from cdxforge.sources.workspace import shared_dir
 
 
 def pages_per_domain(kept: DataFrame) -> DataFrame:
@@ -360,3 +363,54 @@ SELECT d.domain, CAST(sum(n) AS BIGINT) AS n_qualifying, count(*) AS n_digests,
 FROM d JOIN k ON d.content_digest = k.content_digest
 GROUP BY d.domain
 """
+
+
+def export_drift(past_lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per digest: is it only in a past export, only in the new one, the same, or changed.
+
+    Past lines are validated and re-serialized the way the export writes
+    them, so formatting differences (spacing, escapes) do not count as
+    changes.  Past lines join the new records on the digest (full outer);
+    a digest written several times in the past is compared line by line.
+    """
+    decoded = decode_cdx_lines(past_lines)
+    past = serialize_cdx_fields(decoded).select(
+        F.get_json_object("cdx_record", "$.digest").alias("digest"), F.col("cdx_record").alias("past_line")
+    )
+    new = records.select(F.get_json_object("cdx_record", "$.digest").alias("digest"), F.col("cdx_record").alias("new_line"))
+    joined = past.join(new, "digest", "full_outer")
+    per_digest = joined.groupBy("digest").agg(
+        F.count("past_line").alias("n_past_lines"),
+        F.count_if(F.col("past_line") == F.col("new_line")).alias("_same"),
+        F.max(F.col("new_line").isNotNull().cast("int")).alias("_has_new"),
+    )
+    status = (
+        F.when(F.col("n_past_lines") == 0, F.lit("only_new"))
+        .when(F.col("_has_new") == 0, F.lit("only_past"))
+        .when(F.col("_same") == F.col("n_past_lines"), F.lit("same"))
+        .otherwise(F.lit("changed"))
+    )
+    return per_digest.select("digest", status.alias("status"), "n_past_lines")
+
+
+def segment_demand(kept: DataFrame) -> DataFrame:
+    """Per crawl segment: exported records with a usable locator, their bytes and archive files."""
+    return (
+        kept.where(has_usable_locator())
+        .groupBy(F.col("warc_segment").alias("segment"))
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.sum("warc_record_length").cast("long").alias("total_bytes"),
+            F.count_distinct("warc_filename").alias("n_files"),
+        )
+    )
+
+
+SEGMENT_DEMAND_SQL = f"""
+SELECT warc_segment AS segment, count(*) AS n_records, CAST(sum(warc_record_length) AS BIGINT) AS total_bytes,
+       count(DISTINCT warc_filename) AS n_files
+FROM ({KEPT_CAPTURES_SQL})
+WHERE warc_filename IS NOT NULL AND warc_record_offset IS NOT NULL AND warc_record_length IS NOT NULL
+  AND warc_record_offset >= 0 AND warc_record_length > 0
+GROUP BY 1
+"""

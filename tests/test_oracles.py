@@ -60,6 +60,7 @@ CASES = {
     "export_files_by_prefix": listing_reports.EXPORT_FILES_BY_PREFIX_SQL,
     "export_report": listing_reports.EXPORT_REPORT_SQL,
     "entry_yield": list_quality.ENTRY_YIELD_SQL,
+    "segment_demand": reports.SEGMENT_DEMAND_SQL,
 }
 
 

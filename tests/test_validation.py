@@ -106,3 +106,32 @@ def test_decoded_fields_serialize_back_to_the_same_values(spark, sf001):
         return json.dumps([obj[k] for k in CDX_KEYS])
 
     assert sorted(values(json.loads(r.cdx_record)) for r in again) == sorted(values(o) for o in originals)
+
+
+def test_export_drift_brute_force(spark, sf001):
+    from cdxforge.plans.export import cdx_export
+    from cdxforge.plans.reports import export_drift
+    from cdxforge.sources.tables import read_capture_index_table, read_domain_list_table
+
+    lines = read_table(spark, sf001, "cdx_lines")
+    records = cdx_export(read_capture_index_table(spark, sf001), read_domain_list_table(spark, sf001))
+    got = {(r.digest): (r.status, r.n_past_lines) for r in export_drift(lines, records).collect()}
+    new = {json.loads(r.cdx_record)["digest"]: json.loads(r.cdx_record) for r in records.collect()}
+    past = {}
+    for r in lines.collect():
+        if python_valid(r.line):
+            o = json.loads(r.line)
+            o = {k: (o[k] if o[k] is not None else "") for k in CDX_KEYS}
+            past.setdefault(o["digest"], []).append(o)
+    want = {}
+    for d in set(new) | set(past):
+        lines_d = past.get(d, [])
+        if not lines_d:
+            want[d] = ("only_new", 0)
+        elif d not in new:
+            want[d] = ("only_past", len(lines_d))
+        else:
+            n = {k: (new[d][k] if new[d][k] is not None else "") for k in CDX_KEYS}
+            want[d] = ("same" if all(x == n for x in lines_d) else "changed", len(lines_d))
+    assert got == want
+    assert {s for s, _ in got.values()} >= {"only_new", "same"}
