@@ -19,6 +19,11 @@ from cdxforge.functions.domains import MATCH_WHITESPACE, is_kept_entry, normaliz
 # Lists whose measured size stays below this are broadcast.
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Lists with at most this many entries are also applied as an IN filter on the
+# scan, so Parquet statistics can skip row groups of unlisted domains (the
+# index is sorted by URL key, which keeps a domain's captures together).
+DEFAULT_PUSHDOWN_LIMIT = 1000
+
 # Per-row overhead assumed for a string key in a broadcast hash relation.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -81,6 +86,7 @@ def match_domains(
     broadcast: bool | None = None,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     size: ListSize | None = None,
+    pushdown_limit: int = DEFAULT_PUSHDOWN_LIMIT,
 ) -> DataFrame:
     """Captures whose registered domain equals a normalized entry (semi join).
 
@@ -89,11 +95,19 @@ def match_domains(
     list; adaptive execution may still switch to a broadcast from measured
     run-time sizes); None decides from ``size`` (measured if not given)
     against ``broadcast_limit_bytes``.
+
+    A list of at most ``pushdown_limit`` entries (by measurement) is also
+    applied as an ``isin`` filter, which reaches the Parquet reader; the
+    semi join still decides the result.
     """
     keys = domains_norm.select(F.col("domain_norm").alias("_listed_domain"))
-    if broadcast is None:
+    if broadcast is None or (size is not None and pushdown_limit > 0):
         size = size or measure_list(domains_norm)
+    if broadcast is None:
         broadcast = size.bytes_upper_bound <= broadcast_limit_bytes
+    if size is not None and 0 < size.entries <= pushdown_limit:
+        listed = [r[0] for r in keys.distinct().collect() if r[0] is not None]
+        index = index.where(F.col("url_host_registered_domain").isin(listed))
     keys = F.broadcast(keys) if broadcast else keys.hint("merge")
     cond = F.col("url_host_registered_domain") == F.col("_listed_domain")
     return index.join(keys, cond, "left_semi")

@@ -141,3 +141,15 @@ def test_plan_is_pushed_down_and_limited_before_the_shuffle(spark, sf001):
     assert plan.count("WindowGroupLimit") >= 2
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_short_list_reaches_the_parquet_reader(spark, sf001):
+    from cdxforge.sources.tables import read_capture_index_table
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    # Made-up short list: one registered domain of the index and one unknown.
+    short = spark.createDataFrame([("  WWW.Quinzedmart-Lavost.com ",), ("never-crawled.example",)], DOMAIN_LIST_SCHEMA)
+    records = cdx_export(read_capture_index_table(spark, sf001), short)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "In(url_host_registered_domain, [never-crawled.example,quinzedmart-lavost.com]" in plan
+    assert records.count() > 0
