@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 _RANK = "_rank_in_group"
 
 
-# After the documented keys, ties are broken by the remaining index columns in
-# this fixed order, so the winner never depends on row order or partitioning.
+# After the documented keys, ties are broken by the columns present in the
+# frame, in this fixed order, so the winner never depends on row order or
+# partitioning.  The record's own fields, the join key and the partition
+# columns come first; columns derived from ones already compared (host,
+# protocol, port, path, query from the URL; segment from the file name) come
+# last.  A frame narrowed to the export's columns therefore picks a winner
+# whose exported fields equal those of the whole-row winner.
 DETERMINISTIC_TAIL = (
     "url_surtkey",
     "warc_record_length",
@@ -24,18 +29,23 @@ DETERMINISTIC_TAIL = (
     "content_mime_detected",
     "content_charset",
     "content_languages",
-    "url_host_name",
     "url_host_registered_domain",
+    "crawl",
+    "subset",
+    "url_host_name",
     "url_protocol",
     "url_port",
     "url_path",
     "url_query",
     "warc_segment",
-    "crawl",
-    "subset",
 )
 
 
+def tail_for(columns: Sequence[str]) -> tuple[str, ...]:
+    """The part of the deterministic tail present in ``columns``."""
+    return tuple(c for c in DETERMINISTIC_TAIL if c in columns)
+
+
 def capture_order(
     tie_break: Sequence[str] = ("url", "warc_filename", "warc_record_offset"),
     columns: Sequence[str] | None = None,
@@ -47,7 +57,7 @@ def capture_order(
     """
     keys = list(tie_break)
     if columns is not None:
-        keys += [c for c in DETERMINISTIC_TAIL if c in columns and c not in keys]
+        keys += [c for c in tail_for(columns) if c not in keys]
     return [F.col("fetch_time").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in keys]
 
 
@@ -71,7 +81,7 @@ def rank_struct(df: DataFrame, tie_break: Sequence[str] = DIGEST_TIE_BREAK, payl
     along at the end.  This lets one aggregation pick a group's winner
     instead of a separate window over the same rows.
     """
-    keys = list(tie_break) + [c for c in DETERMINISTIC_TAIL if c in df.columns and c not in tie_break]
+    keys = list(tie_break) + [c for c in tail_for(df.columns) if c not in tie_break]
     fields = [F.col("fetch_time").isNull().alias("no_time"), (-F.unix_micros("fetch_time")).alias("neg_time")]
     for i, c in enumerate(keys):
         fields += [F.col(c).isNull().alias(f"k{i}_null"), F.col(c).alias(f"k{i}")]

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from cdxforge.operators.dedup import latest_per_digest
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, normalize_domains
-from cdxforge.plans.export import require_list, to_cdx_records
+from cdxforge.plans.export import EXPORT_COLUMNS, require_list, to_cdx_records
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_lines
 from cdxforge.sources.index import require_partition_rows
 from cdxforge.sources.workspace import path_exists
@@ -75,13 +75,14 @@ def run_batched_cdx_export(
         keys = ranked.select(F.col("domain_norm").alias("_listed_domain"), "batch")
         if size.bytes_upper_bound <= DEFAULT_BROADCAST_LIMIT_BYTES:
             keys = F.broadcast(keys)
-        tagged = eligible_captures(index, crawl, subset).join(
+        tagged = eligible_captures(index, crawl, subset).select(*EXPORT_COLUMNS).join(
             keys, F.col("url_host_registered_domain") == F.col("_listed_domain"), "inner"
         ).drop("_listed_domain")
         tagged.write.mode("overwrite").partitionBy("batch").parquet(staged)
     n_distinct = normalize_domains(domain_list).select("domain_norm").distinct().count()
     n_batches = -(-n_distinct // batch_size)
-    staged_schema = T.StructType(index.schema.fields + [T.StructField("batch", T.IntegerType(), True)])
+    narrowed = index.select(*EXPORT_COLUMNS).schema.fields
+    staged_schema = T.StructType(narrowed + [T.StructField("batch", T.IntegerType(), True)])
     staged_df = spark.read.schema(staged_schema).parquet(staged)
     for i in range(n_batches):
         target = f"{out}/batch={i}"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdxforge.functions.cdx import cdx_record_column
-from cdxforge.operators.dedup import latest_per_digest, tail_order_sql
+from cdxforge.operators.dedup import latest_per_digest, tail_for, tail_order_sql
 from cdxforge.operators.filters import (
     DEFAULT_CRAWL,
     DEFAULT_MIMES,
@@ -41,6 +41,31 @@ from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_j
 from cdxforge.sources.index import require_partition_rows
 
 
+# Index columns the export needs: the record's sources, the join key and the
+# partition columns.  Deduplicating a frame narrowed to these keeps the scan
+# at these columns (the tie-break only uses columns present).
+EXPORT_COLUMNS = (
+    "url_surtkey",
+    "url",
+    "url_host_registered_domain",
+    "fetch_time",
+    "fetch_status",
+    "content_digest",
+    "content_mime_type",
+    "content_mime_detected",
+    "content_charset",
+    "content_languages",
+    "warc_filename",
+    "warc_record_offset",
+    "warc_record_length",
+    "crawl",
+    "subset",
+)
+
+# Reports on kept captures also need the host name and the segment.
+KEPT_COLUMNS = EXPORT_COLUMNS + ("url_host_name", "warc_segment")
+
+
 class EmptyListError(RuntimeError):
     """Raised when the submitted list has no rows at all."""
 
@@ -78,7 +103,7 @@ def kept_captures(
     """
     listed = normalize_domains(domain_list)
     matched = match_domains(eligible_captures(index, crawl, subset, statuses, mimes), listed, broadcast)
-    return latest_per_digest(matched)
+    return latest_per_digest(matched.select(*KEPT_COLUMNS))
 
 
 def to_cdx_records(captures: DataFrame) -> DataFrame:
@@ -108,7 +133,7 @@ def cdx_export(
         matched = match_domains(eligible_captures(index, crawl, subset, statuses, mimes), listed, size=size)
     else:
         matched = match_domains(eligible_captures(index, crawl, subset, statuses, mimes), listed, broadcast)
-    return to_cdx_records(latest_per_digest(matched))
+    return to_cdx_records(latest_per_digest(matched.select(*EXPORT_COLUMNS)))
 
 
 def run_cdx_export(
@@ -144,7 +169,7 @@ def multi_crawl_export(
     matched = match_domains(
         eligible_in_crawls(index, crawls, subset), listed, broadcast, size=None if broadcast is not None else size
     )
-    return to_cdx_records(latest_per_digest(matched))
+    return to_cdx_records(latest_per_digest(matched.select(*EXPORT_COLUMNS)))
 
 
 def run_multi_crawl_export(
@@ -176,7 +201,7 @@ WITH listed AS (
   SELECT *, row_number() OVER (
     PARTITION BY content_digest
     ORDER BY fetch_time DESC NULLS LAST, url ASC NULLS LAST,
-             warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
+             warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql(tail_for(EXPORT_COLUMNS))}) AS rn
   FROM eligible
 )
 SELECT json_object(
@@ -221,7 +246,7 @@ KEPT_CAPTURES_SQL = f"""
     SELECT *, row_number() OVER (
       PARTITION BY content_digest
       ORDER BY fetch_time DESC NULLS LAST, url ASC NULLS LAST,
-               warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
+               warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql(tail_for(KEPT_COLUMNS))}) AS rn
     FROM ({qualifying_captures_sql()})
   ) WHERE rn = 1
 """

@@ -141,6 +141,13 @@ def test_plan_is_pushed_down_and_limited_before_the_shuffle(spark, sf001):
     assert plan.count("WindowGroupLimit") >= 2
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    columns = {c.split(":")[0] for c in read.split(",")}
+    assert columns == {
+        "url_surtkey", "url", "url_host_registered_domain", "fetch_time", "fetch_status", "content_digest",
+        "content_mime_type", "content_mime_detected", "content_charset", "content_languages",
+        "warc_filename", "warc_record_offset", "warc_record_length", "crawl", "subset",
+    }
 
 
 def test_short_list_reaches_the_parquet_reader(spark, sf001):
