@@ -66,3 +66,40 @@ def coalesce_ranges(ranges: DataFrame) -> DataFrame:
     ).select(
         "filename", "start", "end", "n_records", (F.col("end") - F.col("start")).alias("bytes_needed")
     )
+
+
+def _planned_ranges_sql(kept_sql: str) -> str:
+    return f"""
+  SELECT content_digest AS digest, url, warc_filename AS filename,
+         CAST(warc_record_offset AS BIGINT) AS offset, CAST(warc_record_length AS BIGINT) AS length
+  FROM ({kept_sql})
+  WHERE warc_filename IS NOT NULL AND warc_record_offset IS NOT NULL AND warc_record_length IS NOT NULL
+    AND warc_record_offset >= 0 AND warc_record_length > 0
+"""
+
+
+def plan_range_fetch_sql(kept_sql: str) -> str:
+    """Reference SQL (DuckDB): typed ranges of the kept captures given as SQL."""
+    return _planned_ranges_sql(kept_sql)
+
+
+def warc_file_demand_sql(kept_sql: str) -> str:
+    """Reference SQL (DuckDB): per-file records, bytes, first offset and furthest end."""
+    return f"""
+SELECT filename, count(*) AS n_records, CAST(sum(length) AS BIGINT) AS total_bytes,
+       min("offset") AS min_offset, max("offset" + length) AS max_end
+FROM ({_planned_ranges_sql(kept_sql)}) GROUP BY filename
+"""
+
+
+def coalesce_ranges_sql(kept_sql: str) -> str:
+    """Reference SQL (DuckDB): touching or overlapping ranges merged per file."""
+    return f"""
+WITH s AS (SELECT filename, "offset" AS start, "offset" + length AS e FROM ({_planned_ranges_sql(kept_sql)})),
+f AS (SELECT *, CASE WHEN coalesce(start > max(e) OVER w_prev, true) THEN 1 ELSE 0 END AS opens FROM s
+      WINDOW w_prev AS (PARTITION BY filename ORDER BY start, e DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY filename ORDER BY start, e DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM f)
+SELECT filename, min(start) AS start, max(e) AS "end", count(*) AS n_records, max(e) - min(start) AS bytes_needed
+FROM g GROUP BY filename, run
+"""

@@ -185,16 +185,20 @@ def run_multi_crawl_export(
     return write_cdx_lines(multi_crawl_export(index, domain_list, crawls, subset), out, overwrite, max_records_per_file)
 
 
-# Reference SQL (DuckDB) of the export over tables capture_index and domain_list,
-# written with an inner-join style IN list and json_object.
-NEWEST_PER_DIGEST_EXPORT_SQL = rf"""
+def newest_per_digest_export_sql(crawl_predicate: str = "crawl = 'CC-MAIN-2025-30'") -> str:
+    """Reference SQL (DuckDB) of the export over tables capture_index and domain_list.
+
+    Written with an IN list and ``json_object``, independently of the
+    DataFrame plan.
+    """
+    return rf"""
 WITH listed AS (
   SELECT regexp_replace(lower(trim(domain, ' ' || chr(9) || chr(13) || chr(10))), '^www[.]', '') AS domain_norm
   FROM domain_list
   WHERE domain IS NOT NULL AND trim(domain, ' ' || chr(9) || chr(13) || chr(10)) <> ''
 ), eligible AS (
   SELECT * FROM capture_index
-  WHERE crawl = 'CC-MAIN-2025-30' AND subset = 'warc' AND fetch_status = 200
+  WHERE {crawl_predicate} AND subset = 'warc' AND fetch_status = 200
     AND content_mime_detected = 'text/html' AND content_digest IS NOT NULL AND url IS NOT NULL
     AND url_host_registered_domain IN (SELECT domain_norm FROM listed)
 ), ranked AS (
@@ -221,6 +225,21 @@ FROM ranked WHERE rn = 1
 """
 
 
+NEWEST_PER_DIGEST_EXPORT_SQL = newest_per_digest_export_sql()
+
+MULTI_CRAWL_EXPORT_SQL = newest_per_digest_export_sql(
+    "crawl IN ('CC-MAIN-2024-51', 'CC-MAIN-2025-26', 'CC-MAIN-2025-30')"
+)
+
+# The first five decoded records of the export, by urlkey then digest.
+PREVIEW_RECORDS_SQL = f"""
+SELECT {", ".join(f"json_extract_string(cdx_record, '$.\"{k}\"') AS {k.replace('-', '_')}" for k in ("urlkey", "timestamp", "url", "mime", "mime-detected", "status", "digest", "length", "offset", "filename", "languages", "encoding"))}
+FROM ({NEWEST_PER_DIGEST_EXPORT_SQL})
+ORDER BY urlkey, digest
+LIMIT 5
+"""
+
+
 # DuckDB fragments shared by reference SQL of queries built on the export.
 LIST_WHITESPACE_SQL = "' ' || chr(9) || chr(13) || chr(10)"
 

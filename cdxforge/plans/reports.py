@@ -11,7 +11,7 @@ from cdxforge.functions.cdx import serialize_cdx_fields
 from cdxforge.operators.dedup import DIGEST_TIE_BREAK, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
-from cdxforge.operators.ranges import has_usable_locator
+from cdxforge.operators.ranges import coalesce_ranges_sql, has_usable_locator, plan_range_fetch_sql, warc_file_demand_sql
 from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
 from cdxforge.sources.cdx_files import decode_cdx_lines
 from cdxforge.sources.workspace import shared_dir
@@ -414,3 +414,9 @@ WHERE warc_filename IS NOT NULL AND warc_record_offset IS NOT NULL AND warc_reco
   AND warc_record_offset >= 0 AND warc_record_length > 0
 GROUP BY 1
 """
+
+
+# Reference SQL (DuckDB) of the range plans built on the export's kept captures.
+PLAN_RANGE_FETCH_SQL = plan_range_fetch_sql(KEPT_CAPTURES_SQL)
+WARC_FILE_DEMAND_SQL = warc_file_demand_sql(KEPT_CAPTURES_SQL)
+COALESCE_RANGES_SQL = coalesce_ranges_sql(KEPT_CAPTURES_SQL)

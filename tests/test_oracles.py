@@ -61,6 +61,10 @@ CASES = {
     "export_report": listing_reports.EXPORT_REPORT_SQL,
     "entry_yield": list_quality.ENTRY_YIELD_SQL,
     "segment_demand": reports.SEGMENT_DEMAND_SQL,
+    "preview_records": export.PREVIEW_RECORDS_SQL,
+    "plan_range_fetch": reports.PLAN_RANGE_FETCH_SQL,
+    "warc_file_demand": reports.WARC_FILE_DEMAND_SQL,
+    "coalesce_ranges": reports.COALESCE_RANGES_SQL,
 }
 
 
@@ -73,6 +77,11 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     same_multiset(got, want)
 
 
+def test_multi_crawl_export_writes_and_reads_back(spark, sf001):
+    got = spark_rows(jobs.multi_crawl_export(spark, sf001))
+    same_multiset(got, duck_rows(duck_for(sf001), export.MULTI_CRAWL_EXPORT_SQL))
+
+
 def test_export_writes_and_reads_back(spark, sf001):
     got = spark_rows(jobs.cdx_export(spark, sf001))
     want = duck_rows(duck_for(sf001), export.NEWEST_PER_DIGEST_EXPORT_SQL)
