@@ -303,8 +303,7 @@ def merge_latest_per_digest(spark: SparkSession, tables: str) -> DataFrame:
     older = reports.qualifying_matched(index, domains, crawl_compare.OLDER_CRAWL, SUBSET)
     newer = reports.qualifying_matched(index, domains, crawl_compare.NEWER_CRAWL, SUBSET)
     crawl_compare.write_newest_per_digest(crawl_compare.newest_per_digest_table(older), path)
-    crawl_compare.merge_into_stored(spark, path, crawl_compare.newest_per_digest_table(newer))
-    return spark.read.parquet(path)
+    return crawl_compare.merge_into_stored(spark, path, crawl_compare.newest_per_digest_table(newer))
 
 
 def url_content_changes(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,8 +11,11 @@ Work is done in two restartable steps under one output folder:
    with its entry's batch and written partitioned by batch (one scan of the
    index for all batches).
 2. ``batch=<i>/``: per batch, the newest capture per digest read from its
-   staged partition and written as gzip JSON lines.  A batch whose folder has
-   a ``_SUCCESS`` marker is finished and is not redone after a restart.
+   staged partition and written as gzip JSON lines.  A batch with a finished
+   attempt is not redone after a restart.
+
+Each write goes to its own ``attempt=<id>`` subfolder and counts once it
+has a ``_SUCCESS`` marker; nothing is overwritten or deleted.
 
 Ranks are computed without a global sort in one task: entries are range
 partitioned and checkpointed, each range is counted, and a rank is the
@@ -30,7 +33,7 @@ from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, normalize
 from cdxforge.plans.export import EXPORT_COLUMNS, require_list, to_cdx_records
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_lines
 from cdxforge.sources.index import require_partition_rows
-from cdxforge.sources.workspace import path_exists
+from cdxforge.sources.workspace import completed_attempts, new_attempt
 
 DEFAULT_BATCH_SIZE = 100_000
 
@@ -55,6 +58,10 @@ def rank_entries(domain_list: DataFrame) -> DataFrame:
     )
 
 
+def _batch_of_path() -> F.Column:
+    return F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)/", 1).cast("int")
+
+
 def run_batched_cdx_export(
     spark: SparkSession,
     index: DataFrame,
@@ -65,12 +72,21 @@ def run_batched_cdx_export(
     subset: str = DEFAULT_SUBSET,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
 ) -> DataFrame:
-    """Run (or resume) a batched export into ``out``; return (batch, cdx_record)."""
+    """Run (or resume) a batched export into ``out``; return (batch, cdx_record).
+
+    Every write goes to a new ``attempt=<id>`` folder and only attempts with a
+    ``_SUCCESS`` marker count, so a resumed run neither redoes finished work
+    nor deletes anything an earlier run left behind.
+    """
     out = out.rstrip("/")
     size = require_list(domain_list)
     require_partition_rows(index, crawl, subset)
-    staged = f"{out}/_staged"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
+    staged_root = f"{out}/_staged"
+    staged_done = completed_attempts(spark, staged_root)
+    if staged_done:
+        staged = staged_done[0]
+    else:
+        staged = new_attempt(staged_root)
         ranked = rank_entries(domain_list).withColumn("batch", F.floor(F.col("rank") / F.lit(batch_size)).cast("int"))
         keys = ranked.select(F.col("domain_norm").alias("_listed_domain"), "batch")
         if size.bytes_upper_bound <= DEFAULT_BROADCAST_LIMIT_BYTES:
@@ -78,17 +94,21 @@ def run_batched_cdx_export(
         tagged = eligible_captures(index, crawl, subset).select(*EXPORT_COLUMNS).join(
             keys, F.col("url_host_registered_domain") == F.col("_listed_domain"), "inner"
         ).drop("_listed_domain")
-        tagged.write.mode("overwrite").partitionBy("batch").parquet(staged)
+        tagged.write.partitionBy("batch").parquet(staged)
     n_distinct = normalize_domains(domain_list).select("domain_norm").distinct().count()
     n_batches = -(-n_distinct // batch_size)
     narrowed = index.select(*EXPORT_COLUMNS).schema.fields
     staged_schema = T.StructType(narrowed + [T.StructField("batch", T.IntegerType(), True)])
     staged_df = spark.read.schema(staged_schema).parquet(staged)
+    finished = []
     for i in range(n_batches):
-        target = f"{out}/batch={i}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        captures = staged_df.where(F.col("batch") == F.lit(i)).drop("batch")
-        write_cdx_lines(to_cdx_records(latest_per_digest(captures)), target, True, max_records_per_file)
-    lines = spark.read.option("lineSep", "\n").text(out)
-    return lines.select(F.col("batch").cast("int").alias("batch"), F.col("value").alias("cdx_record"))
+        batch_dir = f"{out}/batch={i}"
+        done = completed_attempts(spark, batch_dir)
+        if not done:
+            captures = staged_df.where(F.col("batch") == F.lit(i)).drop("batch")
+            target = new_attempt(batch_dir)
+            write_cdx_lines(to_cdx_records(latest_per_digest(captures)), target, False, max_records_per_file)
+            done = [target]
+        finished.append(done[0])
+    lines = spark.read.option("lineSep", "\n").text(finished)
+    return lines.select(_batch_of_path().alias("batch"), F.col("value").alias("cdx_record"))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdxforge.sources.workspace import list_dirs, path_exists
+
 from cdxforge.operators import dedup
 from cdxforge.operators.dedup import URL_TIE_BREAK, capture_order, keep_first, latest_per_digest, tail_order_sql
 from cdxforge.operators.filters import DEFAULT_SUBSET, eligible_in_crawls, filter_crawls
@@ -209,21 +211,47 @@ def merge_latest_per_digest(stored: DataFrame, incoming: DataFrame) -> DataFrame
     return latest_per_digest(stored.select(*MERGED_COLUMNS).unionByName(incoming.select(*MERGED_COLUMNS)))
 
 
-def write_newest_per_digest(table: DataFrame, path: str) -> None:
-    """Store a newest-per-digest table as Parquet (replacing it)."""
-    table.write.mode("overwrite").parquet(path)
+def write_newest_per_digest(table: DataFrame, path: str) -> str:
+    """Store a newest-per-digest table as its first version, ``<path>/version=0``.
+
+    Fails if the table already exists.  Later merges add versions; nothing
+    is ever deleted.
+    """
+    first = f"{path.rstrip('/')}/version=0"
+    table.write.mode("errorifexists").parquet(first)
+    return first
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = list_dirs(spark, path.rstrip("/"))
+    done = [n for n in names if n.startswith("version=") and path_exists(spark, f"{path.rstrip('/')}/{n}/_SUCCESS")]
+    return sorted(int(n.split("=", 1)[1]) for n in done)
+
+
+def read_newest_per_digest(spark: SparkSession, path: str) -> DataFrame:
+    """The current (newest complete) version of a stored newest-per-digest table."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no stored table under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
 
 
 def merge_into_stored(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` winners into the table stored at ``path``, in place.
+    """Merge ``incoming`` winners into the table stored at ``path``.
 
-    The merged result is checkpointed to the shared checkpoint folder first,
-    which cuts its lineage to the files being replaced, then written back.
+    The merge reads the current version and writes the next one beside it
+    (``version=<n+1>``), so the table's location stays the same, a failed
+    merge leaves the current version intact, and no lineage links the new
+    files to the ones being read.  Merging the same input again writes an
+    identical version.
     """
-    stored = spark.read.parquet(path)
-    merged = merge_latest_per_digest(stored, incoming).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no stored table under {path}")
+    current = spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+    target = f"{path.rstrip('/')}/version={versions[-1] + 1}"
+    merge_latest_per_digest(current, incoming).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def _winners_sql(crawl: str) -> str:

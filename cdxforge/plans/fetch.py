@@ -68,14 +68,14 @@ def range_fetch_export(lines: DataFrame, archive_root: str) -> DataFrame:
     return fetch_warc_ranges(ranges.distinct(), archive_root)
 
 
-def run_range_fetch_export(lines: DataFrame, archive_root: str, out: str, overwrite: bool = False) -> DataFrame:
+def run_range_fetch_export(lines: DataFrame, archive_root: str, out: str) -> DataFrame:
     """Quarantine unusable lines, fetch the ranges and write the fetched records.
 
     Writes ``<out>/quarantine`` (the lines without a usable locator) and
     ``<out>/records`` (one row per distinct range, payload included) as
-    Parquet, and returns the written records.
+    Parquet (failing if they exist), and returns the written records.
     """
-    mode = "overwrite" if overwrite else "errorifexists"
+    mode = "errorifexists"
     ranges, quarantined = split_locators(lines)
     quarantined.write.mode(mode).parquet(f"{out}/quarantine")
     fetch_warc_ranges(ranges.distinct(), archive_root).write.mode(mode).parquet(f"{out}/records")

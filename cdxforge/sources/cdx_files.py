@@ -174,8 +174,8 @@ def validate_cdx_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_cdx_lines(lines: DataFrame, path: str, overwrite: bool = False) -> str:
+def quarantine_cdx_lines(lines: DataFrame, path: str) -> str:
     """Write the empty and invalid lines, with their status, as a Parquet table."""
     bad = classify_cdx_lines(lines).where(F.col("status") != "valid")
-    bad.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    bad.write.mode("errorifexists").parquet(path)
     return path

@@ -54,3 +54,27 @@ def arrow_filesystem(location: str):
     if "://" in location:
         return fs.FileSystem.from_uri(location)
     return fs.LocalFileSystem(), location
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def completed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of ``folder/attempt=*`` subfolders whose write finished (``_SUCCESS``)."""
+    out = []
+    for name in list_dirs(spark, folder):
+        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            out.append(f"{folder}/{name}")
+    return out
+
+
+def new_attempt(folder: str) -> str:
+    """A new, unique attempt folder under ``folder``; earlier attempts are left alone."""
+    return f"{folder}/attempt={uuid.uuid4().hex}"

@@ -16,9 +16,10 @@ time, and the state holds one row per digest (use the RocksDB state store
 for large exports).
 
 Output is an upsert table kept as a change log: every micro-batch writes the
-digests it changed under ``<out>/batch_id=<n>/`` (rewritten, never appended,
-if a batch is replayed after a failure), and the current export is the
-newest entry per digest.  Progress and state live in the checkpoint folder,
+digests it changed under ``<out>/batch_id=<n>/attempt=<id>/``; a batch
+replayed after a failure finds its finished attempt and writes nothing, and
+an unfinished attempt is ignored.  The current export is the newest entry
+per digest.  Progress and state live in the checkpoint folder,
 so a restarted query resumes without losing or duplicating digests.
 """
 
@@ -31,6 +32,7 @@ from cdxforge.operators.dedup import DIGEST_TIE_BREAK, keep_first, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
 from cdxforge.schemas import INDEX_SCHEMA
+from cdxforge.sources.workspace import completed_attempts, list_dirs, new_attempt
 
 
 def rank_key(captures: DataFrame) -> Column:
@@ -45,10 +47,12 @@ def best_per_digest(captures: DataFrame) -> DataFrame:
 
 def _upsert_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select("content_digest", F.col("best.cdx_record").alias("cdx_record"))
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        folder = f"{out_dir}/batch_id={batch_id}"
+        if completed_attempts(spark, folder):
+            return
+        batch.select("content_digest", F.col("best.cdx_record").alias("cdx_record")).write.parquet(
+            new_attempt(folder)
         )
 
     return write
@@ -83,12 +87,26 @@ def start_cdx_export_stream(
 
 
 def current_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current line per digest: its newest change-log entry."""
-    log = spark.read.parquet(out_dir)
+    """The current line per digest: its newest change-log entry.
+
+    Reads one finished attempt per micro-batch (a replayed batch writes the
+    same rows again, so any finished attempt will do).
+    """
+    paths = []
+    for name in list_dirs(spark, out_dir):
+        if name.startswith("batch_id="):
+            done = completed_attempts(spark, f"{out_dir}/{name}")
+            if done:
+                paths.append(done[0])
+    if not paths:
+        return spark.createDataFrame([], "content_digest string, cdx_record string")
+    log = spark.read.schema("content_digest string, cdx_record string").parquet(*paths).withColumn(
+        "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"/batch_id=([0-9]+)/", 1).cast("long")
+    )
     return keep_first(log, ["content_digest"], [F.col("batch_id").desc()]).select("content_digest", "cdx_record")
 
 
 def compact_export(spark: SparkSession, out_dir: str, snapshot_dir: str) -> str:
-    """Write the current export as a plain table (one row per digest)."""
-    current_export(spark, out_dir).write.mode("overwrite").parquet(snapshot_dir)
+    """Write the current export as a plain table (one row per digest) to a new folder."""
+    current_export(spark, out_dir).write.mode("errorifexists").parquet(snapshot_dir)
     return snapshot_dir

@@ -23,11 +23,16 @@ def test_batches_equal_exports_of_each_batch(spark, sf001, tmp_dir):
     assert rows == sorted(want)
     ranks = batched.rank_entries(domains).orderBy("rank").collect()
     assert [r.domain_norm for r in ranks] == entries and [r.rank for r in ranks] == list(range(len(entries)))
-    # A restart redoes no finished batch: the result is the same and no file changes.
-    stamp = {f: os.path.getmtime(os.path.join(out, "batch=0", f)) for f in os.listdir(os.path.join(out, "batch=0"))}
+    # A restart redoes no finished batch and ignores an unfinished attempt
+    # (made up here: a folder without a _SUCCESS marker).
+    os.makedirs(os.path.join(out, "batch=1", "attempt=unfinished"))
+    with open(os.path.join(out, "batch=1", "attempt=unfinished", "part-0.txt"), "w") as f:
+        f.write("made-up partial line\n")
+    before = sorted(os.listdir(os.path.join(out, "batch=0")))
     again = batched.run_batched_cdx_export(spark, index, domains, out, batch_size=size)
     assert sorted((r.batch, r.cdx_record) for r in again.collect()) == rows
-    assert stamp == {f: os.path.getmtime(os.path.join(out, "batch=0", f)) for f in os.listdir(os.path.join(out, "batch=0"))}
+    assert sorted(os.listdir(os.path.join(out, "batch=0"))) == before
+    assert "attempt=unfinished" in os.listdir(os.path.join(out, "batch=1"))
 
 
 def test_merge_twice_is_a_no_op(spark, sf001, tmp_dir):
@@ -39,5 +44,7 @@ def test_merge_twice_is_a_no_op(spark, sf001, tmp_dir):
     first = sorted(map(tuple, crawl_compare.merge_into_stored(spark, path, crawl_compare.newest_per_digest_table(newer)).collect()))
     second = sorted(map(tuple, crawl_compare.merge_into_stored(spark, path, crawl_compare.newest_per_digest_table(newer)).collect()))
     assert first == second
+    assert sorted(map(tuple, crawl_compare.read_newest_per_digest(spark, path).collect())) == second
+    assert sorted(os.listdir(path)) == ["version=0", "version=1", "version=2"]
     assert len({r[0] for r in first}) == len(first)
     assert {r[6] for r in first} <= {crawl_compare.OLDER_CRAWL, crawl_compare.NEWER_CRAWL}
