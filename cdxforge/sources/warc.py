@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdxforge.sources.workspace import arrow_filesystem
+from cdxforge.workers import ship_package
 
 FETCHED_FIELDS = [
     T.StructField("target_uri", T.StringType(), True),
@@ -151,6 +152,7 @@ def fetch_warc_ranges(ranges: DataFrame, archive_root: str, batch_bytes: int = D
     http_status, payload and error ('missing_file', 'out_of_range' or
     'corrupt'; NULL on success, and the fetched columns NULL on failure).
     """
+    ship_package(ranges.sparkSession)
     typed = ranges.withColumn("offset", F.col("offset").cast("long")).withColumn(
         "length", F.col("length").cast("long")
     )
