@@ -17,7 +17,7 @@ capture failing a filter never displaces an older one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdxforge.functions.cdx import cdx_record_column
@@ -38,7 +38,8 @@ from cdxforge.operators.matching import (
     require_entries,
 )
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_jsonl_gz, write_cdx_lines
-from cdxforge.sources.index import require_partition_rows
+from cdxforge.sources.domain_list import scan_domain_list
+from cdxforge.sources.index import attach_crawl_partition, require_data_files, require_partition_rows
 
 
 # Index columns the export needs: the record's sources, the join key and the
@@ -97,7 +98,7 @@ def kept_captures(
     mimes: Sequence[str] = DEFAULT_MIMES,
     broadcast: bool | None = None,
 ) -> DataFrame:
-    """The captures the export keeps, typed and with all index columns.
+    """The captures the export keeps, typed, with the export's columns plus host and segment.
 
     Lazy and guard-free, for reports that describe the export.
     """
@@ -272,7 +273,7 @@ KEPT_CAPTURES_SQL = f"""
 
 
 def export_from_storage(
-    spark,
+    spark: SparkSession,
     index_root: str,
     list_path: str,
     results: str,
@@ -288,9 +289,6 @@ def export_from_storage(
     listed), requires at least one data file in it, reads every CSV under
     ``list_path`` and writes ``<results>/<crawl>-cdx-json/``.
     """
-    from cdxforge.sources.domain_list import scan_domain_list
-    from cdxforge.sources.index import attach_crawl_partition, require_data_files
-
     partition = attach_crawl_partition(spark, index_root, crawl, subset)
     require_data_files(partition, crawl, subset)
     domains = scan_domain_list(spark, list_path)
