@@ -33,13 +33,14 @@ from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, normalize
 from cdxforge.plans.export import EXPORT_COLUMNS, require_list, to_cdx_records
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_lines
 from cdxforge.sources.index import require_partition_rows
-from cdxforge.sources.workspace import completed_attempts, new_attempt
+from cdxforge.sources.workspace import completed_attempts, new_attempt, shared_dir
 
 DEFAULT_BATCH_SIZE = 100_000
 
 
 def rank_entries(domain_list: DataFrame) -> DataFrame:
     """Distinct normalized entries with their 0-based rank in binary order."""
+    shared_dir(domain_list.sparkSession)
     distinct = normalize_domains(domain_list).select("domain_norm").distinct()
     ranged = (
         distinct.repartitionByRange("domain_norm")
