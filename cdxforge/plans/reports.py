@@ -4,13 +4,16 @@ All of them start from the export's kept captures (typed, one per digest) and
 are plain aggregations, partially combined before their shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdxforge.functions.cdx import serialize_cdx_fields
 from cdxforge.operators.dedup import DIGEST_TIE_BREAK, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
-from cdxforge.operators.matching import match_domains, normalize_domains
+from cdxforge.functions.domains import is_kept_entry, normalize_domain
+from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, match_domains, measure_list, normalize_domains
 from cdxforge.operators.ranges import coalesce_ranges_sql, has_usable_locator, plan_range_fetch_sql, warc_file_demand_sql
 from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
 from cdxforge.sources.cdx_files import decode_cdx_lines
@@ -217,54 +220,65 @@ FROM ({KEPT_CAPTURES_SQL}) GROUP BY 1
 """
 
 
+def _stage_rows(counts: DataFrame, stages: Sequence[str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("n")) for s in stages])
+    return counts.select(F.explode(pairs).alias("r")).select("r.stage", "r.n")
+
+
 def eligible_funnel(
     index: DataFrame, domain_list: DataFrame, crawl: str = DEFAULT_CRAWL, subset: str = DEFAULT_SUBSET
 ) -> DataFrame:
     """How many captures and list entries survive each stage of the export.
 
-    Index stages are counted in one pass with conditional counts; list
-    stages in one pass over the list; matched and exported with the export's
-    own operators.
+    The list is reduced in one pass.  When its distinct entries fit a
+    broadcast, the index is read once: a left join against them marks listed
+    captures and every index stage, including the distinct exported digests,
+    comes from one aggregation.  Longer lists count matched captures with
+    the export's own semi join instead.
     """
     in_part = (F.col("crawl") == F.lit(crawl)) & (F.col("subset") == F.lit(subset))
     status_ok = in_part & F.coalesce(F.col("fetch_status") == 200, F.lit(False))
     html = status_ok & F.coalesce(F.col("content_mime_detected") == "text/html", F.lit(False))
     complete = html & F.col("content_digest").isNotNull() & F.col("url").isNotNull()
-    index_counts = index.agg(
+    index_stages = [
         F.count(F.lit(1)).alias("index_rows"),
         F.count_if(in_part).alias("in_partition"),
         F.count_if(status_ok).alias("status_ok"),
         F.count_if(html).alias("html"),
         F.count_if(complete).alias("complete"),
-    )
+    ]
     listed = normalize_domains(domain_list)
-    list_counts = domain_list.agg(F.count(F.lit(1)).alias("list_rows"))
-    norm_counts = listed.agg(
-        F.count(F.lit(1)).alias("list_normalized"), F.count_distinct("domain_norm").alias("list_distinct")
+    list_counts = domain_list.agg(
+        F.count(F.lit(1)).alias("list_rows"),
+        F.count_if(is_kept_entry(F.col("domain"))).alias("list_normalized"),
+        F.count_distinct(F.when(is_kept_entry(F.col("domain")), normalize_domain(F.col("domain")))).alias(
+            "list_distinct"
+        ),
     )
-    matched = match_domains(eligible_captures(index, crawl, subset), listed)
-    match_counts = matched.agg(
-        F.count(F.lit(1)).alias("matched"), F.count_distinct("content_digest").alias("exported")
-    )
-    stages = ["index_rows", "in_partition", "status_ok", "html", "complete"]
-    parts = [index_counts.select(F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("n")) for s in stages])).alias("r"))]
-    parts.append(list_counts.select(F.struct(F.lit("list_rows").alias("stage"), F.col("list_rows").cast("long").alias("n")).alias("r")))
-    parts.append(
-        norm_counts.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("n")) for s in ("list_normalized", "list_distinct")])
-            ).alias("r")
-        )
-    )
-    parts.append(
-        match_counts.select(
-            F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("n")) for s in ("matched", "exported")])).alias("r")
+    size = measure_list(listed)
+    if size.bytes_upper_bound <= DEFAULT_BROADCAST_LIMIT_BYTES:
+        keys = F.broadcast(listed.select(F.col("domain_norm").alias("_listed")).distinct())
+        flagged = index.join(keys, F.col("url_host_registered_domain") == F.col("_listed"), "left")
+        matched = complete & F.col("_listed").isNotNull()
+        index_counts = flagged.agg(
+            *index_stages,
+            F.count_if(matched).alias("matched"),
+            F.count_distinct(F.when(matched, F.col("content_digest"))).alias("exported"),
         )
-    )
+        parts = [_stage_rows(index_counts, ["index_rows", "in_partition", "status_ok", "html", "complete", "matched", "exported"])]
+    else:
+        index_counts = index.agg(*index_stages)
+        hits = match_domains(eligible_captures(index, crawl, subset), listed, size=size)
+        match_counts = hits.agg(F.count(F.lit(1)).alias("matched"), F.count_distinct("content_digest").alias("exported"))
+        parts = [
+            _stage_rows(index_counts, ["index_rows", "in_partition", "status_ok", "html", "complete"]),
+            _stage_rows(match_counts, ["matched", "exported"]),
+        ]
+    parts.append(_stage_rows(list_counts, ["list_rows", "list_normalized", "list_distinct"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("r.stage", "r.n")
+    return out
 
 
 ELIGIBLE_FUNNEL_SQL = f"""
