@@ -104,6 +104,14 @@ def test_records_parse_and_follow_the_format(spark, edge, broadcast):
     assert by_key["key05"]["status"] == "200" and by_key["key05"]["offset"] == "500"
 
 
+def test_one_line_per_digest(spark, sf001):
+    from cdxforge.sources.tables import read_capture_index_table, read_domain_list_table
+
+    lines = cdx_export(read_capture_index_table(spark, sf001), read_domain_list_table(spark, sf001))
+    digests = [json.loads(r.cdx_record)["digest"] for r in lines.collect()]
+    assert digests and len(digests) == len(set(digests))
+
+
 def test_duplicated_list_and_repartitioned_index_change_nothing(spark, edge):
     index, domains = edge
     base = sorted(r.cdx_record for r in cdx_export(index, domains).collect())

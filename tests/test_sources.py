@@ -99,3 +99,20 @@ def test_listing_skips_markers_and_reads_no_content(spark, tmp_dir):
     assert listing.list_export_files(spark, os.path.join(tmp_dir, "missing")).count() == 0
     plan = listing.list_export_files(spark, os.path.join(tmp_dir, "export"))._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_index_with_ntz_fetch_time_gives_the_same_cdx_text(spark, sf001, tmp_dir):
+    from cdxforge.functions.cdx import project_cdx_fields
+    from cdxforge.schemas import INDEX_SCHEMA
+
+    source = read_capture_index_table(spark, sf001)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    ntz = source.withColumn("fetch_time", F.timestamp_add("MICROSECOND", F.unix_micros("fetch_time"), epoch))
+    path = os.path.join(tmp_dir, "ntz")
+    ntz.write.parquet(path)
+    want = sorted(map(tuple, project_cdx_fields(source).collect()))
+    as_stored = spark.read.parquet(path)
+    assert str(as_stored.schema["fetch_time"].dataType) == "TimestampNTZType()"
+    assert sorted(map(tuple, project_cdx_fields(as_stored).collect())) == want
+    declared = spark.read.schema(INDEX_SCHEMA).parquet(path)
+    assert sorted(map(tuple, project_cdx_fields(declared).collect())) == want
