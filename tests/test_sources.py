@@ -110,9 +110,9 @@ def test_index_with_ntz_fetch_time_gives_the_same_cdx_text(spark, sf001, tmp_dir
     ntz = source.withColumn("fetch_time", F.timestamp_add("MICROSECOND", F.unix_micros("fetch_time"), epoch))
     path = os.path.join(tmp_dir, "ntz")
     ntz.write.parquet(path)
-    want = sorted(map(tuple, project_cdx_fields(source).collect()))
+    want = sorted(map(repr, project_cdx_fields(source).collect()))
     as_stored = spark.read.parquet(path)
     assert str(as_stored.schema["fetch_time"].dataType) == "TimestampNTZType()"
-    assert sorted(map(tuple, project_cdx_fields(as_stored).collect())) == want
+    assert sorted(map(repr, project_cdx_fields(as_stored).collect())) == want
     declared = spark.read.schema(INDEX_SCHEMA).parquet(path)
-    assert sorted(map(tuple, project_cdx_fields(declared).collect())) == want
+    assert sorted(map(repr, project_cdx_fields(declared).collect())) == want
