@@ -119,3 +119,14 @@ def test_stats_and_sample(spark, sf001):
     s2 = sorted(r.cdx_record for r in sampling.hash_sample(records.repartition(5), "cdx_record", 0.2, 5).collect())
     assert s1 == s2 and len(set(s1)) == len(s1)
     assert abs(len(s1) - 0.2 * total) <= 4 * math.sqrt(total * 0.2 * 0.8) + 1
+
+
+def test_suggestions_same_in_one_pass_and_two_probes(spark, sf001):
+    from cdxforge.operators.matching import normalize_domains
+    from cdxforge.plans import list_quality
+
+    index, domains = read_capture_index_table(spark, sf001), read_domain_list_table(spark, sf001)
+    entries = normalize_domains(domains).select("domain_norm").distinct()
+    one = sorted(map(tuple, list_quality._suggest_in_one_pass(index, entries).collect()))
+    two = sorted(map(tuple, list_quality._suggest_in_two_probes(index, entries).collect()))
+    assert one == two
