@@ -349,16 +349,14 @@ GROUP BY q.content_digest HAVING count(DISTINCT q.url_host_registered_domain) >=
 def pages_lost_to_dedup(qualifying: DataFrame) -> DataFrame:
     """Per domain: qualifying captures, their digests, kept pages and digests lost to others.
 
-    The (digest, domain) pairs are joined with their digest's winner; a digest
-    shared by very many domains is one hot join key, which adaptive skew
-    handling splits.
+    One scan: captures become (digest, domain) pairs carrying their best
+    capture; a window per digest over those pairs (one row per domain
+    sharing the digest) finds the digest's winner.
     """
     pairs = digest_domain_pairs(qualifying)
-    winners = digest_winners(pairs).select("content_digest", "winner_domain")
-    flagged = pairs.join(winners, "content_digest", "inner").select(
-        "domain",
-        "n",
-        F.coalesce(F.col("winner_domain") == F.col("domain"), F.lit(False)).alias("kept"),
+    winner = F.min("best").over(Window.partitionBy("content_digest"))["domain"]
+    flagged = pairs.select(
+        "domain", "n", F.coalesce(winner == F.col("domain"), F.lit(False)).alias("kept")
     )
     return flagged.groupBy("domain").agg(
         F.sum("n").cast("long").alias("n_qualifying"),
