@@ -1,7 +1,10 @@
-"""Reports on what an export keeps: pages per domain, spread, hosts, freshness, languages.
+"""Reports on what an export keeps and how it got there.
 
-All of them start from the export's kept captures (typed, one per digest) and
-are plain aggregations, partially combined before their shuffle.
+Pages per domain and their spread, hosts, freshness, languages and character
+sets start from the export's kept captures (typed, one per digest); the
+funnel, shared digests and pages lost to deduplication start from the
+qualifying captures; drift compares a past export with a new one.  All are
+aggregations, partially combined before their shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,11 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdxforge.functions.cdx import serialize_cdx_fields
+from cdxforge.functions.domains import is_kept_entry, normalize_domain
 from cdxforge.operators.dedup import DIGEST_TIE_BREAK, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
-from cdxforge.functions.domains import is_kept_entry, normalize_domain
 from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, match_domains, measure_list, normalize_domains
-from cdxforge.operators.ranges import coalesce_ranges_sql, has_usable_locator, plan_range_fetch_sql, warc_file_demand_sql
+from cdxforge.operators.ranges import (
+    coalesce_ranges_sql,
+    has_usable_locator,
+    plan_range_fetch_sql,
+    warc_file_demand_sql,
+)
 from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
 from cdxforge.sources.cdx_files import decode_cdx_lines
 from cdxforge.sources.workspace import shared_dir
