@@ -130,3 +130,14 @@ def test_suggestions_same_in_one_pass_and_two_probes(spark, sf001):
     one = sorted(map(tuple, list_quality._suggest_in_one_pass(index, entries).collect()))
     two = sorted(map(tuple, list_quality._suggest_in_two_probes(index, entries).collect()))
     assert one == two
+
+
+def test_funnel_same_for_short_and_long_list_paths(spark, sf001, monkeypatch):
+    from cdxforge.plans import reports
+
+    index, domains = read_capture_index_table(spark, sf001), read_domain_list_table(spark, sf001)
+    short = sorted(map(tuple, reports.eligible_funnel(index, domains).collect()))
+    monkeypatch.setattr(reports, "DEFAULT_BROADCAST_LIMIT_BYTES", 0)
+    long = sorted(map(tuple, reports.eligible_funnel(index, domains).collect()))
+    assert short == long
+    assert dict(short)["exported"] > 0
