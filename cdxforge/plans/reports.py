@@ -143,6 +143,7 @@ SELECT CAST(rank AS INT) AS rank, domain, n_pages, share FROM (
   SELECT row_number() OVER (ORDER BY n_pages DESC, domain ASC) AS rank, domain, n_pages,
          n_pages / (SELECT sum(n_pages) FROM ppd) AS share
   FROM ppd) WHERE rank <= 20
+ORDER BY rank
 """
 
 
