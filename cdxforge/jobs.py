@@ -395,6 +395,11 @@ def coalesce_ranges(spark: SparkSession, tables: str) -> DataFrame:
     return ranges.coalesce_ranges(ranges.plan_range_fetch(_kept(spark, tables)))
 
 
+def fetch_read_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Merged reads of the export grouped into download tasks of about 64 MiB per archive file."""
+    return ranges.fetch_read_plan(ranges.plan_range_fetch(_kept(spark, tables)))
+
+
 def check_export_locators(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each locator of past export lines is still in the index."""
     return fetch.check_export_locators(read_table(spark, tables, "cdx_lines"), _index(spark, tables))

@@ -68,6 +68,51 @@ def coalesce_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
+# Bytes a single ranged-read task should fetch.
+DEFAULT_TASK_BYTES = 64 * 1024 * 1024
+
+
+def fetch_read_plan(ranges: DataFrame, task_bytes: int = DEFAULT_TASK_BYTES) -> DataFrame:
+    """Group each file's merged reads into download tasks of about ``task_bytes``.
+
+    Merged reads are taken in offset order; a read joins task
+    ``floor(bytes before it in its file / task_bytes)``, so every task but a
+    file's last holds at least ``task_bytes`` unless one read alone is larger.
+    One row per (filename, task): its reads, records, first start, last end
+    and bytes fetched.
+    """
+    merged = coalesce_ranges(ranges)
+    before = F.coalesce(
+        F.sum("bytes_needed").over(
+            Window.partitionBy("filename").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    return (
+        merged.withColumn("task", F.floor(before / F.lit(task_bytes)).cast("long"))
+        .groupBy("filename", "task")
+        .agg(
+            F.count(F.lit(1)).alias("n_reads"),
+            F.sum("n_records").cast("long").alias("n_records"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("bytes_needed").cast("long").alias("bytes"),
+        )
+    )
+
+
+def fetch_read_plan_sql(kept_sql: str, task_bytes: int = DEFAULT_TASK_BYTES) -> str:
+    """Reference SQL (DuckDB): merged reads grouped into bounded download tasks per file."""
+    return f"""
+WITH m AS ({coalesce_ranges_sql(kept_sql)}),
+t AS (SELECT *, CAST(floor(coalesce(sum(bytes_needed) OVER (PARTITION BY filename ORDER BY start
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) / {task_bytes}) AS BIGINT) AS task FROM m)
+SELECT filename, task, count(*) AS n_reads, CAST(sum(n_records) AS BIGINT) AS n_records, min(start) AS start,
+       max("end") AS "end", CAST(sum(bytes_needed) AS BIGINT) AS bytes
+FROM t GROUP BY filename, task
+"""
+
+
 def _planned_ranges_sql(kept_sql: str) -> str:
     return f"""
   SELECT content_digest AS digest, url, warc_filename AS filename,

@@ -19,6 +19,7 @@ from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_c
 from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, match_domains, measure_list, normalize_domains
 from cdxforge.operators.ranges import (
     coalesce_ranges_sql,
+    fetch_read_plan_sql,
     has_usable_locator,
     plan_range_fetch_sql,
     warc_file_demand_sql,
@@ -441,3 +442,4 @@ GROUP BY 1
 PLAN_RANGE_FETCH_SQL = plan_range_fetch_sql(KEPT_CAPTURES_SQL)
 WARC_FILE_DEMAND_SQL = warc_file_demand_sql(KEPT_CAPTURES_SQL)
 COALESCE_RANGES_SQL = coalesce_ranges_sql(KEPT_CAPTURES_SQL)
+FETCH_READ_PLAN_SQL = fetch_read_plan_sql(KEPT_CAPTURES_SQL)

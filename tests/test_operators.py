@@ -141,3 +141,21 @@ def test_funnel_same_for_short_and_long_list_paths(spark, sf001, monkeypatch):
     long = sorted(map(tuple, reports.eligible_funnel(index, domains).collect()))
     assert short == long
     assert dict(short)["exported"] > 0
+
+
+def test_fetch_read_plan_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(f"file{f}", rnd.randrange(0, 5000), rnd.randrange(1, 80)) for f in range(3) for _ in range(80)]
+    df = spark.createDataFrame(rows, "filename string, offset long, length long")
+    budget = 300
+    got = sorted(tuple(r) for r in ranges.fetch_read_plan(df, budget).collect())
+    merged = sorted(tuple(r) for r in ranges.coalesce_ranges(df).collect())
+    want = {}
+    for f in sorted({m[0] for m in merged}):
+        before = 0
+        for _, start, end, n, nbytes in sorted(m for m in merged if m[0] == f):
+            key = (f, before // budget)
+            reads, recs, s0, e0, b0 = want.get(key, (0, 0, start, end, 0))
+            want[key] = (reads + 1, recs + n, min(s0, start), max(e0, end), b0 + nbytes)
+            before += nbytes
+    assert got == sorted((k[0], k[1], *v) for k, v in want.items())

@@ -65,6 +65,7 @@ CASES = {
     "plan_range_fetch": reports.PLAN_RANGE_FETCH_SQL,
     "warc_file_demand": reports.WARC_FILE_DEMAND_SQL,
     "coalesce_ranges": reports.COALESCE_RANGES_SQL,
+    "fetch_read_plan": reports.FETCH_READ_PLAN_SQL,
 }
 
 
