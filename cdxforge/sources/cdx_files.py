@@ -157,20 +157,25 @@ def count_cdx_records(lines: DataFrame) -> DataFrame:
 
 
 def validate_cdx_lines(lines: DataFrame) -> DataFrame:
-    """Count empty, invalid, valid and repeated valid lines in one pass.
+    """Count empty, invalid, valid and repeated valid lines.
 
-    ``n_repeated`` is valid lines minus distinct valid lines.  Lines are
-    grouped once (map-side combined, so an export written twice shuffles
-    each distinct line once per task) and the classes summed from that.
+    Identical lines are grouped first (map-side combined, so an export
+    written twice shuffles each distinct line once per task) and each
+    distinct line is classified once; ``n_repeated`` is valid lines minus
+    distinct valid lines.
     """
-    classified = classify_cdx_lines(lines)
-    per_line = classified.groupBy("status", "line").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.agg(
+    per_line = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    classified = classify_cdx_lines(per_line)
+
+    def total(status: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("status") == status, value)), F.lit(0)).cast("long")
+
+    return classified.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.sum(F.when(F.col("status") == "empty", F.col("n"))), F.lit(0)).cast("long").alias("n_empty"),
-        F.coalesce(F.sum(F.when(F.col("status") == "invalid", F.col("n"))), F.lit(0)).cast("long").alias("n_invalid"),
-        F.coalesce(F.sum(F.when(F.col("status") == "valid", F.col("n"))), F.lit(0)).cast("long").alias("n_valid"),
-        F.coalesce(F.sum(F.when(F.col("status") == "valid", F.col("n") - 1)), F.lit(0)).cast("long").alias("n_repeated"),
+        total("empty", F.col("n")).alias("n_empty"),
+        total("invalid", F.col("n")).alias("n_invalid"),
+        total("valid", F.col("n")).alias("n_valid"),
+        total("valid", F.col("n") - 1).alias("n_repeated"),
     )
 
 
