@@ -33,7 +33,7 @@ from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES, normalize
 from cdxforge.plans.export import EXPORT_COLUMNS, require_list, to_cdx_records
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE, write_cdx_lines
 from cdxforge.sources.index import require_partition_rows
-from cdxforge.sources.workspace import completed_attempts, new_attempt, shared_dir
+from cdxforge.sources.workspace import completed_attempts, list_dirs, new_attempt, shared_dir
 
 DEFAULT_BATCH_SIZE = 100_000
 
@@ -96,13 +96,13 @@ def run_batched_cdx_export(
             keys, F.col("url_host_registered_domain") == F.col("_listed_domain"), "inner"
         ).drop("_listed_domain")
         tagged.write.partitionBy("batch").parquet(staged)
-    n_distinct = normalize_domains(domain_list).select("domain_norm").distinct().count()
-    n_batches = -(-n_distinct // batch_size)
+    # Batches with staged captures; a batch without any yields no lines.
+    batch_ids = sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, staged) if n.startswith("batch="))
     narrowed = index.select(*EXPORT_COLUMNS).schema.fields
     staged_schema = T.StructType(narrowed + [T.StructField("batch", T.IntegerType(), True)])
     staged_df = spark.read.schema(staged_schema).parquet(staged)
     finished = []
-    for i in range(n_batches):
+    for i in batch_ids:
         batch_dir = f"{out}/batch={i}"
         done = completed_attempts(spark, batch_dir)
         if not done:
@@ -111,5 +111,7 @@ def run_batched_cdx_export(
             write_cdx_lines(to_cdx_records(latest_per_digest(captures)), target, False, max_records_per_file)
             done = [target]
         finished.append(done[0])
+    if not finished:
+        return spark.createDataFrame([], "batch int, cdx_record string")
     lines = spark.read.option("lineSep", "\n").text(finished)
     return lines.select(_batch_of_path().alias("batch"), F.col("value").alias("cdx_record"))
