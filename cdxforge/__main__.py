@@ -14,13 +14,21 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET
+from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     from cdxforge.plans.export import export_from_storage
 
     path = export_from_storage(
-        spark, args.index, args.domains, args.results, args.crawl, args.subset, overwrite=args.overwrite
+        spark,
+        args.index,
+        args.domains,
+        args.results,
+        args.crawl,
+        args.subset,
+        overwrite=args.overwrite,
+        max_records_per_file=args.max_records_per_file,
     )
     print(f"export written to {path}")
 
@@ -52,7 +60,13 @@ def main(argv: list[str] | None = None) -> None:
     exp.add_argument("--results", required=True, help="results folder; the export goes to <crawl>-cdx-json/")
     exp.add_argument("--crawl", default=DEFAULT_CRAWL)
     exp.add_argument("--subset", default=DEFAULT_SUBSET)
-    exp.add_argument("--overwrite", action="store_true")
+    exp.add_argument("--overwrite", action="store_true", help="replace an existing export folder")
+    exp.add_argument(
+        "--max-records-per-file",
+        type=int,
+        default=DEFAULT_MAX_RECORDS_PER_FILE,
+        help="cap on lines per gzip file, keeping files of moderate size",
+    )
     rep = sub.add_parser("report", help="per-file sizes and totals of an export folder")
     rep.add_argument("--folder", required=True)
     rep.add_argument("--rows", type=int, default=100)
