@@ -31,7 +31,7 @@ from cdxforge.functions.cdx import cdx_record_column
 from cdxforge.operators.dedup import DIGEST_TIE_BREAK, keep_first, rank_struct
 from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET, eligible_captures
 from cdxforge.operators.matching import match_domains, normalize_domains
-from cdxforge.schemas import INDEX_SCHEMA
+from cdxforge.schemas import INDEX_DATA_SCHEMA, INDEX_SCHEMA
 from cdxforge.sources.workspace import completed_attempts, list_dirs, new_attempt
 
 
@@ -68,12 +68,21 @@ def start_cdx_export_stream(
     subset: str = DEFAULT_SUBSET,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    partition_folder: bool = False,
 ) -> StreamingQuery:
-    """Start the streaming export over Parquet index files arriving in ``index_dir``."""
-    reader = spark.readStream.schema(INDEX_SCHEMA)
+    """Start the streaming export over Parquet index files arriving in ``index_dir``.
+
+    With ``partition_folder``, ``index_dir`` is the crawl/subset folder of the
+    partitioned index: its files hold only the data columns, and crawl and
+    subset are the known partition values.
+    """
+    reader = spark.readStream.schema(INDEX_DATA_SCHEMA if partition_folder else INDEX_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    captures = eligible_captures(reader.parquet(index_dir), crawl, subset)
+    stream = reader.parquet(index_dir)
+    if partition_folder:
+        stream = stream.withColumn("crawl", F.lit(crawl)).withColumn("subset", F.lit(subset))
+    captures = eligible_captures(stream, crawl, subset)
     matched = match_domains(captures, normalize_domains(domain_list))
     writer = (
         best_per_digest(matched)

@@ -32,3 +32,18 @@ def test_stream_with_restart_matches_batch(spark, sf001, tmp_dir):
     assert again == got
     snapshot = compact_export(spark, out, os.path.join(tmp_dir, "snapshot"))
     assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == got
+
+
+def test_stream_over_one_partition_folder(spark, sf001, tmp_dir):
+    from cdxforge.sources.index import partition_dir
+
+    index = read_capture_index_table(spark, sf001)
+    domains = read_domain_list_table(spark, sf001)
+    root = os.path.join(tmp_dir, "index")
+    index.write.partitionBy("crawl", "subset").parquet(root)
+    leaf = partition_dir(root, "CC-MAIN-2025-30", "warc")
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    q = start_cdx_export_stream(spark, leaf, domains, out, ckpt, available_now=True, partition_folder=True)
+    q.awaitTermination()
+    got = sorted(r.cdx_record for r in current_export(spark, out).collect())
+    assert got == sorted(r.cdx_record for r in cdx_export(index, domains).collect())
