@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdxforge.llm import decontamination, hamming_search, language, line_dedup, mixing, ngram_join, private_data, repeats, sharding, toxicity
-from cdxforge.llm.storage import table
+from cdxforge.llm.storage import small_side, table
 
 MIXING_WEIGHTS = {"ordinary": 0.99, "toxic": 0.01}
 
@@ -43,7 +43,7 @@ def toxicity_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, text and domain (ordinary or toxic) of the labelled documents."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "ordinary").alias("domain")
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).select("doc_id", domain)
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return docs.select("doc_id", "text").join(small_side(known), "doc_id")
 
 
 def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,11 +13,10 @@ edit is in the other half.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdxforge.llm.storage import stored
+from cdxforge.llm.storage import small_side, stored
 
 MIN_CHARS = 10
 PIECE_CHARS = 4096
-BROADCAST_ROWS = 500_000
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
@@ -70,9 +69,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = distinct.select("id", F.inline("keys"))
     shared = halves.withColumn("other", F.coalesce(F.lag("id").over(by_key), F.lead("id").over(by_key))).where("other is not null")
     shared = stored(shared.groupBy("id").agg(F.max(F.when(F.col("first"), F.col("half"))).alias("head"), F.max(F.when(~F.col("first"), F.col("half"))).alias("tail"), F.min("half").alias("least")), "near-lines")
-    ids = shared.select("id")
-    if shared.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
+    ids = small_side(shared.select("id"))
     texts = lines.select(F.xxhash64("line", "chars").alias("id"), "line", "chars").join(ids, "id", "left_semi")
     texts = texts.groupBy("id").agg(F.first("line").alias("line"), F.first("chars").alias("chars"))
     texts = stored(texts.join(shared, "id").join(distinct.select("id", "place"), "id"), "near-line-texts")

@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdxforge.llm.storage import stored
+from cdxforge.llm.storage import small_side, stored
 
 TRAINING_ROWS = 20_000
 VOCABULARY = 5_000
@@ -23,7 +23,6 @@ PRIOR_DOCUMENTS = 20
 EVIDENCE = 1.5
 STEPS = 12
 TOLERANCE = 0.005
-BROADCAST_ROWS = 500_000
 
 
 @dataclass
@@ -136,6 +135,4 @@ def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> Da
     draw = F.pmod(F.xxhash64("text_key"), F.lit(1_000_000)) / 1_000_000
     rates = mixing_rates(docs, labelled, weights)
     dropped = stored(rates.where(draw >= F.col("rate")).select(F.col("text_key").alias("dropped")).distinct(), "dropped")
-    if dropped.count() <= BROADCAST_ROWS:
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, F.xxhash64(docs.text) == F.col("dropped"), "left_anti")
+    return docs.join(small_side(dropped), F.xxhash64(docs.text) == F.col("dropped"), "left_anti")

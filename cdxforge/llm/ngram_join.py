@@ -25,12 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdxforge.llm.components import connected_components
-from cdxforge.llm.storage import map_arrow, stored
+from cdxforge.llm.storage import map_arrow, small_side, stored
 from cdxforge.llm.tokens import mix, shingles, text_slices, words
 
 SKETCH_BITS = 512
 FREQUENT_SHINGLES = 1 << 16
-BROADCAST_ROWS = 500_000
 _SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary"
 
 
@@ -213,9 +212,7 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, perce
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     readers = stored(needed.join(nodes, "set_id").select(F.col("first_id").alias("reader")).distinct(), "compared")
-    if readers.count() <= BROADCAST_ROWS:
-        readers = F.broadcast(readers)
-    texts = docs.select("doc_id", "text").join(readers, F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
+    texts = docs.select("doc_id", "text").join(small_side(readers), F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
     full = map_arrow(texts.select("text"), _full_sets(width), "set_id long, elements array<long>")
     full = stored(full.groupBy("set_id").agg(F.first("elements").alias("elements")), "elements")
     left = full.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
@@ -274,6 +271,6 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     out = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
     if groups.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        newest = Window.partitionBy("doc_id").orderBy("text")
-        out = out.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
+        by_text = Window.partitionBy("doc_id").orderBy("text")
+        out = out.withColumn("_place", F.row_number().over(by_text)).where("_place = 1").drop("_place")
     return out

@@ -121,19 +121,20 @@ def _tuples(batches):
 def _strings(batches):
     """Arrow function over texts with undecided runs: the hash and place of each string in them."""
     for batch in batches:
-        for i, text in enumerate(batch.column("text")):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            hashes, places = [], []
-            for place in batch.column("open")[i].as_py():
+        for i, places in enumerate(batch.column("open").to_pylist()):
+            if not places:
+                continue
+            data = np.frombuffer(batch.column("text")[i].as_py().encode(), np.uint8)
+            hashes, starts = [], []
+            for place in places:
                 start, members = place >> _PLACE_BITS + 1, (place >> 1) & ((1 << _PLACE_BITS) - 1)
                 sums = _prefix_hashes(data[start : start + members + LENGTH - 1])
                 at = np.arange(members)
                 hashes.append(_piece(sums, at, at + LENGTH))
-                places.append(at + start)
-            if hashes:
-                hashes, places = np.concatenate(hashes).view(np.int64), np.concatenate(places)
-                rows = pa.array(np.full(len(places), i))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("id").take(rows), pa.array(places)], names=["string", "id", "start"])
+                starts.append(at + start)
+            hashes, starts = np.concatenate(hashes).view(np.int64), np.concatenate(starts)
+            rows = pa.array(np.full(len(starts), i))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("id").take(rows), pa.array(starts)], names=["string", "id", "start"])
 
 
 def _rest(length: int, starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
@@ -205,13 +206,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         "runs",
     )
 
-    undecided = per_text.where(F.size("open") > 0).select("id", "open")
-    strings = map_arrow(texts.join(undecided.hint("shuffle_hash"), "id").select("id", "text", "open"), _strings, f"string long, id {id_type}, start long")
+    # Both joins shuffle the texts in the same form, so Spark writes that shuffle once.
+    texts = texts.select("id", "text")
+    undecided = texts.join(per_text.select("id", "open").hint("shuffle_hash"), "id", "left")
+    strings = map_arrow(undecided, _strings, f"string long, id {id_type}, start long")
     by_string = Window.partitionBy("string").orderBy("id", "start")
     later = strings.withColumn("earlier", F.lag("start").over(by_string)).where("earlier is not null")
     starts = later.groupBy("id").agg(F.collect_list("start").alias("starts"))
     covered = per_text.select("id", "settled").join(starts, "id", "left")
-    joined = texts.join(covered.hint("shuffle_hash"), "id", "left").select("doc_id", "text", "settled", "starts")
+    joined = texts.join(covered.hint("shuffle_hash"), "id", "left")
+    joined = joined.select((F.col("id") if unique else F.when(~F.col("id.no_id"), F.col("id.doc"))).alias("doc_id"), "text", "settled", "starts")
     return map_arrow(
         joined,
         _apply,

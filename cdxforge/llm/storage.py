@@ -1,10 +1,13 @@
 """Intermediate tables and Python code that every executor can reach."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdxforge.sources.workspace import fresh_dir
 from cdxforge.workers import ship_package
 
+BROADCAST_ROWS = 500_000
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the session's checkpoint folder and read it back, which cuts its lineage."""
@@ -22,3 +25,8 @@ def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one Parquet table per name."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it has few enough rows (of a few numbers each); else left to be shuffled."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
