@@ -30,6 +30,7 @@ from cdxforge.llm.tokens import mix, shingles, text_slices, words
 
 SKETCH_BITS = 512
 FREQUENT_SHINGLES = 1 << 16
+CELL_SETS = 500
 _SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary"
 
 
@@ -200,6 +201,20 @@ def _full_sets(width: int):
     return run
 
 
+def _compare(percent: int):
+    """Arrow function for one cell: of its candidate pairs, those whose sets are similar enough."""
+
+    def run(pairs: pa.Table, members: pa.Table) -> pa.Table:
+        sets = dict(zip(members.column("set_id").to_pylist(), (e.values.to_numpy() for e in members.column("elements"))))
+        keep = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            keep.append(100 * common >= percent * (len(sets[a]) + len(sets[b]) - common))
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b) for every two different sets that are similar enough."""
     # One shuffle by key serves the removal of repeats, the window and nothing else leaves it but shared keys.
@@ -215,12 +230,17 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, perce
     texts = docs.select("doc_id", "text").join(small_side(readers), F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
     full = map_arrow(texts.select("text"), _full_sets(width), "set_id long, elements array<long>")
     full = stored(full.groupBy("set_id").agg(F.first("elements").alias("elements")), "elements")
-    left = full.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
-    right = full.select(F.col("set_id").alias("b"), F.col("elements").alias("right"))
-    both = pairs.join(right, "b").join(left, "a")
-    both = both.withColumn("common", F.size(F.array_intersect("left", "right")))
-    union = F.size("left") + F.size("right") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+
+    # Candidates that hang together are compared in one place, so that each set travels once and not with every pair.
+    families = connected_components(pairs)
+    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
+    families = families.join(sizes, "root").select("node", "root", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+    ends = [families.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}"), *(["root"] if c == "a" else [])) for c in "ab"]
+    cells = pairs.join(ends[0], "a").join(ends[1], "b")
+    cells = stored(cells.select("root", F.least("part_a", "part_b").alias("i"), F.greatest("part_a", "part_b").alias("j"), "a", "b"), "cells")
+    at = [F.col("root").alias("family"), F.col("i").alias("row"), F.col("j").alias("column")]
+    members = cells.select(*at, F.explode(F.array("a", "b")).alias("set_id")).distinct().join(full, "set_id")
+    return cells.groupBy("root", "i", "j").cogroup(members.groupBy("family", "row", "column")).applyInArrow(_compare(percent), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
