@@ -20,7 +20,7 @@ TRAINING_ROWS = 20_000
 VOCABULARY = 5_000
 MIN_DOCUMENTS = 5
 PRIOR_DOCUMENTS = 20
-EVIDENCE = 1.5
+EVIDENCE = 0.65
 STEPS = 12
 TOLERANCE = 0.005
 
@@ -54,7 +54,10 @@ def train_domains(labelled: DataFrame, rows: int = TRAINING_ROWS, vocabulary: in
     # Each domain is given some documents that use words as the whole sample does, so that few uses say little.
     usual = (F.col("n") + 0.5) / (sum(size.values()) + 1) * PRIOR_DOCUMENTS
     logs = [F.log((F.col(f"n{i}") + usual) / (size[d] + PRIOR_DOCUMENTS)) for i, d in enumerate(domains)] or [F.lit(0.0)]
-    strength = reduce(lambda a, b: F.greatest(a, b), logs, F.lit(-1e9)) - F.log(usual / PRIOR_DOCUMENTS)
+    # A word of one domain alone is 1 / share times as common there; the largest domain has no telling words.
+    total = sum(size.values())
+    small = [(x, log(total / size[d])) for d, x in zip(domains, logs) if 2 * size[d] <= total]
+    strength = reduce(lambda a, b: F.greatest(a, b), ((x - F.log(usual / PRIOR_DOCUMENTS)) / most for x, most in small), F.lit(-1.0))
     scores = counts.where(F.col("n") >= MIN_DOCUMENTS).withColumn("strength", strength).where(F.col("strength") >= EVIDENCE)
     scores = scores.orderBy((F.col("strength") * F.sqrt("n")).desc(), "word").limit(vocabulary)
     # A missing word speaks too: its log-odds are added for all texts and taken back where it occurs.

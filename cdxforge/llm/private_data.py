@@ -35,7 +35,7 @@ SCORES = {
     "iban": (0.9, "iban|account|bank|transfer"),
     "national_id": (0.4, "ssn|social|security|identity"),
 }
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 
 
 def _digits(found: Column) -> Column:
