@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_SUBSET
+from cdxforge.operators.filters import DEFAULT_CRAWL, DEFAULT_MIMES, DEFAULT_STATUSES, DEFAULT_SUBSET
 from cdxforge.sources.cdx_files import DEFAULT_MAX_RECORDS_PER_FILE
 
 
@@ -29,6 +29,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         args.subset,
         overwrite=args.overwrite,
         max_records_per_file=args.max_records_per_file,
+        statuses=args.status,
+        mimes=args.mime,
     )
     print(f"export written to {path}")
 
@@ -67,6 +69,8 @@ def main(argv: list[str] | None = None) -> None:
         default=DEFAULT_MAX_RECORDS_PER_FILE,
         help="cap on lines per gzip file, keeping files of moderate size",
     )
+    exp.add_argument("--status", type=int, nargs="+", default=list(DEFAULT_STATUSES), help="HTTP statuses to keep")
+    exp.add_argument("--mime", nargs="+", default=list(DEFAULT_MIMES), help="detected media types to keep")
     rep = sub.add_parser("report", help="per-file sizes and totals of an export folder")
     rep.add_argument("--folder", required=True)
     rep.add_argument("--rows", type=int, default=100)

@@ -36,7 +36,7 @@ def normalize_domain(c: Column, chars: str = MATCH_WHITESPACE) -> Column:
 
 # A plain ASCII host name: two or more dot-separated labels of 1-63
 # characters from a-z, 0-9 and '-', not starting or ending with '-'.
-PLAIN_HOST_PATTERN = r"^([a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?)([.][a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?)+$"
+PLAIN_HOST_PATTERN = r"^([a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?)([.][a-z0-9]([a-z0-9-]{0,61}[a-z0-9])?)+\z"
 
 
 def is_plain_host(c: Column) -> Column:

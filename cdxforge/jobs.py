@@ -96,9 +96,9 @@ def sample_export(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_records(spark: SparkSession, tables: str) -> DataFrame:
     """The first five export records by urlkey then digest, decoded into fields."""
-    records = cdx_export_records(spark, tables).select(F.col("cdx_record").alias("line"))
-    fields = cdx_files.decode_cdx_lines(records)
-    return fields.orderBy(F.col("urlkey").asc(), F.col("digest").asc()).limit(5)
+    first = _kept(spark, tables).orderBy("url_surtkey", "content_digest").limit(5)
+    lines = export.to_cdx_records(first).select(F.col("cdx_record").alias("line"))
+    return cdx_files.decode_written_lines(lines).orderBy("urlkey", "digest")
 
 
 # --- operators of the export, over the whole index ---------------------------
@@ -438,4 +438,4 @@ def export_files_by_prefix(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_report(spark: SparkSession, tables: str) -> DataFrame:
     """Print the default export's totals and return its per-file report."""
-    return listing_reports.print_export_report(read_table(spark, tables, "export_listing"), out=log.info)
+    return listing_reports.print_export_report(read_table(spark, tables, "export_listing"))

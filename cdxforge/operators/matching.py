@@ -6,8 +6,7 @@ is added.  Whether the list side is broadcast is decided from a measured
 upper bound of its size, not from a guess: small lists become a broadcast
 hash join (short ones also a pushed-down IN filter), large ones (millions of
 entries) a sort-merge join.  One registered domain may hold a large share of
-the index, so before a sort-merge join the hot domains are counted exactly
-and their captures bypass the join shuffle.
+the index, so that join spreads every domain over several partitions.
 """
 
 from dataclasses import dataclass
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdxforge.functions.domains import MATCH_WHITESPACE, is_kept_entry, normalize_domain
-from cdxforge.operators.sketches import frequent_domains
 
 # Lists whose measured size stays below this are broadcast.
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -82,34 +80,21 @@ def require_entries(size: ListSize) -> None:
         raise EmptyDomainListError("no domain list entry survives normalization")
 
 
-# Domains holding at least this share of the probed rows are hot: at most
-# 1 / share of them exist, so their names are a bounded list.
-DEFAULT_HOT_SHARE = 0.005
+# How many join partitions a registered domain's captures are spread over when the
+# list is too long to broadcast.
+JOIN_SALTS = 8
 
 
-def hot_domains(index: DataFrame, share: float = DEFAULT_HOT_SHARE) -> list[str]:
-    """Registered domains holding at least ``share`` of ``index``'s rows (at most 1/share names).
+def match_long_list(index: DataFrame, keys: DataFrame) -> DataFrame:
+    """Semi join of one scan of ``index`` with a long list, with every domain spread over several partitions.
 
-    Exact counts from one map-side combined pass over the join column; only
-    the few hot names reach the driver.
+    Captures get a salt from their URL and each list entry is repeated for every
+    salt, so a domain that holds a large share of the index is not one partition.
     """
-    hot = frequent_domains(index, share).select("domain")
-    return [r["domain"] for r in hot.limit(int(1 / share) + 1).collect()]
-
-
-def match_domains_splitting_hot(index: DataFrame, keys: DataFrame, hot: list[str]) -> DataFrame:
-    """Sort-merge semi join with hot domains kept out of the shuffle.
-
-    Captures of listed hot domains pass through an ``isin`` filter; only the
-    other captures are shuffled for the join, so no join partition holds a
-    hot domain.
-    """
-    listed_hot = [r[0] for r in keys.where(F.col("_listed_domain").isin(hot)).distinct().collect()]
-    hot_rows = index.where(F.col("url_host_registered_domain").isin(listed_hot))
-    cold = index.where(~F.col("url_host_registered_domain").isin(hot))
-    cond = F.col("url_host_registered_domain") == F.col("_listed_domain")
-    cold_rows = cold.join(keys.hint("merge"), cond, "left_semi")
-    return hot_rows.unionByName(cold_rows)
+    salted = index.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64("url"), F.lit(JOIN_SALTS)), F.lit(0)))
+    entries = keys.distinct().withColumn("_listed_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    cond = (F.col("url_host_registered_domain") == F.col("_listed_domain")) & (F.col("_salt") == F.col("_listed_salt"))
+    return salted.join(entries.hint("merge"), cond, "left_semi").drop("_salt")
 
 
 def match_domains(
@@ -119,7 +104,6 @@ def match_domains(
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     size: ListSize | None = None,
     pushdown_limit: int = DEFAULT_PUSHDOWN_LIMIT,
-    split_hot: bool = True,
 ) -> DataFrame:
     """Captures whose registered domain equals a normalized entry (semi join).
 
@@ -131,10 +115,7 @@ def match_domains(
 
     A list of at most ``pushdown_limit`` entries (by measurement) is also
     applied as an ``isin`` filter, which reaches the Parquet reader; the
-    semi join still decides the result.  When the list is not broadcast and
-    ``split_hot`` is set, hot domains of a batch input bypass the join
-    shuffle (``match_domains_splitting_hot``); a stream relies on adaptive
-    skew handling instead.
+    semi join still decides the result.  Streams rely on adaptive skew handling.
     """
     keys = domains_norm.select(F.col("domain_norm").alias("_listed_domain"))
     if broadcast is None or (size is not None and pushdown_limit > 0):
@@ -144,8 +125,8 @@ def match_domains(
     if size is not None and 0 < size.entries <= pushdown_limit:
         listed = [r[0] for r in keys.distinct().collect() if r[0] is not None]
         index = index.where(F.col("url_host_registered_domain").isin(listed))
-    if not broadcast and split_hot and not index.isStreaming:
-        return match_domains_splitting_hot(index, keys, hot_domains(index))
+    if not broadcast and not index.isStreaming:
+        return match_long_list(index, keys)
     keys = F.broadcast(keys) if broadcast else keys.hint("merge")
     cond = F.col("url_host_registered_domain") == F.col("_listed_domain")
     return index.join(keys, cond, "left_semi")

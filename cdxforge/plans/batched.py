@@ -63,6 +63,18 @@ def _batch_of_path() -> F.Column:
     return F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)/", 1).cast("int")
 
 
+def _require_same_input(spark: SparkSession, domain_list: DataFrame, path: str, settings: tuple) -> None:
+    """Store what the folder's batches are made from, or raise if it was something else."""
+    entries = normalize_domains(domain_list).select("domain_norm").distinct()
+    digest = entries.agg(F.count("*"), F.bit_xor(F.xxhash64("domain_norm")), F.sum(F.crc32("domain_norm"))).first()
+    given = ":".join(map(str, (*settings, *digest)))
+    done = completed_attempts(spark, path)
+    if not done:
+        spark.createDataFrame([(given,)], "input string").write.parquet(new_attempt(path))
+    elif spark.read.parquet(done[0]).first()["input"] != given:
+        raise ValueError(f"{path} belongs to a batched export of another list, batch size, crawl or subset")
+
+
 def run_batched_cdx_export(
     spark: SparkSession,
     index: DataFrame,
@@ -77,11 +89,13 @@ def run_batched_cdx_export(
 
     Every write goes to a new ``attempt=<id>`` folder and only attempts with a
     ``_SUCCESS`` marker count, so a resumed run neither redoes finished work
-    nor deletes anything an earlier run left behind.
+    nor deletes anything an earlier run left behind.  A folder that holds the
+    batches of another list, batch size, crawl or subset raises ``ValueError``.
     """
     out = out.rstrip("/")
     size = require_list(domain_list)
     require_partition_rows(index, crawl, subset)
+    _require_same_input(spark, domain_list, f"{out}/_input", (crawl, subset, batch_size))
     staged_root = f"{out}/_staged"
     staged_done = completed_attempts(spark, staged_root)
     if staged_done:

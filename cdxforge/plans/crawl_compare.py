@@ -242,13 +242,16 @@ def merge_into_stored(spark: SparkSession, path: str, incoming: DataFrame) -> Da
     The merge reads the current version and writes the next one beside it
     (``version=<n+1>``), so the table's location stays the same, a failed
     merge leaves the current version intact, and no lineage links the new
-    files to the ones being read.  Merging the same input again writes an
-    identical version.
+    files to the ones being read.  When no incoming row is new or newer, nothing
+    is written and the current version is returned.
     """
     versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no stored table under {path}")
     current = spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+    met = current.join(incoming.select("content_digest"), "content_digest", "left_semi").select(current.columns)
+    if merge_latest_per_digest(met, incoming).subtract(met).isEmpty():
+        return current
     target = f"{path.rstrip('/')}/version={versions[-1] + 1}"
     merge_latest_per_digest(current, incoming).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -146,9 +146,11 @@ def run_cdx_export(
     overwrite: bool = False,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     broadcast: bool | None = None,
+    statuses: Sequence[int] = DEFAULT_STATUSES,
+    mimes: Sequence[str] = DEFAULT_MIMES,
 ) -> str:
     """Run the export and write it under ``<results>/<crawl>-cdx-json/``."""
-    records = cdx_export(index, domain_list, crawl, subset, broadcast=broadcast)
+    records = cdx_export(index, domain_list, crawl, subset, statuses, mimes, broadcast)
     return write_cdx_jsonl_gz(records, results, crawl, overwrite, max_records_per_file)
 
 
@@ -282,6 +284,8 @@ def export_from_storage(
     overwrite: bool = False,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     broadcast: bool | None = None,
+    statuses: Sequence[int] = DEFAULT_STATUSES,
+    mimes: Sequence[str] = DEFAULT_MIMES,
 ) -> str:
     """The export as run against storage: partitioned index root and CSV list folder.
 
@@ -292,4 +296,4 @@ def export_from_storage(
     partition = attach_crawl_partition(spark, index_root, crawl, subset)
     require_data_files(partition, crawl, subset)
     domains = scan_domain_list(spark, list_path)
-    return run_cdx_export(partition, domains, results, crawl, subset, overwrite, max_records_per_file, broadcast)
+    return run_cdx_export(partition, domains, results, crawl, subset, overwrite, max_records_per_file, broadcast, statuses, mimes)

@@ -7,21 +7,28 @@ once, in offset order) and the fetched payloads are checked against the
 index's URL and SHA-1 digest with built-in hash functions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdxforge.functions.digests import sha1_base32_digest
 from cdxforge.sources.cdx_files import decode_cdx_lines
 from cdxforge.sources.warc import fetch_warc_ranges
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
-# A flat JSON object with scalar values, anchored at both ends (the VARIANT
-# parser alone would accept text after the closing brace).
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SCALAR = rf"(?:{_STRING}|-?[0-9][0-9.eE+-]*+|true|false|null)"
-_PAIR = rf"\s*+{_STRING}\s*+:\s*+{_SCALAR}\s*+"
-FLAT_OBJECT = rf"^\s*+\{{(?:{_PAIR}(?:,{_PAIR})*+)?\}}\s*+$"
+
+def _parsed_object(line: Column) -> Column:
+    """The line as a VARIANT when it is exactly one JSON object, else NULL.
+
+    The parser ignores what follows a complete value.  Text that may follow one in
+    an array is an error in an object and the other way round, so a line that
+    parses inside both holds one value and nothing else.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    value = F.try_parse_json(line)
+    whole = in_array.isNotNull() & in_object.isNotNull() & F.schema_of_variant(value).startswith("OBJECT")
+    return F.when(whole, value)
 
 
 def split_locators(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +38,7 @@ def split_locators(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and length are JSON strings, offset and length non-negative decimal
     integers that fit in 64 bits.  Every other line is quarantined.
     """
-    parsed = lines.select("line", F.try_parse_json(F.col("line")).alias("_v"))
+    parsed = lines.select("line", _parsed_object(F.col("line")).alias("_v"))
     fields = parsed.select(
         "line",
         F.expr("schema_of_variant(_v:filename)").alias("_tf"),
@@ -50,8 +57,7 @@ def split_locators(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_length").rlike(_DIGITS), F.col("_length").try_cast("long")).alias("length"),
     )
     ok = F.coalesce(
-        F.col("line").rlike(FLAT_OBJECT)
-        & (F.col("_tf") == "STRING")
+        (F.col("_tf") == "STRING")
         & (F.col("_to") == "STRING")
         & (F.col("_tl") == "STRING")
         & F.col("offset").isNotNull()
@@ -100,18 +106,11 @@ def fetched_payload_check(fetched: DataFrame) -> DataFrame:
     )
 
 
-# Archive file names start with the crawl they belong to.
-_CRAWL_IN_FILENAME = r"^crawl-data/([^/]+)/"
-
-
 def check_export_locators(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Per distinct locator of valid lines: how many lines carry it and whether the index has it.
 
-    Locators are aggregated first.  When every locator's file name names its
-    crawl, the index is first restricted to those crawls with a broadcast
-    semi join on the partition column (pruning whole partitions of a
-    partitioned index); the four-field probe then only shuffles captures of
-    those crawls.
+    Locators are aggregated first and looked up in the whole index, whatever
+    crawl their file names suggest.
     """
     records = decode_cdx_lines(lines)
     locators = records.groupBy(
@@ -120,10 +119,6 @@ def check_export_locators(lines: DataFrame, index: DataFrame) -> DataFrame:
         F.col("offset").try_cast("long").alias("offset"),
         F.col("length").try_cast("long").alias("length"),
     ).agg(F.count(F.lit(1)).alias("n_lines"))
-    crawl_of = F.regexp_extract(F.col("filename"), _CRAWL_IN_FILENAME, 1)
-    crawls = locators.select(crawl_of.alias("crawl")).distinct()
-    if crawls.where(F.col("crawl") == F.lit("")).isEmpty():
-        index = index.join(F.broadcast(crawls), "crawl", "left_semi")
     index_keys = index.select(
         F.col("content_digest").alias("digest"),
         F.col("warc_filename").alias("filename"),

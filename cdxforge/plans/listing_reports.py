@@ -129,12 +129,13 @@ def print_export_report(listing: DataFrame, prefix: str = DEFAULT_EXPORT_PREFIX,
     Only the one-row summary reaches the driver; the per-file rows stay a
     DataFrame for the caller to show or write.
     """
-    summary = export_size_summary(listing, prefix).first()
+    sizes = export_size_summary(listing, prefix)
+    summary = sizes.select("total_files", *(format_bytes(F.col(c)).alias(c) for c in ("total_size", "avg_size"))).first()
     if summary is None:
         out(f"No files found under {prefix}")
     else:
         out(
-            f"Total files: {summary['total_files']}  Total size: {summary['total_size']} bytes  "
-            f"Average size: {summary['avg_size']:.2f} bytes"
+            f"Total files: {summary['total_files']}  Total size: {summary['total_size']}  "
+            f"Average size: {summary['avg_size']}"
         )
     return export_report(listing, prefix)

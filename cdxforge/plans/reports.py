@@ -25,7 +25,7 @@ from cdxforge.operators.ranges import (
     warc_file_demand_sql,
 )
 from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
-from cdxforge.sources.cdx_files import decode_cdx_lines
+from cdxforge.sources.cdx_files import decode_written_lines
 from cdxforge.sources.workspace import shared_dir
 
 
@@ -390,12 +390,12 @@ GROUP BY d.domain
 def export_drift(past_lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per digest: is it only in a past export, only in the new one, the same, or changed.
 
-    Past lines are validated and re-serialized the way the export writes
+    Past lines are decoded, JSON nulls included, and re-serialized the way the export writes
     them, so formatting differences (spacing, escapes) do not count as
     changes.  Past lines join the new records on the digest (full outer);
     a digest written several times in the past is compared line by line.
     """
-    decoded = decode_cdx_lines(past_lines)
+    decoded = decode_written_lines(past_lines)
     past = serialize_cdx_fields(decoded).select(
         F.get_json_object("cdx_record", "$.digest").alias("digest"), F.col("cdx_record").alias("past_line")
     )

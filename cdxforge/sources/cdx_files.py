@@ -69,7 +69,7 @@ def read_cdx_lines(spark: SparkSession, path: str) -> DataFrame:
 # linear on long URLs.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"\s*+{_JSON_STRING}\s*+:\s*+{_JSON_STRING}\s*+"
-FLAT_STRING_OBJECT = rf"^\s*+\{{{_PAIR}(?:,{_PAIR})*+\}}\s*+$"
+FLAT_STRING_OBJECT = rf"^\s*+\{{{_PAIR}(?:,{_PAIR})*+\}}\s*+\z"
 
 # Shape of a well-formed record as the VARIANT parser reports it: exactly the
 # twelve keys, each once, each holding a string.
@@ -98,10 +98,10 @@ def is_valid_cdx_line(line: Column) -> Column:
     )
     rec = F.from_json(line, CDX_SCHEMA)
     values = (
-        rec["timestamp"].rlike(r"^[0-9]{14}$")
-        & rec["status"].rlike(r"^[0-9]+$")
-        & rec["length"].rlike(r"^[0-9]+$")
-        & rec["offset"].rlike(r"^[0-9]+$")
+        rec["timestamp"].rlike(r"^[0-9]{14}\z")
+        & rec["status"].rlike(r"^[0-9]+\z")
+        & rec["length"].rlike(r"^[0-9]+\z")
+        & rec["offset"].rlike(r"^[0-9]+\z")
         & (F.length(rec["urlkey"]) > 0)
         & (F.length(rec["url"]) > 0)
         & (F.length(rec["digest"]) > 0)
@@ -111,6 +111,17 @@ def is_valid_cdx_line(line: Column) -> Column:
     return F.when(F.coalesce(shape, F.lit(False)), F.coalesce(values, F.lit(False))).otherwise(F.lit(False))
 
 
+def decode_written_lines(lines: DataFrame) -> DataFrame:
+    """The twelve fields of every line the export may have written, JSON nulls included."""
+    null = _JSON_STRING + "|null"
+    pair = rf"\s*+{_JSON_STRING}\s*+:\s*+(?:{null})\s*+"
+    flat = F.col("line").rlike(rf"^\s*+\{{{pair}(?:,{pair})*+\}}\s*+\z")
+    types = F.replace(F.schema_of_variant(F.try_parse_json("line")), F.lit(": VOID"), F.lit(": STRING"))
+    rec = F.from_json(F.col("line"), CDX_SCHEMA)
+    written = lines.where(F.coalesce(flat & (types == CDX_VARIANT_SCHEMA), F.lit(False)))
+    return written.select(*[rec[k].alias(c) for k, c in zip(CDX_KEYS, CDX_COLUMNS)])
+
+
 def classify_cdx_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``: 'empty', 'invalid' or 'valid' for each ``line``."""
     return lines.withColumn(

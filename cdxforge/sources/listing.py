@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdxforge.functions.text import base_name
+from cdxforge.sources.workspace import hidden_dirs
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -22,13 +23,13 @@ def list_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     Uses the ``binaryFile`` source for its metadata columns only, so file
     content is never read.  Names starting with '_' or '.' are skipped, as
-    are zero-byte files.  A missing folder gives no rows instead of an error.
+    are zero-byte files; folders with such names are searched.  A missing folder gives no rows instead of an error.
     """
     try:
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", True)
-            .load(path)
+            .load([path, *hidden_dirs(spark, path)])
             .select("path", "length", "modificationTime")
         )
         files.schema  # resolve now so a missing folder is caught here

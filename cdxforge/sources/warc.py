@@ -32,6 +32,8 @@ FETCHED_FIELDS = [
 MISSING_FILE = "missing_file"
 OUT_OF_RANGE = "out_of_range"
 CORRUPT = "corrupt"
+READ_ERROR = "read_error"
+MAX_BATCH_ROWS = 10_000
 
 # Output batches are cut once their payload bytes pass this bound.
 DEFAULT_BATCH_BYTES = 64 * 1024 * 1024
@@ -91,7 +93,8 @@ def _open_archive(root: str, filename: str):
     """Open ``root/filename`` for positioned reads through pyarrow's file systems."""
     from pyarrow import fs
 
-    filesystem, path = arrow_filesystem(f"{root.rstrip('/')}/{filename}")
+    filesystem, folder = arrow_filesystem(root)
+    path = f"{folder.rstrip('/')}/{filename}"
     info = filesystem.get_file_info(path)
     if info.type != fs.FileType.File:
         return None
@@ -103,6 +106,7 @@ def _fetcher(root: str, columns: list[str], batch_bytes: int):
         current_name = object()
         handle = None
         size = 0
+        unreadable = False
         rows: list[dict] = []
         pending = 0
         try:
@@ -115,14 +119,20 @@ def _fetcher(root: str, columns: list[str], batch_bytes: int):
                         if handle is not None:
                             handle.close()
                         current_name = name
-                        handle = _open_archive(root, name) if name is not None else None
-                        size = handle.size() if handle is not None else 0
+                        handle, size, unreadable = None, 0, False
+                        try:
+                            handle = _open_archive(root, name) if name is not None else None
+                            size = handle.size() if handle is not None else 0
+                        except OSError:
+                            unreadable = True
                     offset = None if pd.isna(rec["offset"]) else int(rec["offset"])
                     length = None if pd.isna(rec["length"]) else int(rec["length"])
                     out.update(filename=name, offset=offset, length=length)
-                    if handle is None:
+                    if unreadable:
+                        out["error"] = READ_ERROR
+                    elif handle is None:
                         out["error"] = MISSING_FILE
-                    elif offset is None or length is None or offset < 0 or length <= 0 or offset + length > size:
+                    elif offset is None or length is None or offset < 0 or length < 0 or offset + length > size:
                         out["error"] = OUT_OF_RANGE
                     else:
                         try:
@@ -131,8 +141,10 @@ def _fetcher(root: str, columns: list[str], batch_bytes: int):
                             pending += len(payload)
                         except CorruptRecord:
                             out["error"] = CORRUPT
+                        except OSError:
+                            out["error"] = READ_ERROR
                     rows.append(out)
-                    if pending >= batch_bytes:
+                    if pending >= batch_bytes or len(rows) >= MAX_BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=columns + [f.name for f in FETCHED_FIELDS])
                         rows, pending = [], 0
             if rows:
@@ -149,8 +161,8 @@ def fetch_warc_ranges(ranges: DataFrame, archive_root: str, batch_bytes: int = D
 
     ``ranges`` needs ``filename``, ``offset`` and ``length`` (64-bit); any
     other columns are passed through.  Output adds target_uri, warc_date,
-    http_status, payload and error ('missing_file', 'out_of_range' or
-    'corrupt'; NULL on success, and the fetched columns NULL on failure).
+    http_status, payload and error ('missing_file', 'out_of_range',
+    'corrupt' or 'read_error'; NULL on success, and the fetched columns NULL on failure).
     """
     ship_package(ranges.sparkSession)
     typed = ranges.withColumn("offset", F.col("offset").cast("long")).withColumn(

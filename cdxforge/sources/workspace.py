@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cdxforge-"))
     return sc.getCheckpointDir().rstrip("/")
@@ -39,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def arrow_uri(location: str) -> str:
+    """``location`` with the scheme pyarrow uses for S3 where Spark has its own."""
+    scheme, _, rest = location.partition("://")
+    return f"s3://{rest}" if scheme in ("s3a", "s3n") else location
+
+
 def arrow_filesystem(location: str):
     """A pyarrow file system and path for a Spark-style location.
 
@@ -52,7 +60,7 @@ def arrow_filesystem(location: str):
         path = "/" + location[len("file:"):].lstrip("/")
         return fs.LocalFileSystem(), path
     if "://" in location:
-        return fs.FileSystem.from_uri(location)
+        return fs.FileSystem.from_uri(arrow_uri(location))
     return fs.LocalFileSystem(), location
 
 
@@ -66,6 +74,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def hidden_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Subfolders at any depth whose names start with '_' or '.', which Spark's readers skip."""
+    found = []
+    for name in list_dirs(spark, path):
+        child = f"{path.rstrip('/')}/{name}"
+        found += [child] * name.startswith(("_", ".")) + hidden_dirs(spark, child)
+    return found
+
+
 def completed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Full paths of ``folder/attempt=*`` subfolders whose write finished (``_SUCCESS``)."""
     out = []

@@ -45,6 +45,6 @@ def test_merge_twice_is_a_no_op(spark, sf001, tmp_dir):
     second = sorted(map(tuple, crawl_compare.merge_into_stored(spark, path, crawl_compare.newest_per_digest_table(newer)).collect()))
     assert first == second
     assert sorted(map(tuple, crawl_compare.read_newest_per_digest(spark, path).collect())) == second
-    assert sorted(os.listdir(path)) == ["version=0", "version=1", "version=2"]
+    assert sorted(os.listdir(path)) == ["version=0", "version=1"]
     assert len({r[0] for r in first}) == len(first)
     assert {r[6] for r in first} <= {crawl_compare.OLDER_CRAWL, crawl_compare.NEWER_CRAWL}

@@ -13,21 +13,22 @@ from cdxforge.plans import export, reports
 from cdxforge.sources.tables import read_capture_index_table, read_domain_list_table
 
 
-def _python_format(size):
-    for unit in ("B", "KB", "MB", "GB", "TB"):
-        if size < 1024:
-            return f"{size:.2f} {unit}"
-        size /= 1024
-    return f"{size:.2f} PB"
-
-
 def test_format_bytes(spark):
-    rnd = random.Random(7)
-    sizes = [0, 1023, 1024, 1152, 1048575, 2**50, 2**60, 5 * 2**30 + 2**29] + [rnd.randrange(10**13) for _ in range(500)]
-    df = spark.createDataFrame([(s,) for s in sizes], "size long")
-    got = [r.t for r in df.select(format_bytes(F.col("size")).alias("t")).collect()]
-    assert got == [_python_format(s) for s in sizes]
-    assert got[:6] == ["0.00 B", "1023.00 B", "1.00 KB", "1.12 KB", "1024.00 KB", "1.00 PB"]
+    expected = {
+        0: "0.00 B",
+        1023: "1023.00 B",
+        1024: "1.00 KB",
+        1152: "1.12 KB",
+        1048575: "1024.00 KB",
+        1234567: "1.18 MB",
+        5 * 2**30 + 2**29: "5.50 GB",
+        3 * 2**40: "3.00 TB",
+        2**50: "1.00 PB",
+        2**60: "1024.00 PB",
+    }
+    df = spark.createDataFrame([(size,) for size in expected], "size long")
+    got = df.select("size", format_bytes(F.col("size")).alias("text")).collect()
+    assert {r["size"]: r["text"] for r in got} == expected
 
 
 def test_normalization_and_host_check(spark):

@@ -41,18 +41,14 @@ def test_long_list_with_hot_domain_same_under_both_joins(spark, sf001):
     assert len(shuffled) > 0
 
 
-def test_hot_domains_bypass_the_join_shuffle(spark, sf001):
-    from cdxforge.operators.matching import hot_domains, match_domains, normalize_domains
+def test_long_list_match_reads_the_index_once(spark, sf001):
+    from cdxforge.operators.matching import match_domains, normalize_domains
     from cdxforge.sources.tables import read_domain_list_table
 
     index = read_capture_index_table(spark, sf001)
     domains = normalize_domains(read_domain_list_table(spark, sf001))
-    hot = hot_domains(index)
-    assert "quinzedmart-lavost.com" in hot and len(hot) <= 200
-    split = match_domains(index, domains, broadcast=False, split_hot=True)
-    plain = match_domains(index, domains, broadcast=False, split_hot=False)
+    salted = match_domains(index, domains, broadcast=False)
     both = match_domains(index, domains, broadcast=True)
-    rows = [sorted(map(repr, df.collect())) for df in (split, plain, both)]
-    assert rows[0] == rows[1] == rows[2]
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Union" in plan and "SortMergeJoin" in plan
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, both.collect()))
+    plan = salted._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("capture_index.parquet") == 1 and "SortMergeJoin" in plan
