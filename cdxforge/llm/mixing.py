@@ -81,7 +81,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     found = rows.select("row", "doc_id", "text_key", "tokens", F.explode("words").alias("word")).join(F.broadcast(model.words), "word", "left")
     logs = [f"s{i}" for i in range(len(model.domains))]
-    sums = found.groupBy("row", "doc_id", "text_key", "tokens").agg(*(F.coalesce(F.sum(s), F.lit(0.0)).alias(s) for s in logs))
+    sums = found.groupBy("row", "doc_id", "text_key", "tokens").agg(F.count("*").alias("words"), *(F.coalesce(F.sum(s), F.lit(0.0)).alias(s) for s in logs))
     logs = [F.col(s) + base for s, base in zip(logs, model.without)]
     odds = [F.lit(1.0) / sum((F.exp(F.least(other - own, F.lit(500.0))) for other in logs), F.lit(0.0)) for own in logs]
     return sums.select("doc_id", "text_key", "tokens", *(p.alias(f"p{i}") for i, p in enumerate(odds)))
