@@ -96,9 +96,9 @@ def sample_export(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_records(spark: SparkSession, tables: str) -> DataFrame:
     """The first five export records by urlkey then digest, decoded into fields."""
-    first = _kept(spark, tables).orderBy("url_surtkey", "content_digest").limit(5)
+    first = _kept(spark, tables).orderBy(F.asc_nulls_last("url_surtkey"), "content_digest").limit(5)
     lines = export.to_cdx_records(first).select(F.col("cdx_record").alias("line"))
-    return cdx_files.decode_written_lines(lines).orderBy("urlkey", "digest")
+    return cdx_files.decode_written_lines(lines).orderBy(F.asc_nulls_last("urlkey"), "digest")
 
 
 # --- operators of the export, over the whole index ---------------------------
