@@ -13,6 +13,8 @@ become keys:
 scanning the lists.  Frequent shingles come last in the order, so passages that
 many documents share rarely form lists.  Parity sketches discard most candidates
 with a bound that cannot lose a link; the rest are compared element by element.
+A sketch is too short for all elements of a very large set.  It then covers a sample
+chosen by hash, with a margin that a similar pair exceeds once in 10**10 times.
 
 Equal sets are one node from the start, so any number of copies costs one set.
 """
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,9 @@ from cdxforge.llm.tokens import mix, shingles, text_slices, words
 SKETCH_BITS = 512
 FREQUENT_SHINGLES = 1 << 16
 CELL_SETS = 500
-_SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary"
+_WHOLE_SKETCH = 1000  # sets up to this size have all their elements in the sketch
+_SAMPLED_SKETCH = 350
+_SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary, coarser binary"
 
 
 def small_set_limit(percent: int, list_rows: int = 3) -> int:
@@ -47,6 +52,24 @@ def _spare(size, percent: int):
     return size * (100 - percent) // 100
 
 
+def _level(size: np.ndarray) -> np.ndarray:
+    """The sketch of a set of ``size`` covers one element in 2 ** level."""
+    return np.where(size <= _WHOLE_SKETCH, 0, np.ceil(np.log2(np.maximum(size, 1) / _SAMPLED_SKETCH))).astype(np.uint64)
+
+
+def _coarser_level(size: np.ndarray, percent: int) -> np.ndarray:
+    """The level of the largest set that can be similar to one of ``size``."""
+    return _level(size * 100 // percent)
+
+
+def _sketches(text: np.ndarray, value: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """One row of bits per text: the parity of how many covered elements fall on each."""
+    covered = (value >> np.uint64(9)) & ((np.uint64(1) << level[text]) - np.uint64(1)) == 0
+    bit = (value[covered] & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    bits = np.bincount(text[covered] * SKETCH_BITS + bit, minlength=len(level) * SKETCH_BITS)
+    return np.packbits((bits & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+
+
 def _unique_shingles(offsets, data, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(text number, hash), each once, ordered by both."""
     text, value = shingles(words(offsets, data), width)
@@ -102,8 +125,10 @@ def _set_rows(width: int, percent: int, frequent: np.ndarray):
                 rows, keys = rows[keep], keys[keep]
                 order = np.argsort(rows, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))]).astype(np.int32)
-                bits = np.bincount(text * SKETCH_BITS + (value & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=n * SKETCH_BITS)
-                sketch = np.packbits((bits & 1).astype(np.uint8).reshape(n, SKETCH_BITS), axis=1)
+                level, next_level = _level(count), _coarser_level(count, percent)
+                sketch = _sketches(text, value, level)
+                both = fresh & (level != next_level)
+                coarser = _sketches(text, value, next_level) if both.any() else sketch
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, n),
@@ -111,8 +136,9 @@ def _set_rows(width: int, percent: int, frequent: np.ndarray):
                         pa.array(ids, mask=count == 0),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64))),
                         pa.array([s.tobytes() if f else None for s, f in zip(sketch, fresh)], pa.binary()),
+                        pa.array([s.tobytes() if f else None for s, f in zip(coarser, both)], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "keys", "sketch"],
+                    names=["doc_id", "n_shingles", "set_id", "keys", "sketch", "coarser"],
                 )
 
     return run
@@ -145,8 +171,9 @@ def frequent_shingles(docs: DataFrame, width: int, share: float = 0.05) -> np.nd
 def _candidate_rows(percent: int):
     """Arrow function over rows sorted by key and set size: pairs that the sketches allow."""
 
-    def pairs(key, ids, size, sketch):
+    def pairs(key, ids, size, sketch, coarser):
         at, step = np.arange(len(key)), 0
+        level, next_level = _level(size), _coarser_level(size, percent)
         while len(at):
             step += 1
             at = at[at + step < len(key)]
@@ -154,8 +181,12 @@ def _candidate_rows(percent: int):
             at = at[(key[at] == key[near]) & (100 * size[at] >= percent * size[near])]
             for lo in range(0, len(at), 1 << 18):
                 i = at[lo : lo + (1 << 18)]
-                differ = np.bitwise_count(sketch[i] ^ sketch[i + step]).sum(axis=1, dtype=np.int64)
-                i = i[differ * (100 + percent) <= (100 - percent) * (size[i] + size[i + step])]
+                used = level[i + step]
+                own = np.where((level[i] == used)[:, None], sketch[i], coarser[i])
+                differ = np.bitwise_count(own ^ sketch[i + step]).sum(axis=1, dtype=np.int64)
+                most = (100 - percent) * (size[i] + size[i + step]) / (100 + percent) / 2.0**used
+                most += np.where(used > 0, 8 * np.sqrt(most) + 10, 1e-6)
+                i = i[(differ <= most) | ((level[i] != used) & (next_level[i] != used))]
                 yield np.minimum(ids[i], ids[i + step]), np.maximum(ids[i], ids[i + step])
 
     def run(batches):
@@ -164,9 +195,10 @@ def _candidate_rows(percent: int):
         def complete(rows: pa.Table):
             if not rows.num_rows:
                 return
-            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(rows.num_rows, -1)
+            sketches = [pc.coalesce(rows.column(c), rows.column("sketch")) for c in ("sketch", "coarser")]
+            sketches = [np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(rows.num_rows, -1) for c in sketches]
             columns = [rows.column(c).to_numpy() for c in ("key", "set_id", "n_shingles")]
-            found = list(pairs(*columns, sketch))
+            found = list(pairs(*columns, *sketches))
             if found:
                 ab = np.unique(np.stack([np.concatenate(x) for x in zip(*found)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(ab[:, 0]), pa.array(ab[:, 1])], names=["a", "b"])
@@ -221,7 +253,7 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, perce
     keys = sets.select(F.explode("keys").alias("key"), "set_id").repartition("key").distinct()
     by_key = Window.partitionBy("key").orderBy("set_id")
     shared = keys.withColumn("others", F.coalesce(F.lag("set_id").over(by_key), F.lead("set_id").over(by_key)))
-    shared = shared.where("others is not null").drop("others").join(nodes.select("set_id", "n_shingles", "sketch"), "set_id")
+    shared = shared.where("others is not null").drop("others").join(nodes.select("set_id", "n_shingles", "sketch", "coarser"), "set_id")
     lists = shared.repartition("key").sortWithinPartitions("key", "n_shingles")
     pairs = stored(map_arrow(lists, _candidate_rows(percent), "a long, b long").distinct(), "pairs")
 
@@ -263,6 +295,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.count("*").alias("n_docs"),
         F.first("n_shingles").alias("n_shingles"),
         F.max("sketch").alias("sketch"),
+        F.max("coarser").alias("coarser"),
     )
     nodes = stored(nodes, "distinct-sets")
     links = stored(_links(docs, sets, nodes, width, percent), "links")
