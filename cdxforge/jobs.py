@@ -378,10 +378,12 @@ def approx_distinct_digests_per_crawl(spark: SparkSession, tables: str) -> DataF
 
 
 def plan_range_fetch(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed byte ranges of the export; per-file totals are written alongside."""
-    planned = ranges.plan_range_fetch(_kept(spark, tables))
-    totals = fresh_dir(spark, "range-totals")
-    ranges.warc_file_demand(planned).select("filename", "n_records", "total_bytes").write.parquet(totals)
+    """Typed byte ranges of the export, written once; per-file totals are written alongside."""
+    path = fresh_dir(spark, "planned-ranges")
+    ranges.plan_range_fetch(_kept(spark, tables)).write.parquet(path)
+    planned = spark.read.parquet(path)
+    totals = ranges.warc_file_demand(planned).select("filename", "n_records", "total_bytes")
+    totals.write.parquet(fresh_dir(spark, "range-totals"))
     return planned
 
 
@@ -411,9 +413,9 @@ def check_export_locators(spark: SparkSession, tables: str) -> DataFrame:
 def validate_cdx_export(spark: SparkSession, tables: str) -> DataFrame:
     """Good and bad line counts of past export lines; bad lines are quarantined."""
     lines = read_table(spark, tables, "cdx_lines")
-    quarantine = cdx_files.quarantine_cdx_lines(lines, fresh_dir(spark, "cdx-quarantine"))
-    log.info("quarantined lines written to %s", quarantine)
-    return cdx_files.validate_cdx_lines(lines)
+    path = fresh_dir(spark, "cdx-quarantine")
+    log.info("quarantined lines go to %s", path)
+    return cdx_files.quarantine_cdx_lines(lines, path)
 
 
 def describe_files(spark: SparkSession, tables: str) -> DataFrame:

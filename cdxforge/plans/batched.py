@@ -109,7 +109,9 @@ def run_batched_cdx_export(
         tagged = eligible_captures(index, crawl, subset).select(*EXPORT_COLUMNS).join(
             keys, F.col("url_host_registered_domain") == F.col("_listed_domain"), "inner"
         ).drop("_listed_domain")
-        tagged.write.partitionBy("batch").parquet(staged)
+        # A batch is dealt over up to 32 tasks, each of which writes one file for it.
+        dealt = tagged.repartition("batch", F.pmod(F.xxhash64("content_digest"), F.lit(32)))
+        dealt.write.partitionBy("batch").parquet(staged)
     # Batches with staged captures; a batch without any yields no lines.
     batch_ids = sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, staged) if n.startswith("batch="))
     narrowed = index.select(*EXPORT_COLUMNS).schema.fields

@@ -7,8 +7,10 @@ aggregates, never by pairing captures.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdxforge.sources.workspace import list_dirs, path_exists
@@ -17,7 +19,7 @@ from cdxforge.operators import dedup
 from cdxforge.operators.dedup import URL_TIE_BREAK, capture_order, keep_first, latest_per_digest, tail_order_sql
 from cdxforge.operators.filters import DEFAULT_SUBSET, eligible_in_crawls, filter_crawls
 from cdxforge.operators.matching import match_domains, normalize_domains
-from cdxforge.plans.export import LISTED_ENTRIES_SQL, qualifying_captures_sql
+from cdxforge.plans.export import EXPORT_COLUMNS, LISTED_ENTRIES_SQL, qualifying_captures_sql
 
 ALL_CRAWLS = ("CC-MAIN-2024-51", "CC-MAIN-2025-26", "CC-MAIN-2025-30")
 OLDER_CRAWL = "CC-MAIN-2025-26"
@@ -29,40 +31,33 @@ def crawl_coverage(
 ) -> DataFrame:
     """Per distinct listed domain and crawl: captures, distinct URLs, URLs in every crawl.
 
-    The domain x crawl grid is generated by exploding the (short) crawl list
-    on each distinct entry; gaps come out as zeros through left joins.
+    One aggregation per (domain, url) counts each crawl's captures side by side,
+    so the index is read once.  The (short) crawl list then becomes one row each
+    per distinct entry; gaps come out as zeros.
     """
-    listed = normalize_domains(domain_list).select("domain_norm").distinct()
-    matched = match_domains(filter_crawls(index, crawls, subset), listed).select(
-        F.col("url_host_registered_domain").alias("domain"), "crawl", "url"
+    crawls = list(dict.fromkeys(crawls))
+    listed = normalize_domains(domain_list).select(F.col("domain_norm").alias("domain")).distinct()
+    matched = match_domains(filter_crawls(index, crawls, subset), listed.withColumnRenamed("domain", "domain_norm"))
+    per_url = matched.groupBy(F.col("url_host_registered_domain").alias("domain"), "url").agg(
+        *[F.count_if(F.col("crawl") == c).alias(f"n{i}") for i, c in enumerate(crawls)]
     )
-    per_url = matched.groupBy("domain", "url", "crawl").agg(F.count(F.lit(1)).alias("n"))
-    per_crawl = per_url.groupBy("domain", "crawl").agg(
-        F.sum("n").cast("long").alias("n_captures"), F.count("url").alias("n_urls")
-    )
-    in_all = (
-        per_url.where(F.col("url").isNotNull())
-        .groupBy("domain", "url")
-        .agg(F.count_distinct("crawl").alias("k"))
-        .where(F.col("k") == len(set(crawls)))
-        .groupBy("domain")
-        .agg(F.count(F.lit(1)).alias("n_urls_in_all"))
-    )
-    grid = listed.select(
-        F.col("domain_norm").alias("domain"), F.explode(F.array(*[F.lit(c) for c in crawls])).alias("crawl")
-    ).distinct()
-    return (
-        grid.join(per_crawl, ["domain", "crawl"], "left")
-        .join(in_all, "domain", "left")
-        .select(
-            "domain",
-            "crawl",
-            F.coalesce("n_captures", F.lit(0)).cast("long").alias("n_captures"),
-            F.coalesce("n_urls", F.lit(0)).cast("long").alias("n_urls"),
-            F.coalesce("n_urls_in_all", F.lit(0)).cast("long").alias("n_urls_in_all"),
-        )
+    seen = [F.col("url").isNotNull() & (F.col(f"n{i}") > 0) for i in range(len(crawls))]
+    per_domain = per_url.groupBy("domain").agg(
+        F.count_if(reduce(and_, seen)).alias("in_all"),
+        *[F.sum(f"n{i}").alias(f"captures{i}") for i in range(len(crawls))],
+        *[F.count_if(s).alias(f"urls{i}") for i, s in enumerate(seen)],
     )
 
+    def count(name: str, alias: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(alias)
+
+    rows = [
+        F.struct(F.lit(c).alias("crawl"), count(f"captures{i}", "n_captures"), count(f"urls{i}", "n_urls"))
+        for i, c in enumerate(crawls)
+    ]
+    counted = listed.join(per_domain, "domain", "left")
+    return counted.select("domain", F.inline(F.array(*rows)), count("in_all", "n_urls_in_all"))
+
 
 CRAWL_COVERAGE_SQL = f"""
 WITH l AS (SELECT DISTINCT domain_norm AS domain FROM ({LISTED_ENTRIES_SQL})),
@@ -120,7 +115,7 @@ def recrawl_changed_pages(
     crawls' winners then meet in an equi-join on the URL.
     """
     listed = normalize_domains(domain_list)
-    matched = match_domains(eligible_in_crawls(index, [older, newer], subset), listed)
+    matched = match_domains(eligible_in_crawls(index, [older, newer], subset), listed).select(*EXPORT_COLUMNS)
     newest = keep_first(matched, ["crawl", "url"], capture_order(URL_TIE_BREAK, matched.columns)).select(
         "crawl", "url", "url_host_registered_domain", "content_digest"
     )

@@ -81,10 +81,14 @@ INDEX_NULL_PROFILE_SQL = " UNION ALL ".join(
 def duplicate_index_rows(index: DataFrame) -> DataFrame:
     """Exact repeated rows per (crawl, subset); NULL equals NULL.
 
-    Grouping on all 21 columns treats NULLs as equal keys; the first
-    aggregation is map-side combined, so only distinct rows per task shuffle.
+    Rows are compared by partition, time and a SHA-256 of their other values, each
+    written with its length so that different rows never read the same.  Repeats
+    are combined before the shuffle, which carries no whole row.
     """
-    per_row = index.groupBy(*INDEX_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    keys = ["crawl", "subset", "fetch_time"]
+    values = [F.col(c).cast("string") for c in INDEX_COLUMNS if c not in keys]
+    marked = [F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    per_row = index.groupBy(*keys, F.sha2(F.concat(*marked), 256).alias("row")).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("crawl", "subset")
         .agg(F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

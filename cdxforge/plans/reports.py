@@ -24,7 +24,7 @@ from cdxforge.operators.ranges import (
     plan_range_fetch_sql,
     warc_file_demand_sql,
 )
-from cdxforge.plans.export import KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
+from cdxforge.plans.export import EXPORT_COLUMNS, KEPT_CAPTURES_SQL, LISTED_ENTRIES_SQL, qualifying_captures_sql
 from cdxforge.sources.cdx_files import decode_written_lines
 from cdxforge.sources.workspace import shared_dir
 
@@ -309,8 +309,8 @@ UNION ALL SELECT 'exported', count(DISTINCT content_digest) FROM q
 def qualifying_matched(
     index: DataFrame, domain_list: DataFrame, crawl: str = DEFAULT_CRAWL, subset: str = DEFAULT_SUBSET
 ) -> DataFrame:
-    """Eligible captures of listed domains, repeats kept (before deduplication)."""
-    return match_domains(eligible_captures(index, crawl, subset), normalize_domains(domain_list))
+    """Eligible captures of listed domains, repeats kept (before deduplication), with the export's columns."""
+    return match_domains(eligible_captures(index, crawl, subset), normalize_domains(domain_list)).select(*EXPORT_COLUMNS)
 
 
 def digest_domain_pairs(qualifying: DataFrame) -> DataFrame:
@@ -335,6 +335,12 @@ def digest_winners(pairs: DataFrame) -> DataFrame:
     )
 
 
+def pages_won(pairs: DataFrame) -> DataFrame:
+    """Per domain, how many digests of ``pairs`` (content_digest, best) the export credits to it."""
+    winners = pairs.groupBy("content_digest").agg(F.min("best")["domain"].alias("domain"))
+    return winners.groupBy("domain").agg(F.count(F.lit(1)).alias("n_pages"))
+
+
 def digests_shared_across_domains(qualifying: DataFrame) -> DataFrame:
     """Digests whose qualifying captures span two or more registered domains.
 
@@ -360,19 +366,16 @@ def pages_lost_to_dedup(qualifying: DataFrame) -> DataFrame:
     """Per domain: qualifying captures, their digests, kept pages and digests lost to others.
 
     One scan: captures become (digest, domain) pairs carrying their best
-    capture; a window per digest over those pairs (one row per domain
-    sharing the digest) finds the digest's winner.
+    capture, which are checkpointed.  One aggregation of the pairs finds each
+    digest's winner, another one the totals per domain, so content shared by
+    very many domains is combined before its shuffle.
     """
-    pairs = digest_domain_pairs(qualifying)
-    winner = F.min("best").over(Window.partitionBy("content_digest"))["domain"]
-    flagged = pairs.select(
-        "domain", "n", F.coalesce(winner == F.col("domain"), F.lit(False)).alias("kept")
-    )
-    return flagged.groupBy("domain").agg(
-        F.sum("n").cast("long").alias("n_qualifying"),
-        F.count(F.lit(1)).alias("n_digests"),
-        F.count_if(F.col("kept")).alias("n_kept"),
-        F.count_if(~F.col("kept")).alias("n_lost"),
+    shared_dir(qualifying.sparkSession)
+    pairs = digest_domain_pairs(qualifying).checkpoint()
+    totals = pairs.groupBy("domain").agg(F.sum("n").cast("long").alias("n_qualifying"), F.count(F.lit(1)).alias("n_digests"))
+    n_kept = F.coalesce("n_pages", F.lit(0))
+    return totals.join(pages_won(pairs), "domain", "left").select(
+        "domain", "n_qualifying", "n_digests", n_kept.alias("n_kept"), (F.col("n_digests") - n_kept).alias("n_lost")
     )
 
 

@@ -12,7 +12,7 @@ whose twelve CDX keys each hold a string, with digit-only numbers and a
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdxforge.schemas import CDX_COLUMNS, CDX_KEYS, CDX_SCHEMA
@@ -167,6 +167,29 @@ def count_cdx_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line once, with how often it occurs (``n``) and its ``status``."""
+    return classify_cdx_lines(lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _line_counts() -> dict[str, Column]:
+    """The counts of ``validate_cdx_lines`` over distinct lines, by name."""
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    def having(status: str, value: Column) -> Column:
+        return total(F.when(F.col("status") == status, value))
+
+    return {
+        "n_lines": total(F.col("n")),
+        "n_empty": having("empty", F.col("n")),
+        "n_invalid": having("invalid", F.col("n")),
+        "n_valid": having("valid", F.col("n")),
+        "n_repeated": having("valid", F.col("n") - 1),
+    }
+
+
 def validate_cdx_lines(lines: DataFrame) -> DataFrame:
     """Count empty, invalid, valid and repeated valid lines.
 
@@ -175,23 +198,17 @@ def validate_cdx_lines(lines: DataFrame) -> DataFrame:
     distinct line is classified once; ``n_repeated`` is valid lines minus
     distinct valid lines.
     """
-    per_line = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
-    classified = classify_cdx_lines(per_line)
-
-    def total(status: str, value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("status") == status, value)), F.lit(0)).cast("long")
-
-    return classified.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_lines"),
-        total("empty", F.col("n")).alias("n_empty"),
-        total("invalid", F.col("n")).alias("n_invalid"),
-        total("valid", F.col("n")).alias("n_valid"),
-        total("valid", F.col("n") - 1).alias("n_repeated"),
-    )
+    return _distinct_lines(lines).agg(*[count.alias(name) for name, count in _line_counts().items()])
 
 
-def quarantine_cdx_lines(lines: DataFrame, path: str) -> str:
-    """Write the empty and invalid lines, with their status, as a Parquet table."""
-    bad = classify_cdx_lines(lines).where(F.col("status") != "valid")
-    bad.write.mode("errorifexists").parquet(path)
-    return path
+def quarantine_cdx_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write each empty or invalid line once, with its status and count, as a Parquet table.
+
+    Returns the counts of ``validate_cdx_lines``, taken in the same pass.
+    """
+    counts = _line_counts()
+    seen = Observation()
+    watched = _distinct_lines(lines).observe(seen, *[count.alias(name) for name, count in counts.items()])
+    watched.where(F.col("status") != "valid").write.mode("errorifexists").parquet(path)
+    found = seen.get
+    return lines.sparkSession.createDataFrame([tuple(found.get(name, 0) for name in counts)], ", ".join(f"{name} long" for name in counts))
