@@ -16,6 +16,10 @@ with a bound that cannot lose a link; the rest are compared element by element.
 A sketch is too short for all elements of a very large set.  It then covers a sample
 chosen by hash, with a margin that a similar pair exceeds once in 10**10 times.
 
+No table of pairs is ever written.  A list only tells which of its sets hang together,
+one row per set.  Sets that hang together form a family, whose members are compared in
+square cells; a cell returns how many links each set has and one row to its group.
+
 Equal sets are one node from the start, so any number of copies costs one set.
 """
 
@@ -33,7 +37,9 @@ from cdxforge.llm.tokens import mix, shingles, text_slices, words
 
 SKETCH_BITS = 512
 FREQUENT_SHINGLES = 1 << 16
-CELL_SETS = 500
+LIST_SETS = 50_000  # longer lists are scanned in several tasks
+CELL_SETS = 500  # a cell compares up to about this many sets with as many others
+CELL_ELEMENTS = 1 << 21
 _WHOLE_SKETCH = 1000  # sets up to this size have all their elements in the sketch
 _SAMPLED_SKETCH = 350
 _SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary, coarser binary"
@@ -168,26 +174,48 @@ def frequent_shingles(docs: DataFrame, width: int, share: float = 0.05) -> np.nd
     return np.sort(np.array([r.value for r in top], np.int64).view(np.uint64))
 
 
+def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` (each node's group, named by its smallest node) after the groups of every a and b are one."""
+    while True:
+        a_group, b_group = label[a], label[b]
+        apart = a_group != b_group
+        if not apart.any():
+            return label
+        a, b, a_group, b_group = a[apart], b[apart], a_group[apart], b_group[apart]
+        np.minimum.at(label, np.maximum(a_group, b_group), np.minimum(a_group, b_group))
+        while (label[label] != label).any():
+            label = label[label]
+
+
 def _candidate_rows(percent: int):
-    """Arrow function over rows sorted by key and set size: pairs that the sketches allow."""
+    """Arrow function over rows sorted by list and set size: (a, b) that connect the sets whose sketches allow a link."""
 
-    def pairs(key, ids, size, sketch, coarser):
-        at, step = np.arange(len(key)), 0
+    def groups(lists, node, size, sketch, coarser):
+        label = np.arange(node.max() + 1)
+        at, step = np.arange(len(lists)), 0
+        starts = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+        list_number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(lists))))
         level, next_level = _level(size), _coarser_level(size, percent)
         while len(at):
             step += 1
-            at = at[at + step < len(key)]
+            at = at[at + step < len(lists)]
             near = at + step
-            at = at[(key[at] == key[near]) & (100 * size[at] >= percent * size[near])]
+            at = at[(lists[at] == lists[near]) & (100 * size[at] >= percent * size[near])]
             for lo in range(0, len(at), 1 << 18):
                 i = at[lo : lo + (1 << 18)]
+                i = i[label[node[i]] != label[node[i + step]]]
                 used = level[i + step]
                 own = np.where((level[i] == used)[:, None], sketch[i], coarser[i])
                 differ = np.bitwise_count(own ^ sketch[i + step]).sum(axis=1, dtype=np.int64)
                 most = (100 - percent) * (size[i] + size[i + step]) / (100 + percent) / 2.0**used
                 most += np.where(used > 0, 8 * np.sqrt(most) + 10, 1e-6)
                 i = i[(differ <= most) | ((level[i] != used) & (next_level[i] != used))]
-                yield np.minimum(ids[i], ids[i + step]), np.maximum(ids[i], ids[i + step])
+                label = _join_labels(label, node[i], node[i + step])
+            if step & (step - 1) == 0:  # now and then, leave out lists that hang together already
+                group = label[node]
+                open_ = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+                at = at[open_[list_number[at]]]
+        return label
 
     def run(batches):
         held: list[pa.RecordBatch] = []
@@ -197,18 +225,17 @@ def _candidate_rows(percent: int):
                 return
             sketches = [pc.coalesce(rows.column(c), rows.column("sketch")) for c in ("sketch", "coarser")]
             sketches = [np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(rows.num_rows, -1) for c in sketches]
-            columns = [rows.column(c).to_numpy() for c in ("key", "set_id", "n_shingles")]
-            found = list(pairs(*columns, *sketches))
-            if found:
-                ab = np.unique(np.stack([np.concatenate(x) for x in zip(*found)], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ab[:, 0]), pa.array(ab[:, 1])], names=["a", "b"])
+            ids, node = np.unique(rows.column("set_id").to_numpy(), return_inverse=True)
+            label = groups(rows.column("list").to_numpy(), node, rows.column("n_shingles").to_numpy(), *sketches)
+            joined = label != np.arange(len(label))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[label[joined]]), pa.array(ids[joined])], names=["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = batch.column("key").to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last list may go on in the next batch
-            if cut or (held and held[-1].column("key")[-1].as_py() != keys[0]):
+            lists = batch.column("list").to_numpy()
+            cut = int(np.searchsorted(lists, lists[-1]))  # the last list may go on in the next batch
+            if cut or (held and held[-1].column("list")[-1].as_py() != lists[0]):
                 yield from complete(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
             held.append(batch.slice(cut))
@@ -233,46 +260,81 @@ def _full_sets(width: int):
     return run
 
 
-def _compare(percent: int):
-    """Arrow function for one cell: of its candidate pairs, those whose sets are similar enough."""
+def _common(owner: np.ndarray, element: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each of ``right``; ``owner`` numbers the set of each element."""
+    _, column, count = np.unique(element, return_inverse=True, return_counts=True)
+    shared = count > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    sets = len(left) + len(right)
+    width = max(1, (1 << 22) // sets)
+    out = np.zeros((len(left), len(right)), np.int64)
+    for lo in range(0, int(shared.sum()), width):
+        own = slice(*np.searchsorted(column, [lo, lo + width]))
+        has = np.zeros((int(max(left.max(), right.max())) + 1, min(width, int(shared.sum()) - lo)), np.float32)
+        has[owner[own], column[own] - lo] = 1
+        out += (has[left] @ has[right].T).astype(np.int64)
+    return out
 
-    def run(pairs: pa.Table, members: pa.Table) -> pa.Table:
-        sets = dict(zip(members.column("set_id").to_pylist(), (e.values.to_numpy() for e in members.column("elements"))))
-        keep = []
-        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
-            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            keep.append(100 * common >= percent * (len(sets[a]) + len(sets[b]) - common))
-        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+def _compare(percent: int):
+    """Arrow function for one cell: per set with links there, its group's smallest set and how many documents it links to."""
+
+    def run(members: pa.Table) -> pa.Table:
+        ids, docs, part = (members.column(c).to_numpy() for c in ("set_id", "n_docs", "part"))
+        elements = members.column("elements").combine_chunks()
+        size = pc.list_value_length(elements).to_numpy(zero_copy_only=False).astype(np.int64)
+        one_part = members.column("i")[0] == members.column("j")[0]
+        left = np.arange(len(ids)) if one_part else np.flatnonzero(part == part.min())
+        right = left if one_part else np.flatnonzero(part != part.min())
+        linked = np.zeros(len(ids), np.int64)
+        label = np.arange(len(ids))
+        if len(left) and len(right):
+            common = _common(np.repeat(np.arange(len(ids)), size), elements.flatten().to_numpy(), left, right)
+            similar = 100 * common >= percent * (size[left][:, None] + size[right] - common)
+            if one_part:
+                np.fill_diagonal(similar, False)
+            else:
+                linked[right] = docs[left] @ similar
+            linked[left] = similar @ docs[right]
+            a, b = np.nonzero(similar)
+            label = _join_labels(label, left[a], right[b])
+        rows = linked > 0
+        return pa.table({"set_id": ids[rows], "leader": ids[label[rows]], "linked": linked[rows]})
 
     return run
 
 
 def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b) for every two different sets that are similar enough."""
-    # One shuffle by key serves the removal of repeats, the window and nothing else leaves it but shared keys.
+    """(set_id, leader, linked): rows that connect every two similar sets, and add up to each set's linked documents."""
+    # One shuffle by key serves the removal of repeats and the count; nothing but shared keys leaves it.
     keys = sets.select(F.explode("keys").alias("key"), "set_id").repartition("key").distinct()
-    by_key = Window.partitionBy("key").orderBy("set_id")
-    shared = keys.withColumn("others", F.coalesce(F.lag("set_id").over(by_key), F.lead("set_id").over(by_key)))
-    shared = shared.where("others is not null").drop("others").join(nodes.select("set_id", "n_shingles", "sketch", "coarser"), "set_id")
-    lists = shared.repartition("key").sortWithinPartitions("key", "n_shingles")
-    pairs = stored(map_arrow(lists, _candidate_rows(percent), "a long, b long").distinct(), "pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    readers = stored(needed.join(nodes, "set_id").select(F.col("first_id").alias("reader")).distinct(), "compared")
+    shared = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    lists = _in_cells(shared.withColumn("parts", F.ceil(F.col("n") / LIST_SETS)))
+    lists = lists.select("set_id", F.when(F.col("parts") == 1, F.col("key")).otherwise(F.xxhash64("key", "i", "j")).alias("list"))
+    lists = lists.join(nodes.select("set_id", "n_shingles", "sketch", "coarser"), "set_id")
+    lists = lists.repartition("list").sortWithinPartitions("list", "n_shingles")
+    families = connected_components(map_arrow(lists, _candidate_rows(percent), "a long, b long"))
+
+    members = families.withColumnRenamed("node", "set_id").join(nodes.select("set_id", "first_id", "n_docs", "n_shingles"), "set_id")
+    members = stored(members, "members")
+    readers = members.select(F.col("first_id").alias("reader")).distinct()
     texts = docs.select("doc_id", "text").join(small_side(readers), F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
     full = map_arrow(texts.select("text"), _full_sets(width), "set_id long, elements array<long>")
-    full = stored(full.groupBy("set_id").agg(F.first("elements").alias("elements")), "elements")
+    full = full.groupBy("set_id").agg(F.first("elements").alias("elements"))
+
+    parts = F.ceil(F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_ELEMENTS)).alias("parts")
+    members = members.join(members.groupBy("root").agg(parts), "root").select("root", "set_id", "n_docs", "parts")
+    cells = _in_cells(members.join(full, "set_id")).select("root", "i", "j", "part", "set_id", "n_docs", "elements")
+    return cells.groupBy("root", "i", "j").applyInArrow(_compare(percent), "set_id long, leader long, linked long")
+
 
-    # Candidates that hang together are compared in one place, so that each set travels once and not with every pair.
-    families = connected_components(pairs)
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
-    families = families.join(sizes, "root").select("node", "root", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
-    ends = [families.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}"), *(["root"] if c == "a" else [])) for c in "ab"]
-    cells = pairs.join(ends[0], "a").join(ends[1], "b")
-    cells = stored(cells.select("root", F.least("part_a", "part_b").alias("i"), F.greatest("part_a", "part_b").alias("j"), "a", "b"), "cells")
-    at = [F.col("root").alias("family"), F.col("i").alias("row"), F.col("j").alias("column")]
-    members = cells.select(*at, F.explode(F.array("a", "b")).alias("set_id")).distinct().join(full, "set_id")
-    return cells.groupBy("root", "i", "j").cogroup(members.groupBy("family", "row", "column")).applyInArrow(_compare(percent), "a long, b long")
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt over their ``parts`` by set_id, once for each cell (i, j) of two parts that a row belongs to."""
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    return dealt.select("*", other).withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -300,12 +362,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     nodes = stored(nodes, "distinct-sets")
     links = stored(_links(docs, sets, nodes, width, percent), "links")
 
-    roots = connected_components(links)
+    roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("leader").alias("b")))
     grouped = nodes.join(roots, nodes.set_id == roots.node, "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = ends.join(nodes, ends.b == nodes.set_id).groupBy("a").agg(F.sum("n_docs").alias("linked"))
-    groups = grouped.select("set_id", "root", "n_docs").join(smallest, "root").join(linked, F.col("set_id") == F.col("a"), "left")
+    linked = links.groupBy("set_id").agg(F.sum("linked").alias("linked"))
+    groups = grouped.select("set_id", "root", "n_docs").join(smallest, "root").join(linked, "set_id", "left")
     groups = groups.select(F.col("set_id").alias("node"), "component_id", (F.coalesce("linked", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"))
     return sets.join(groups, sets.set_id == groups.node, "left").select(
         "doc_id",
