@@ -64,6 +64,23 @@ def test_small_and_large_sets_agree_with_brute_force(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_a_family_of_near_copies_over_several_cells_keeps_every_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LIST_SETS", 5)
+    monkeypatch.setattr(ngram_join, "CELL_SETS", 4)
+    draw, base, texts = random.Random(8), [f"v{i}" for i in range(60)], []
+    for n in range(24):
+        words = list(base)
+        for place in draw.sample(range(60), n % 4):
+            words[place] = f"new{n}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 2]) for i in range(len(w) - 1)} for w in map(str.split, texts)]
+    links = [sum(100 * len(a & b) >= 85 * len(a | b) for b in sets) - 1 for a in sets]
+    found = ngram_join.similar_documents(_docs(spark, [(i, t, None) for i, t in enumerate(texts)]), 2, 85).collect()
+    assert {r.doc_id: r.n_links for r in found} == dict(enumerate(links))
+    assert {r.component_id for r in found if r.n_links} == {0}
+    assert min(links) < max(links)
+
+
 def test_repeated_strings(odd, none):
     rows = {}
     for r in repeats.without_repeats(odd).collect():
