@@ -42,7 +42,7 @@ CELL_SETS = 500  # a cell compares up to about this many sets with as many other
 CELL_ELEMENTS = 1 << 21
 _WHOLE_SKETCH = 1000  # sets up to this size have all their elements in the sketch
 _SAMPLED_SKETCH = 350
-_SETS = "doc_id long, n_shingles long, set_id long, keys array<long>, sketch binary, coarser binary"
+_SETS = "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>, sketch binary, coarser binary"
 
 
 def small_set_limit(percent: int, list_rows: int = 3) -> int:
@@ -138,13 +138,14 @@ def _set_rows(width: int, percent: int, frequent: np.ndarray):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, n),
+                        batch.column("text_hash").slice(row, n),
                         pa.array(count.astype(np.int64)),
                         pa.array(ids, mask=count == 0),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64))),
                         pa.array([s.tobytes() if f else None for s, f in zip(sketch, fresh)], pa.binary()),
                         pa.array([s.tobytes() if f else None for s, f in zip(coarser, both)], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "keys", "sketch", "coarser"],
+                    names=["doc_id", "text_hash", "n_shingles", "set_id", "keys", "sketch", "coarser"],
                 )
 
     return run
@@ -337,23 +338,19 @@ def _in_cells(rows: DataFrame) -> DataFrame:
     return dealt.select("*", other).withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group ``docs`` (doc_id, text) by links of Jaccard similarity of at least ``percent`` / 100.
+def _groups(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One row per document with its set; the links; and each distinct set with the ``root`` of its group.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest doc_id that links reach) and ``n_links`` (how many other rows it links to
-    directly).  Texts without words, and null texts, link to nothing.  Repeated rows
-    are copies of each other.  Rows without a doc_id take part; their component has
-    the smallest id that is there, or null.  Other columns are ignored.
-    ``percent`` must be over 50.
+    ``first_row`` of a set names one of its documents by doc_id and text: the smallest id, if there is any.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
     frequent = frequent_shingles(docs, width)
-    rows = map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), _set_rows(width, percent, frequent), _SETS)
-    sets = stored(rows, "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    sets = stored(map_arrow(texts, _set_rows(width, percent, frequent), _SETS), "shingle-sets")
     nodes = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first_row"),
         F.count("*").alias("n_docs"),
         F.first("n_shingles").alias("n_shingles"),
         F.max("sketch").alias("sketch"),
@@ -361,9 +358,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     nodes = stored(nodes, "distinct-sets")
     links = stored(_links(docs, sets, nodes, width, percent), "links")
-
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("leader").alias("b")))
-    grouped = nodes.join(roots, nodes.set_id == roots.node, "left").withColumn("root", F.coalesce("root", "set_id"))
+    return sets, links, nodes.join(roots, nodes.set_id == roots.node, "left").withColumn("root", F.coalesce("root", "set_id"))
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group ``docs`` (doc_id, text) by links of Jaccard similarity of at least ``percent`` / 100.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
+    smallest doc_id that links reach) and ``n_links`` (how many other rows it links to
+    directly).  Texts without words, and null texts, link to nothing.  Repeated rows
+    are copies of each other.  Rows without a doc_id take part; their component has
+    the smallest id that is there, or null.  Other columns are ignored.
+    ``percent`` must be over 50.
+    """
+    sets, links, grouped = _groups(docs, width, percent)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = links.groupBy("set_id").agg(F.sum("linked").alias("linked"))
     groups = grouped.select("set_id", "root", "n_docs").join(smallest, "root").join(linked, "set_id", "left")
@@ -377,14 +386,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of similar documents: the one with the smallest doc_id.
+    """``docs`` with one row of each group of similar documents: one with the smallest doc_id.
 
-    Rows without words stay.  Of rows that share that doc_id, the smallest text stays.
+    Rows without words stay.  Only the text decides what is similar: different texts
+    stay also where they share a doc_id or have none.
     """
-    groups = similar_documents(docs, width, percent)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    out = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
-    if groups.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        by_text = Window.partitionBy("doc_id").orderBy("text")
-        out = out.withColumn("_place", F.row_number().over(by_text)).where("_place = 1").drop("_place")
-    return out
+    sets, _, groups = _groups(docs, width, percent)
+    first = groups.groupBy("root").agg(F.min("first_row").alias("row")).select("row.doc_id", "row.text_hash", F.lit(True).alias("_once"))
+    wordless = sets.where("set_id is null").select("doc_id", "text_hash", F.lit(False).alias("_once")).distinct()
+    kept = first.unionByName(wordless).withColumnsRenamed({"doc_id": "_kept_id", "text_hash": "_kept_text"})
+    same_row = docs.doc_id.cast("long").eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs.text) == kept["_kept_text"])
+    out = docs.join(kept, same_row)
+    copies = sets.where("set_id is not null").groupBy("doc_id", "text_hash").count().where("count > 1")
+    if copies.limit(1).count():
+        out = out.withColumn("_row", F.when(F.col("_once"), -1).otherwise(F.monotonically_increasing_id()))
+        same = Window.partitionBy("_kept_id", "_kept_text", "_row").orderBy("_row")
+        out = out.withColumn("_place", F.row_number().over(same)).where("_place = 1")
+    return out.select(*docs.columns)

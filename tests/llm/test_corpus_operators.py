@@ -48,6 +48,14 @@ def test_similar_documents(odd, none):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    texts = [_prose(60 + i, 30, 10**6) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, None), (None, None), (7, " "), (7, " ")]
+    kept = ngram_join.keep_one_of_each(_docs(spark, [(i, t, None) for i, t in rows])).collect()
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, None), (None, None), (7, " "), (7, " ")]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(expected, key=str)
+
+
 def test_small_and_large_sets_agree_with_brute_force(spark):
     draw, texts = random.Random(5), []
     for size in (2, 4, 6, 7, 9, 14, 20, 33, 36, 40, 60):
