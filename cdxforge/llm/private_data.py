@@ -18,12 +18,36 @@ CONTEXT_CHARS = 40
 BASE = ("email", "ip", "card", "phone")
 _NAME = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]"
+#: Characters of an account number after its country and two check digits, and the countries that use them.
+_ACCOUNTS = {
+    11: "NO",
+    12: "BE",
+    14: "DK|FI|FK|FO|GL|NL|SD",
+    15: "MK|SI",
+    16: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    19: "AE|GI|IL|IQ|OM|SO|TL",
+    20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    21: "LY|PT|ST",
+    22: "IS|TR",
+    23: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    25: "BR|EG|PS|QA|UA",
+    26: "JO|KW|MU|YE",
+    27: "MT|SC",
+    28: "LC",
+    29: "RU",
+}
+_KNOWN_ACCOUNT = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size}}}" for size, countries in _ACCOUNTS.items())
+#: Elsewhere it is written in one piece, or in groups of four of which the last may be shorter.
+_OTHER_ACCOUNT = rf"(?!{'|'.join(_ACCOUNTS.values())})[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}+|(?=(?:\x20?[A-Z0-9]){{11}})(?:\x20[A-Z0-9]{{4}}\b){{2,7}}+(?:\x20[A-Z0-9]{{1,3}}\b)?)"
 PATTERNS = {
     "email": rf"(?:(?<!{_NAME})|\G){_NAME}++@{_LABEL}++(?:\.{_LABEL}++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b",
+    "iban": rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_KNOWN_ACCOUNT}|{_OTHER_ACCOUNT})\b",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 #: Score of a span that passed its test, and the words before it that add 0.3.
@@ -58,7 +82,7 @@ def luhn_valid(digits: Column) -> Column:
 def iban_valid(found: Column) -> Column:
     """Whether an account number leaves 1 when divided by 97, with letters read as 10 to 35."""
     plain = F.regexp_replace(found, " ", "")
-    moved = F.concat(F.substring(plain, 5, 30), F.substring(plain, 1, 4))
+    moved = F.concat(F.substring(plain, 5, 31), F.substring(plain, 1, 4))
 
     def remainder(total: Column, place: Column) -> Column:
         code = F.ascii(F.substring(moved, place, F.lit(1)))

@@ -144,6 +144,18 @@ def test_private_data(spark, odd):
     assert {len(r.spans) for r in private_data.private_spans(odd).where("doc_id < 9").collect()} == {0}
 
 
+def _parts_found(spark, kind, texts):
+    rows = private_data.private_spans(_docs(spark, [(i, t, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    return [[texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == kind] for r in rows]
+
+
+def test_account_numbers_end_where_the_sentence_goes_on(spark):
+    # Published example numbers in made-up sentences; XX is no country.
+    german, british, other = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "XX96 1234 5678 9012 3"
+    texts = [f"{german} Thanks", f"pay {german} NOW or never", f"{german} 25 euros", f"{german} {british} BOTH", f"{german.replace(' ', '')} A", f"{german}7", f"{other} Thanks"]
+    assert _parts_found(spark, "iban", texts) == [[german], [german], [german], [german, british], [german.replace(" ", "")], [], [other]]
+
+
 def test_shards(odd, none):
     rows = sharding.numbered_shards(odd, 4).collect()
     assert len(rows) == odd.count()
