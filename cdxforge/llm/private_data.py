@@ -59,6 +59,7 @@ SCORES = {
     "iban": (0.9, "iban|account|bank|transfer"),
     "national_id": (0.4, "ssn|social|security|identity"),
 }
+_SPANS = "array<struct<start:bigint,order:int,kind:string,end:bigint,score:double>>"
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 
 
@@ -103,6 +104,11 @@ def _passes(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it inside loops."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _found(kind: str) -> Column:
     """The spans of one kind.
 
@@ -123,21 +129,31 @@ def _found(kind: str) -> Column:
 
     def placed(steps: Column) -> Column:
         blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / 256).cast("int")), lambda b: F.slice(steps, b * 256 + 1, F.lit(256)))
-        sums = F.transform(blocks, lambda block: add_up(block, length))
+        return _once(blocks, lambda blocks: _once(F.transform(blocks, lambda block: add_up(block, length)), lambda sums: places(blocks, sums)))
 
+    def places(blocks: Column, sums: Column) -> Column:
         def place(block: Column, number: Column) -> Column:
-            before = add_up(F.slice(sums, F.lit(1), number), lambda n: n)
-            return F.transform(
-                block,
-                lambda step, i: F.struct(
-                    (before + add_up(F.slice(block, F.lit(1), i), length) + F.length(step["gap"])).alias("start"), step["found"].alias("found"), step["gap"].alias("gap")
+            return _once(
+                add_up(F.slice(sums, F.lit(1), number), lambda n: n),
+                lambda before: F.transform(
+                    block,
+                    lambda step, i: F.struct(
+                        (before + add_up(F.slice(block, F.lit(1), i), length) + F.length(step["gap"])).alias("start"),
+                        step["found"].alias("found"),
+                        step["gap"].alias("gap"),
+                        (number * 256 + i).alias("number"),
+                    ),
                 ),
             )
 
         return F.flatten(F.transform(blocks, place))
 
-    def span(item: Column) -> Column:
-        near = F.lower(F.right(item["gap"], F.lit(CONTEXT_CHARS))).rlike(context)
+    def span(item: Column, steps: Column) -> Column:
+        # A match has two characters or more, so this many earlier ones fill the context.
+        most = CONTEXT_CHARS // 2
+        earlier = F.slice(steps, F.greatest(item["number"] - most + 1, F.lit(1)), F.least(item["number"], F.lit(most)))
+        before = F.aggregate(earlier, F.lit(""), lambda text, step: F.right(F.concat(text, step["gap"], step["found"]), F.lit(CONTEXT_CHARS)))
+        near = F.lower(F.right(F.concat(before, item["gap"]), F.lit(CONTEXT_CHARS))).rlike(context)
         return F.struct(
             item["start"].cast("long").alias("start"),
             F.lit((*BASE, *PATTERNS).index(kind)).alias("order"),
@@ -146,11 +162,12 @@ def _found(kind: str) -> Column:
             F.when(near, min(1.0, score + 0.3)).otherwise(score).alias("score"),
         )
 
-    none = F.filter(F.array(span(F.struct(F.lit(0).alias("start"), F.lit("").alias("found"), F.lit("").alias("gap")))), lambda _: F.lit(False))
-    spans = F.transform(F.filter(placed(steps), lambda item: _passes(kind, item["found"])), span)
-    if kind not in BASE:
-        spans = F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
-    return F.when(F.size(matches) > 0, spans).otherwise(none)
+    def spans(steps: Column) -> Column:
+        passed = F.filter(placed(steps), lambda item: _passes(kind, item["found"]))
+        found = F.transform(passed, lambda item: span(item, steps))
+        return found if kind in BASE else F.filter(found, lambda s: s["score"] >= MIN_SCORE)
+
+    return F.when(F.size(matches) > 0, _once(steps, spans)).otherwise(F.array().cast(_SPANS))
 
 
 def private_spans(docs: DataFrame) -> DataFrame:

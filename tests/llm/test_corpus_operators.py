@@ -156,6 +156,12 @@ def test_account_numbers_end_where_the_sentence_goes_on(spark):
     assert _parts_found(spark, "iban", texts) == [[german], [german], [german], [german, british], [german.replace(" ", "")], [], [other]]
 
 
+def test_every_number_of_a_list_has_the_words_before_it_as_context(spark):
+    # Made-up numbers.
+    texts = ["SSN 123-45-6789, 234-56-7890", "SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012", "123-45-6789"]
+    assert _parts_found(spark, "national_id", texts) == [["123-45-6789", "234-56-7890"], ["123-45-6789", "234-56-7890", "345-67-8901"], []]
+
+
 def test_shards(odd, none):
     rows = sharding.numbered_shards(odd, 4).collect()
     assert len(rows) == odd.count()
