@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from cdxforge.llm.storage import small_side, stored
 
-MIN_CHARS = 10
+MIN_CHARS = 10  # shorter lines repeat only exactly: one edit makes another word of them
 PIECE_CHARS = 4096
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, piece_no, line, chars) for all lines that are long enough, cut where they are too long."""
+    """(doc_id, line_no, piece_no, line, chars) for all lines that are not empty, cut where they are too long."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "whole"))
     starts = F.sequence(F.lit(0), F.greatest(F.length("whole") - 1, F.lit(0)), F.lit(PIECE_CHARS))
     cut = F.when(F.length("whole") <= PIECE_CHARS, F.array("whole")).otherwise(
         F.transform(starts, lambda s: F.col("whole").substr(s + 1, F.lit(PIECE_CHARS)))
     )
     out = lines.select("doc_id", "line_no", F.posexplode(cut).alias("piece_no", "line"))
-    return out.withColumn("chars", F.length("line")).where(F.col("chars") >= MIN_CHARS)
+    return out.withColumn("chars", F.length("line")).where("chars > 0")
 
 
 def _half(chars):
@@ -36,7 +36,7 @@ def _half(chars):
 
 
 def _half_keys():
-    """Hashes of first and last half; at a step of ``_half`` also those that a line one shorter has."""
+    """Hashes of first and last half; at a step of ``_half`` also those that a line one shorter has.  Null for short lines."""
     line = F.col("line")
 
     def keys(half):
@@ -47,7 +47,8 @@ def _half_keys():
         ]
 
     both = F.array(*keys(_half(F.col("chars"))))
-    return F.when(F.col("chars") % 8 == 0, F.concat(both, F.array(*keys(_half(F.col("chars") - 1))))).otherwise(both)
+    both = F.when(F.col("chars") % 8 == 0, F.concat(both, F.array(*keys(_half(F.col("chars") - 1))))).otherwise(both)
+    return F.when(F.col("chars") >= MIN_CHARS, both)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Returns doc_id, line_no and piece_no (from 0), and the earlier line as
     first_doc_id, first_line_no and first_piece_no.  Earlier means a smaller doc_id, or
     further up in the same document.  An edit inserts, deletes or replaces one
-    character.  Lines under 10 characters are left alone; lines over 4,096 are compared
+    character.  Lines under 10 characters must be equal, and empty ones are left alone; lines over 4,096 are compared
     in pieces of that length.  Null and empty texts have no lines.  Rows that
     share a doc_id count as one document; rows without one come first.
     """

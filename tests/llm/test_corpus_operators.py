@@ -109,10 +109,10 @@ def test_repeated_strings(odd, none):
 
 
 def test_repeated_lines(spark, odd, none):
-    lines = ["the quick brown fox", "the quick brown fix", "the quick brown foxy", "he quick brown fox", "the quick brawn fax", "short", "short"]
+    lines = ["the quick brown fox", "the quick brown fix", "the quick brown foxy", "he quick brown fox", "the quick brawn fax", "short", "short", "shirt", "", ""]
     docs = _docs(spark, [(i, line, None) for i, line in enumerate(lines)])
     found = {r.doc_id: r.first_doc_id for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {1: 0, 2: 0, 3: 0}
+    assert found == {1: 0, 2: 0, 3: 0, 6: 5}
     assert {r.doc_id for r in line_dedup.repeated_lines(odd).collect()} == {2}
     assert line_dedup.repeated_lines(none).count() == 0
 
