@@ -117,6 +117,19 @@ def test_repeated_lines(spark, odd, none):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_long_lines_repeat_up_to_one_edit_anywhere(spark):
+    rows = []
+    for group, size in enumerate((4096, 4103, 4104, 20_000)):
+        line = _prose(80 + group, size // 3)[:size]
+        near = [line[:at] + "é" + line[at + cut :] for at, cut in ((0, 0), (70, 1), (size // 2, 0), (size - 1, 1), (size, 0))]
+        near.append(line[: size // 3] + line[size // 3 + 1 :])
+        far = [f"é{line}é", line[:50] + "é" + line[50:-50] + "é" + line[-50:]]
+        rows += [(100 * group + i, text) for i, text in enumerate([line, *near])]
+        rows += [(100 * group + 50 + i, text[::-1]) for i, text in enumerate([line, *far])]
+    found = {r.doc_id: r.first_doc_id for r in line_dedup.repeated_lines(_docs(spark, [(i, t, None) for i, t in rows])).collect()}
+    assert found == {100 * group + i: 100 * group for group in range(4) for i in range(1, 7)}
+
+
 def test_nearest_codes(spark):
     draw = random.Random(3)
     rows = [(i, [draw.uniform(-1, 1) for _ in range(70)]) for i in range(60)]
