@@ -16,7 +16,7 @@ def base_name(path: Column) -> Column:
 
 def parent_folder(key: Column) -> Column:
     """The key up to and including its last '/', or '' without one."""
-    return F.regexp_extract(key, r"^(.*/)", 1)
+    return F.regexp_extract(key, r"(?s)^(.*/)", 1)
 
 
 def _hundredths_half_even(n: Column, shift: int) -> Column:

@@ -154,12 +154,12 @@ def count_domains(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_blank_domains(spark: SparkSession, tables: str) -> DataFrame:
     """List entries that are neither NULL nor blank."""
-    return list_quality.drop_blank_entries(_domains(spark, tables))
+    return matching.drop_blank_domains(_domains(spark, tables)).select("domain")
 
 
 def normalize_domains(spark: SparkSession, tables: str) -> DataFrame:
     """Non-blank entries with their normalized form."""
-    return list_quality.normalize_entries(_domains(spark, tables))
+    return matching.normalize_domains(_domains(spark, tables))
 
 
 def domain_list_stats(spark: SparkSession, tables: str) -> DataFrame:

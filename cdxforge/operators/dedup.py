@@ -16,19 +16,20 @@ _RANK = "_rank_in_group"
 
 # After the documented keys, ties are broken by the columns present in the
 # frame, in this fixed order, so the winner never depends on row order or
-# partitioning.  The record's own fields, the join key and the partition
-# columns come first; columns derived from ones already compared (host,
-# protocol, port, path, query from the URL; segment from the file name) come
-# last.  A frame narrowed to the export's columns therefore picks a winner
-# whose exported fields equal those of the whole-row winner.
+# partitioning.  The record's own fields come first, in the order in which the
+# index has them, then the join key and the partition columns; columns derived
+# from ones already compared (host, protocol, port, path, query from the URL;
+# segment from the file name) come last.  A frame narrowed to the export's
+# columns therefore picks a winner whose exported fields equal those of the
+# whole-row winner.
 DETERMINISTIC_TAIL = (
     "url_surtkey",
-    "warc_record_length",
     "fetch_status",
     "content_mime_type",
     "content_mime_detected",
     "content_charset",
     "content_languages",
+    "warc_record_length",
     "url_host_registered_domain",
     "crawl",
     "subset",
@@ -69,8 +70,8 @@ def tail_order_sql(columns: Sequence[str] = DETERMINISTIC_TAIL) -> str:
 # The export's order: newest first, ties by url, archive file and offset.
 DIGEST_TIE_BREAK = ("url", "warc_filename", "warc_record_offset")
 
-# Within one URL the URL itself cannot break ties.
-URL_TIE_BREAK = ("warc_filename", "warc_record_offset")
+# Within one URL the URL itself cannot break ties, but the digest can.
+URL_TIE_BREAK = ("warc_filename", "warc_record_offset", "content_digest", "warc_record_length")
 
 
 def rank_struct(df: DataFrame, tie_break: Sequence[str] = DIGEST_TIE_BREAK, payload: dict | None = None) -> Column:
@@ -113,7 +114,7 @@ def latest_per_digest_within_domain(captures: DataFrame) -> DataFrame:
 
 
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
-    """One capture per exact URL: newest, ties by archive file and offset."""
+    """One capture per exact URL: newest, ties by archive file, offset, digest and length."""
     with_url = captures.where(F.col("url").isNotNull())
     return keep_first(with_url, ["url"], capture_order(URL_TIE_BREAK, with_url.columns))
 

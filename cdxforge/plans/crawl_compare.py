@@ -132,7 +132,8 @@ def _newest_per_url_sql(crawl: str) -> str:
     return f"""
   SELECT url, url_host_registered_domain, content_digest FROM (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetch_time DESC NULLS LAST,
-           warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
+           warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST,
+           content_digest ASC NULLS LAST, warc_record_length ASC NULLS LAST{tail_order_sql()}) AS rn
     FROM ({qualifying_captures_sql(f"crawl = '{crawl}'")})) WHERE rn = 1
 """
 
@@ -145,7 +146,7 @@ FROM a JOIN b ON a.url = b.url WHERE a.content_digest <> b.content_digest
 
 
 def latest_capture_per_url(qualifying: DataFrame) -> DataFrame:
-    """Newest qualifying capture of each URL (ties by archive file and offset)."""
+    """Newest qualifying capture of each URL (ties by archive file, offset, digest and length)."""
     return keep_first(qualifying, ["url"], capture_order(URL_TIE_BREAK, qualifying.columns)).select(
         "url", "content_digest", "fetch_time", "warc_filename", "warc_record_offset", "warc_record_length"
     )
@@ -154,7 +155,8 @@ def latest_capture_per_url(qualifying: DataFrame) -> DataFrame:
 LATEST_CAPTURE_PER_URL_SQL = f"""
 SELECT url, content_digest, fetch_time, warc_filename, warc_record_offset, warc_record_length FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetch_time DESC NULLS LAST,
-         warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST{tail_order_sql()}) AS rn
+         warc_filename ASC NULLS LAST, warc_record_offset ASC NULLS LAST,
+         content_digest ASC NULLS LAST, warc_record_length ASC NULLS LAST{tail_order_sql()}) AS rn
   FROM ({qualifying_captures_sql()})) WHERE rn = 1
 """
 
