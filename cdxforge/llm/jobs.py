@@ -4,10 +4,12 @@ They read ``documents``, ``embeddings``, ``benchmark`` and ``labels``, apply one
 operator with its production parameters to the whole table and return the result.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdxforge.llm import decontamination, hamming_search, language, line_dedup, mixing, ngram_join, private_data, repeats, sharding, toxicity
+from cdxforge.llm import decontamination, hamming_search, language, line_dedup, mixing, ngram_join, piece_codec, private_data, repeats, sharding, toxicity
 from cdxforge.llm.storage import small_side, table
 
 MIXING_WEIGHTS = {"ordinary": 0.99, "toxic": 0.01}
@@ -94,3 +96,14 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of each document, learned from three quarters of the documents."""
     docs = table(spark, tables, "documents")
     return _held_out(language.identify(docs, language.train(docs.where(_fold(4) != 2))), 4, 2)
+
+
+def token_digests(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Each document's token count, and checksums of its token ids and of the text decoded from them.
+
+    ``model`` is a SentencePiece model file, by default the 32k one in the folder that TOKENIZER_DIR names.
+    """
+    codec = piece_codec.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = piece_codec.decode(piece_codec.encode(table(spark, tables, "documents"), codec), codec)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
