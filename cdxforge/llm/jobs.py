@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdxforge.llm import decontamination, hamming_search, language, line_dedup, mixing, ngram_join, piece_codec, private_data, repeats, sharding, toxicity
+from cdxforge.llm import decontamination, hamming_search, language, line_dedup, mixing, ngram_join, phrases, piece_codec, private_data, repeats, sharding, toxicity
 from cdxforge.llm.storage import small_side, table
 
 MIXING_WEIGHTS = {"ordinary": 0.99, "toxic": 0.01}
@@ -107,3 +107,8 @@ def token_digests(spark: SparkSession, tables: str, model: str | None = None) ->
     decoded = piece_codec.decode(piece_codec.encode(table(spark, tables, "documents"), codec), codec)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words in each language, with the counts behind their scores."""
+    return phrases.collocations(table(spark, tables, "documents"))
