@@ -25,7 +25,7 @@ from cdxforge.llm.tokens import mix
 LONGEST = 4
 SHARED = LONGEST - 1
 CHUNK_WORDS = 64  # on average
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 BITS = 1 << 27
 _BREAK = "\n"
 _BREAKS = r"[ \t]*[.,;:!?\n\x0b\f\r][ \t.,;:!?\n\x0b\f\r]*"
@@ -45,6 +45,21 @@ class _Tokens:
         self.place = np.arange(len(self.code)) - self.text[self.owner]
 
 
+def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES``, or of one row where that is larger."""
+    waiting, size = [], 0
+    for batch in batches:
+        rows = max(1, SLICE_BYTES * len(batch) // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            waiting.append(batch.slice(at, rows))
+            size += waiting[-1].nbytes
+            if size >= SLICE_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _joint(hashes: list[np.ndarray]) -> np.ndarray:
     """One hash of neighbouring tokens."""
     total = hashes[0]
@@ -57,7 +72,7 @@ def _chunker(words: int):
     """Cuts texts into chunks of about ``words`` words."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sized(batches):
             text = pc.ascii_lower(batch.column("text").fill_null(""))
             text = pc.replace_substring_regex(text, _BREAKS, f" {_BREAK} ")
             text = pc.ascii_trim(pc.replace_substring_regex(text, r"\t[ \t]*| [ \t]+", " "), f" {_BREAK}")
@@ -110,7 +125,7 @@ def _counter(lengths: range, known: int, bits: bytes | None):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = None if bits is None else np.frombuffer(bits.value, np.uint8)
-        for batch in _joined(batches):
+        for batch in _sized(batches):
             t = _Tokens(batch.column("chunk"))
             langs = batch.column("lang").dictionary_encode()
             lang = langs.indices.to_numpy().astype(np.int64)[t.owner]
@@ -145,19 +160,6 @@ def _counter(lengths: range, known: int, bits: bytes | None):
     return count
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring batches as one, of about ``SLICE_BYTES``."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= SLICE_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if size:
-        yield pa.concat_batches(waiting)
-
-
 def _marker(size: int):
     """The bit of each phrase in a table of ``size`` bits, counted from 1."""
 
