@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 from cdxforge.functions.cdx import project_cdx_fields as cdx_fields
 from cdxforge.functions.cdx import serialize_cdx_json as serialize
 from cdxforge.operators import dedup, filters, matching, ranges, sampling, sketches
-from cdxforge.plans import batched, crawl_compare, export, fetch, index_profile, list_quality, listing_reports, reports
+from cdxforge.plans import (
+    batched,
+    crawl_compare,
+    export,
+    fetch,
+    incremental,
+    index_profile,
+    list_quality,
+    list_repair,
+    listing_reports,
+    reports,
+    versions,
+)
 from cdxforge.sources import cdx_files
 from cdxforge.sources.tables import read_capture_index_table, read_domain_list_table, read_table
 from cdxforge.sources.workspace import fresh_dir
@@ -89,6 +101,14 @@ def batched_cdx_export(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def incremental_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Export only pages whose content no past export line holds, into a folder of its own."""
+    lines = read_table(spark, tables, "cdx_lines")
+    records = incremental.incremental_export(_index(spark, tables), _domains(spark, tables), lines)
+    path = cdx_files.write_cdx_jsonl_gz(records, fresh_dir(spark, "results"), CRAWL)
+    return cdx_files.read_cdx_lines(spark, path).select(F.col("line").alias("cdx_record"))
+
+
 def sample_export(spark: SparkSession, tables: str) -> DataFrame:
     """A reproducible 1 % sample of the export's records (seed 42)."""
     return sampling.hash_sample(cdx_export_records(spark, tables), "cdx_record", 0.01, 42)
@@ -187,6 +207,15 @@ def suggest_registered_domain(spark: SparkSession, tables: str) -> DataFrame:
     return list_quality.suggest_registered_domain(_index(spark, tables), _domains(spark, tables))
 
 
+def repair_domain_list(spark: SparkSession, tables: str) -> DataFrame:
+    """The registered domain each entry stands for; the repaired list is written, ready for an export."""
+    path = fresh_dir(spark, "list-repairs")
+    list_repair.repair_domain_list(_index(spark, tables), _domains(spark, tables)).write.parquet(path)
+    repaired = spark.read.parquet(path)
+    log.info("repaired list: %s", list_repair.write_repaired_list(repaired, fresh_dir(spark, "repaired-list")))
+    return repaired
+
+
 def entry_yield(spark: SparkSession, tables: str) -> DataFrame:
     """Per distinct entry: captures, qualifying captures and exported pages."""
     return list_quality.entry_yield(_index(spark, tables), _domains(spark, tables), CRAWL, SUBSET)
@@ -306,6 +335,11 @@ def merge_latest_per_digest(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_compare.merge_into_stored(spark, path, crawl_compare.newest_per_digest_table(newer))
 
 
+def page_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every listed page, from when to when it was seen."""
+    return versions.page_version_history(_index(spark, tables), _domains(spark, tables))
+
+
 def url_content_changes(spark: SparkSession, tables: str) -> DataFrame:
     """URLs seen with several digests across all crawls."""
     return index_profile.url_content_changes(_index(spark, tables))

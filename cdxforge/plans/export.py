@@ -112,6 +112,23 @@ def to_cdx_records(captures: DataFrame) -> DataFrame:
     return captures.select(cdx_record_column(captures).alias("cdx_record"))
 
 
+def captures_to_export(
+    index: DataFrame,
+    domain_list: DataFrame,
+    crawl: str = DEFAULT_CRAWL,
+    subset: str = DEFAULT_SUBSET,
+    statuses: Sequence[int] = DEFAULT_STATUSES,
+    mimes: Sequence[str] = DEFAULT_MIMES,
+    broadcast: bool | None = None,
+) -> DataFrame:
+    """Every capture that may be exported, behind the export's guards and before one is kept per digest."""
+    size = require_list(domain_list)
+    require_partition_rows(index, crawl, subset)
+    eligible = eligible_captures(index, crawl, subset, statuses, mimes)
+    matched = match_domains(eligible, normalize_domains(domain_list), broadcast, size=size if broadcast is None else None)
+    return matched.select(*EXPORT_COLUMNS)
+
+
 def cdx_export(
     index: DataFrame,
     domain_list: DataFrame,
@@ -127,14 +144,7 @@ def cdx_export(
     or when the partition holds no data.  The list is measured once, and the
     same measurement decides whether it is broadcast.
     """
-    size = require_list(domain_list)
-    listed = normalize_domains(domain_list)
-    require_partition_rows(index, crawl, subset)
-    if broadcast is None:
-        matched = match_domains(eligible_captures(index, crawl, subset, statuses, mimes), listed, size=size)
-    else:
-        matched = match_domains(eligible_captures(index, crawl, subset, statuses, mimes), listed, broadcast)
-    return to_cdx_records(latest_per_digest(matched.select(*EXPORT_COLUMNS)))
+    return to_cdx_records(latest_per_digest(captures_to_export(index, domain_list, crawl, subset, statuses, mimes, broadcast)))
 
 
 def run_cdx_export(
@@ -188,7 +198,9 @@ def run_multi_crawl_export(
     return write_cdx_lines(multi_crawl_export(index, domain_list, crawls, subset), out, overwrite, max_records_per_file)
 
 
-def newest_per_digest_export_sql(crawl_predicate: str = "crawl = 'CC-MAIN-2025-30'") -> str:
+def newest_per_digest_export_sql(
+    crawl_predicate: str = "crawl = 'CC-MAIN-2025-30'", content_predicate: str = "content_mime_detected = 'text/html'"
+) -> str:
     """Reference SQL (DuckDB) of the export over tables capture_index and domain_list.
 
     Written with an IN list and ``json_object``, independently of the
@@ -202,7 +214,7 @@ WITH listed AS (
 ), eligible AS (
   SELECT * FROM capture_index
   WHERE {crawl_predicate} AND subset = 'warc' AND fetch_status = 200
-    AND content_mime_detected = 'text/html' AND content_digest IS NOT NULL AND url IS NOT NULL
+    AND {content_predicate} AND content_digest IS NOT NULL AND url IS NOT NULL
     AND url_host_registered_domain IN (SELECT domain_norm FROM listed)
 ), ranked AS (
   SELECT *, row_number() OVER (

@@ -17,7 +17,7 @@ from cdxforge.sources.warc import fetch_warc_ranges
 _DIGITS = r"^[0-9]+\z"
 
 
-def _parsed_object(line: Column) -> Column:
+def parsed_object(line: Column) -> Column:
     """The line as a VARIANT when it is exactly one JSON object, else NULL.
 
     The parser ignores what follows a complete value.  Text that may follow one in
@@ -25,10 +25,8 @@ def _parsed_object(line: Column) -> Column:
     parses inside both holds one value and nothing else.
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
-    value = F.try_parse_json(line)
-    whole = in_array.isNotNull() & in_object.isNotNull() & F.schema_of_variant(value).startswith("OBJECT")
-    return F.when(whole, value)
+    value = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))), "$.line", "variant")
+    return F.when(in_array.isNotNull() & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def split_locators(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +36,7 @@ def split_locators(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and length are JSON strings, offset and length non-negative decimal
     integers that fit in 64 bits.  Every other line is quarantined.
     """
-    parsed = lines.select("line", _parsed_object(F.col("line")).alias("_v"))
+    parsed = lines.select("line", parsed_object(F.col("line")).alias("_v"))
     fields = parsed.select(
         "line",
         F.expr("schema_of_variant(_v:filename)").alias("_tf"),

@@ -89,69 +89,85 @@ def parse_warc_member(data: bytes) -> tuple[str, str, int, bytes]:
     )
 
 
-def _open_archive(root: str, filename: str):
-    """Open ``root/filename`` for positioned reads through pyarrow's file systems."""
-    from pyarrow import fs
+def _number(value) -> int | None:
+    return None if pd.isna(value) else int(value)
 
-    filesystem, folder = arrow_filesystem(root)
-    path = f"{folder.rstrip('/')}/{filename}"
-    info = filesystem.get_file_info(path)
-    if info.type != fs.FileType.File:
-        return None
-    return filesystem.open_input_file(path)
+
+class Archives:
+    """Positioned reads below ``root`` through pyarrow's file systems; a file stays open until another is read."""
+
+    def __init__(self, root: str):
+        self.root, self.name, self.handle, self.size, self.unreadable = root, None, None, 0, False
+
+    def _open(self, name: str | None) -> None:
+        from pyarrow import fs
+
+        self.close()
+        self.name, self.unreadable = name, False
+        if name is None:
+            return
+        try:
+            filesystem, folder = arrow_filesystem(self.root)
+            path = f"{folder.rstrip('/')}/{name}"
+            if filesystem.get_file_info(path).type == fs.FileType.File:
+                self.handle = filesystem.open_input_file(path)
+                self.size = self.handle.size()
+        except OSError:
+            self.unreadable = True
+
+    def read(self, name: str | None, offset: int | None, length: int | None) -> tuple[bytes | None, str | None]:
+        """(bytes, None), or (None, error) when the file has no such range or cannot be read."""
+        if name != self.name or (self.handle is None and not self.unreadable):
+            self._open(name)
+        if self.unreadable:
+            return None, READ_ERROR
+        if self.handle is None:
+            return None, MISSING_FILE
+        if offset is None or length is None or offset < 0 or length < 0 or offset + length > self.size:
+            return None, OUT_OF_RANGE
+        try:
+            return self.handle.read_at(length, offset), None
+        except OSError:
+            return None, READ_ERROR
+
+    def close(self) -> None:
+        if self.handle is not None:
+            self.handle.close()
+        self.handle, self.size = None, 0
+
+    def __enter__(self) -> "Archives":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
 
 
 def _fetcher(root: str, columns: list[str], batch_bytes: int):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_name = object()
-        handle = None
-        size = 0
-        unreadable = False
         rows: list[dict] = []
         pending = 0
-        try:
+        with Archives(root) as archives:
             for batch in batches:
                 for rec in batch.to_dict("records"):
                     out = {c: rec[c] for c in columns}
-                    out.update(target_uri=None, warc_date=None, http_status=None, payload=None, error=None)
+                    out.update(target_uri=None, warc_date=None, http_status=None, payload=None)
                     name = None if pd.isna(rec["filename"]) else rec["filename"]
-                    if name != current_name:
-                        if handle is not None:
-                            handle.close()
-                        current_name = name
-                        handle, size, unreadable = None, 0, False
-                        try:
-                            handle = _open_archive(root, name) if name is not None else None
-                            size = handle.size() if handle is not None else 0
-                        except OSError:
-                            unreadable = True
-                    offset = None if pd.isna(rec["offset"]) else int(rec["offset"])
-                    length = None if pd.isna(rec["length"]) else int(rec["length"])
-                    out.update(filename=name, offset=offset, length=length)
-                    if unreadable:
-                        out["error"] = READ_ERROR
-                    elif handle is None:
-                        out["error"] = MISSING_FILE
-                    elif offset is None or length is None or offset < 0 or length < 0 or offset + length > size:
-                        out["error"] = OUT_OF_RANGE
-                    else:
+                    offset, length = _number(rec["offset"]), _number(rec["length"])
+                    data, error = archives.read(name, offset, length)
+                    if data is not None:
                         try:
-                            uri, date, status, payload = parse_warc_member(handle.read_at(length, offset))
+                            uri, date, status, payload = parse_warc_member(data)
                             out.update(target_uri=uri, warc_date=date, http_status=status, payload=payload)
                             pending += len(payload)
                         except CorruptRecord:
-                            out["error"] = CORRUPT
-                        except OSError:
-                            out["error"] = READ_ERROR
+                            error = CORRUPT
+                    out.update(filename=name, offset=offset, length=length, error=error)
                     rows.append(out)
                     if pending >= batch_bytes or len(rows) >= MAX_BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=columns + [f.name for f in FETCHED_FIELDS])
                         rows, pending = [], 0
             if rows:
                 yield pd.DataFrame(rows, columns=columns + [f.name for f in FETCHED_FIELDS])
-        finally:
-            if handle is not None:
-                handle.close()
 
     return fetch
 

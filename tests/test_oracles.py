@@ -5,7 +5,7 @@ import pytest
 from cdxforge import jobs
 from cdxforge.functions import cdx
 from cdxforge.operators import dedup, filters, matching
-from cdxforge.plans import crawl_compare, export, index_profile, list_quality, listing_reports, reports
+from cdxforge.plans import crawl_compare, export, incremental, index_profile, list_quality, list_repair, listing_reports, reports, versions
 from tests.conftest import duck_for
 from tests.helpers import duck_rows, same_multiset, spark_rows
 
@@ -66,6 +66,9 @@ CASES = {
     "warc_file_demand": reports.WARC_FILE_DEMAND_SQL,
     "coalesce_ranges": reports.COALESCE_RANGES_SQL,
     "fetch_read_plan": reports.FETCH_READ_PLAN_SQL,
+    "incremental_export": incremental.NEW_CONTENT_EXPORT_SQL,
+    "repair_domain_list": list_repair.REPAIRED_LIST_SQL,
+    "page_version_history": versions.PAGE_VERSIONS_SQL,
 }
 
 
