@@ -28,6 +28,7 @@ from cdxforge.plans import (
     list_repair,
     listing_reports,
     reports,
+    url_lookup,
     versions,
 )
 from cdxforge.sources import cdx_files
@@ -101,6 +102,12 @@ def batched_cdx_export(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def build_url_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Sort the export by URL key into blocks that can be read alone, and read all of them back."""
+    path = fresh_dir(spark, "url-lookup")
+    return url_lookup.read_records(url_lookup.build_url_lookup(cdx_export_records(spark, tables), path), path)
+
+
 def incremental_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export only pages whose content no past export line holds, into a folder of its own."""
     lines = read_table(spark, tables, "cdx_lines")

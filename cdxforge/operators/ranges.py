@@ -22,15 +22,20 @@ def has_usable_locator() -> Column:
     )
 
 
-def plan_range_fetch(kept: DataFrame) -> DataFrame:
-    """Typed byte ranges of the kept captures that carry a usable locator."""
-    return kept.where(has_usable_locator()).select(
+def place_columns() -> list[Column]:
+    """A capture's digest and its typed place: filename, offset and length."""
+    return [
         F.col("content_digest").alias("digest"),
-        F.col("url"),
         F.col("warc_filename").alias("filename"),
         F.col("warc_record_offset").cast("long").alias("offset"),
         F.col("warc_record_length").cast("long").alias("length"),
-    )
+    ]
+
+
+def plan_range_fetch(kept: DataFrame) -> DataFrame:
+    """Typed byte ranges of the kept captures that carry a usable locator."""
+    digest, *place = place_columns()
+    return kept.where(has_usable_locator()).select(digest, F.col("url"), *place)
 
 
 def warc_file_demand(ranges: DataFrame) -> DataFrame:
