@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdxforge.llm.storage import map_arrow, stored
+from cdxforge.llm.storage import map_arrow, marked_bits, stored
 from cdxforge.llm.tokens import mix
 
 LONGEST = 4
@@ -161,7 +161,7 @@ def _counter(lengths: range, known: int, bits: bytes | None):
 
 
 def _marker(size: int):
-    """The bit of each phrase in a table of ``size`` bits, counted from 1."""
+    """The bit of each phrase in a table of ``size`` bits."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,18 +170,14 @@ def _marker(size: int):
                 known = len(t.code) // len(batch)
                 lang = pd.util.hash_array(batch.column("lang").to_numpy(zero_copy_only=False), categorize=False)
                 slot = _joint([lang, *[t.hash[i::known] for i in range(known)]]) % np.uint64(size)
-                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64) + 1)], ["slot"])
+                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64))], ["slot"])
 
     return slots
 
 def _marks(phrases: DataFrame):
     """A broadcast table of ``BITS`` bits, in which phrases (of equally many words) are marked."""
     slots = map_arrow(phrases.select("lang", "phrase"), _marker(BITS), "slot long")
-    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    table = np.zeros(BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        table[(row.part - 1) * 4096 : row.part * 4096] = np.frombuffer(row.bits, np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(table.tobytes())
+    return phrases.sparkSession.sparkContext.broadcast(marked_bits(slots, BITS))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30) -> DataFrame:
