@@ -3,8 +3,11 @@
 A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and scaled
 to length one.  Each language has a few centroids, clustered from a bounded sample
 of its labelled texts, so that styles such as lists or prose get their own.  The
-centroid with the largest cosine names the language; a text that is further from
-it than nearly all of the sample is rejected.
+centroid with the largest cosine names the language.
+
+A text of few different trigrams is far from every centroid.  So a text is rejected when it is
+much further from its centroid than the language's own texts, whole or cut short, that have about
+as many different trigrams.
 """
 
 from typing import NamedTuple
@@ -15,12 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdxforge.llm.storage import map_arrow
+from cdxforge.llm.storage import map_arrow, stored
 from cdxforge.llm.tokens import text_slices
 
 DIMENSIONS = 2048
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 3
+CUTS = (20, 40, 80, 160, 320, 640, 1280, 2560, 5120)
+# A text is too far when its cosine is under this share of what 99 % of comparable texts reach.
+LEAST_SHARE = 0.5
+LEAST_TEXTS = 30
 UNDETERMINED = "und"
 _LETTER = np.zeros(256, np.uint32)
 _LETTER[0x61:0x7B] = _LETTER[0x41:0x5B] = np.arange(1, 27)
@@ -28,7 +35,7 @@ _LETTER[0x80:] = np.arange(27, 155)
 
 
 class LanguageModel(NamedTuple):
-    """Weights of the dimensions, unit centroids, the language of each, and the least cosine it accepts."""
+    """Weights of the dimensions, unit centroids, the language of each, and the least cosine that it accepts from texts of each richness."""
 
     weight: np.ndarray
     centroids: np.ndarray
@@ -66,6 +73,14 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
+def _richness(counts: np.ndarray) -> np.ndarray:
+    """How many different trigrams each text has, as a power of two."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(np.int64)
+
+
+_RICHNESS = DIMENSIONS.bit_length()
+
+
 def _clusters(x: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     """Spherical k-means from a farthest-first start."""
     centres = x[:1]
@@ -86,28 +101,50 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     usable = labelled.where("lang is not null and text is not null")
     chosen = usable.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language)
     texts = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+    texts = stored(texts.select("lang", "text"), "language-sample")
 
     def count(batches):
         for batch in batches:
-            rows = [row.tobytes() for part in _texts_as_counts(batch.column("text")) for row in part.astype(np.uint16)]
+            rows = [row.tobytes() for part in _texts_as_counts(batch.column("text")) for row in np.minimum(part, 65535).astype(np.uint16)]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], names=["lang", "counts"])
 
-    rows = map_arrow(texts.select("lang", "text"), count, "lang string, counts binary").collect()
+    rows = map_arrow(texts, count, "lang string, counts binary").collect()
     if not rows:
-        return LanguageModel(np.ones(DIMENSIONS), np.zeros((1, DIMENSIONS)), [UNDETERMINED], np.ones(1))
+        return LanguageModel(np.ones(DIMENSIONS), np.zeros((1, DIMENSIONS)), [UNDETERMINED], np.full((1, _RICHNESS), 2.0))
     counts = np.stack([np.frombuffer(r.counts, np.uint16) for r in rows]).astype(np.float32)
     weight = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     x = _unit(np.log1p(counts) * weight)
     languages = np.array([r.lang for r in rows])
-    centroids, names, least = [], [], []
+    centroids, names = [], []
     for language in sorted(set(languages.tolist())):
         own = x[languages == language]
         centres = _clusters(own, CENTROIDS)
-        # Short texts are far from every centroid, so the bound is well below what the sample shows.
-        least += [float(np.quantile((own @ centres.T).max(axis=1), 0.01)) / 8] * len(centres)
         names += [language] * len(centres)
         centroids.append(centres)
-    return LanguageModel(weight, np.vstack(centroids).astype(np.float32), names, np.array(least))
+    centroids = np.vstack(centroids).astype(np.float32)
+    return LanguageModel(weight, centroids, names, _least_cosines(texts, weight, centroids, names))
+
+
+def _least_cosines(texts: DataFrame, weight: np.ndarray, centroids: np.ndarray, names: list[str]) -> np.ndarray:
+    """For each centroid and richness, the cosine under which a text is rejected; 0 where too few texts tell."""
+    languages = np.array(names)
+
+    def compare(batches):
+        for batch in batches:
+            own = np.array(batch.column("lang").to_pylist())[:, None] == languages
+            for cut in (*CUTS, None):
+                part = batch.column("text") if cut is None else pc.utf8_slice_codeunits(batch.column("text"), 0, cut)
+                counts = np.vstack([np.empty((0, DIMENSIONS), np.float32), *_texts_as_counts(part)])
+                cosine = np.where(own, _unit(np.log1p(counts) * weight) @ centroids.T, 0).max(axis=1)
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(_richness(counts)), pa.array(cosine.astype(float))], ["lang", "richness", "cosine"])
+
+    near = F.percentile_approx("cosine", 0.01).alias("cosine")
+    found = map_arrow(texts, compare, "lang string, richness long, cosine double").groupBy("lang", "richness").agg(near, F.count("*").alias("n"))
+    least = np.zeros((len(names), _RICHNESS))
+    for row in found.where(F.col("n") >= LEAST_TEXTS).collect():
+        least[languages == row.lang, row.richness] = row.cosine * LEAST_SHARE
+    # Richer texts than the sample has are held to what it shows.
+    return np.maximum.accumulate(least, axis=1)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
@@ -116,13 +153,14 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 
 def _nearest(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centroid number, cosine and acceptance of each text."""
-    best, cosine = [np.empty(0, np.int64)], [np.empty(0)]
+    best, cosine, richness = [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0, np.int64)]
     for counts in _texts_as_counts(texts):
+        richness.append(_richness(counts))
         near = _unit(np.log1p(counts) * model.weight) @ model.centroids.T
         best.append(near.argmax(axis=1))
         cosine.append(near.max(axis=1))
     best, cosine = np.concatenate(best), np.clip(np.concatenate(cosine), 0, 1).astype(float)
-    return best, cosine, _has_letter(texts) & (cosine >= model.least[best])
+    return best, cosine, _has_letter(texts) & (cosine >= model.least[best, np.concatenate(richness)])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -152,7 +190,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs``, all columns, without rows whose text no language accepts."""
+    """``docs``, all columns, without rows whose text no language accepts.
+
+    Null texts and texts without a letter go too.
+    """
 
     def run(batches):
         for batch in batches:
