@@ -3,13 +3,14 @@
 A naive Bayes classifier, trained on labelled documents, gives every document a
 probability for each domain.  Rates between 0 and 1, one per document, are then
 fitted by projected gradient steps so that the expected tokens of each domain meet
-their targets.  A step needs only the domain totals, one small row, and adds one
-term to the rate's expression.  Everything runs on DataFrame functions.
+their targets.  A step needs only the domain totals, one small row.  Everything runs on
+DataFrame functions.
 """
 
+import logging
+import math
 from dataclasses import dataclass
 from functools import reduce
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ MIN_DOCUMENTS = 5
 PRIOR_DOCUMENTS = 20
 EVIDENCE = 0.65
 STEPS = 12
-TOLERANCE = 0.005
+TOLERANCE = 0.01
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -56,7 +59,7 @@ def train_domains(labelled: DataFrame, rows: int = TRAINING_ROWS, vocabulary: in
     logs = [F.log((F.col(f"n{i}") + usual) / (size[d] + PRIOR_DOCUMENTS)) for i, d in enumerate(domains)] or [F.lit(0.0)]
     # A word of one domain alone is 1 / share times as common there; the largest domain has no telling words.
     total = sum(size.values())
-    small = [(x, log(total / size[d])) for d, x in zip(domains, logs) if 2 * size[d] <= total]
+    small = [(x, math.log(total / size[d])) for d, x in zip(domains, logs) if 2 * size[d] <= total]
     strength = reduce(lambda a, b: F.greatest(a, b), ((x - F.log(usual / PRIOR_DOCUMENTS)) / most for x, most in small), F.lit(-1.0))
     scores = counts.where(F.col("n") >= MIN_DOCUMENTS).withColumn("strength", strength).where(F.col("strength") >= EVIDENCE)
     scores = scores.orderBy((F.col("strength") * F.sqrt("n")).desc(), "word").limit(vocabulary)
@@ -65,7 +68,7 @@ def train_domains(labelled: DataFrame, rows: int = TRAINING_ROWS, vocabulary: in
     telling = scores.select("word", *((x - m).alias(f"s{i}") for i, (x, m) in enumerate(zip(logs, missing))), *(m.alias(f"m{i}") for i, m in enumerate(missing)))
     telling = stored(telling, "domain-words")
     none = telling.agg(F.lit(0), *(F.coalesce(F.sum(f"m{i}"), F.lit(0.0)) for i in range(len(logs)))).first()[1:]
-    without = [m + log(size[d] / sum(size.values())) for d, m in zip(domains, none)]
+    without = [m + math.log(size[d] / sum(size.values())) for d, m in zip(domains, none)]
     return DomainModel(telling.select("word", *(f"s{i}" for i in range(len(domains)))), domains, without)
 
 
@@ -87,39 +90,45 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return sums.select("doc_id", "text_key", "tokens", *(p.alias(f"p{i}") for i, p in enumerate(odds)))
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    def take(rate: Column, step: list[float]) -> Column:
-        change = sum((F.col(f"p{i}") * by for i, by in enumerate(step)), F.lit(0.0))
-        return F.least(F.lit(1.0), F.greatest(F.lit(0.0), rate - change))
-
-    return reduce(take, steps, F.lit(1.0))
-
-
 def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, float]) -> DataFrame:
     """Add ``rate``, the share of each document to keep, so that domain tokens stand in the ratio of ``weights``.
 
-    Minimises the squared, relative distance of expected domain tokens from their
-    targets.  Targets are as large as the corpus allows for the domain of the largest
-    weight, which so is kept whole; no other target exceeds what is there.
+    What is left of the domain with the largest weight sets the targets of the others, none of which
+    exceeds what is there.  The squared distance of expected tokens from these targets is minimised, so a
+    document loses in proportion to how far its share in a domain is over the target's: one that
+    is purer than the mixture is kept whole.  A target that is still missed by more than
+    ``TOLERANCE`` after ``STEPS`` steps is logged.
     """
-    terms = [F.sum(F.col("tokens") * F.col("rate") * F.col(f"p{i}")) for i in range(len(domains))]
-
-    def totals(steps: list[list[float]]) -> list[float]:
-        row = posteriors.withColumn("rate", _rate(steps)).agg(F.lit(0), *terms).first()
-        return [x or 0.0 for x in row[1:]]
-
-    steps: list[list[float]] = []
-    full = totals(steps)
-    if domains and sum(full):
-        share = [weights.get(d, 0.0) for d in domains]
-        main = max(range(len(domains)), key=lambda i: share[i])
-        budget = full[main] / share[main]
-        target = [min(have, budget * part) for have, part in zip(full, share)]
-        now = full
-        while len(steps) < STEPS and any(abs(a - b) > TOLERANCE * c for a, b, c in zip(now, target, full)):
-            steps.append([(a - b) / c if c else 0.0 for a, b, c in zip(now, target, full)])
-            now = totals(steps)
-    return posteriors.withColumn("rate", _rate(steps))
+    share = [weights.get(d, 0.0) for d in domains]
+    main = max(range(len(domains)), key=lambda i: share[i], default=0)
+    ratio = [part / share[main] if share[main] else 1.0 for part in share]
+    excess = [F.col(f"p{i}") - F.col(f"p{main}") * r if i != main else F.lit(0.0) for i, r in enumerate(ratio)]
+
+    def rate(taken: list[float]) -> Column:
+        left = F.lit(1.0) - sum((e * by for e, by in zip(excess, taken)), F.lit(0.0))
+        return F.least(F.lit(1.0), F.greatest(F.lit(0.0), left))
+
+    def totals(taken: list[float]) -> tuple[list[float], list[float]]:
+        """Expected tokens of each domain, and how fast its distance shrinks per unit taken."""
+        terms = [F.sum(F.col("tokens") * F.col("rate") * F.col(f"p{i}")) for i in range(len(domains))]
+        slopes = [F.sum(F.when((F.col("rate") > 0) & (e > 0), F.col("tokens") * e * e)) for e in excess]
+        row = [x or 0.0 for x in posteriors.withColumn("rate", rate(taken)).agg(F.lit(0), *terms, *slopes).first()[1:]]
+        return row[: len(domains)], row[len(domains) :]
+
+    taken, missed = [0.0] * len(domains), {}
+    full, slope = totals(taken)
+    now = full
+    for step in range(STEPS + 1):
+        target = [min(have, now[main] * r) for have, r in zip(full, ratio)] if domains else []
+        missed = {d: a / b - 1 if b else a for d, a, b in zip(domains, now, target) if abs(a - b) > TOLERANCE * b}
+        better = [max(0.0, t + (a - b) / c) if c else t for t, a, b, c in zip(taken, now, target, slope)]
+        if not missed or better == taken or step == STEPS:
+            break
+        taken = better
+        now, slope = totals(taken)
+    if missed:
+        log.warning("tokens over or under their target, by domain: %s", missed)
+    return posteriors.withColumn("rate", rate(taken))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -138,4 +147,5 @@ def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> Da
     draw = F.pmod(F.xxhash64("text_key"), F.lit(1_000_000)) / 1_000_000
     rates = mixing_rates(docs, labelled, weights)
     dropped = stored(rates.where(draw >= F.col("rate")).select(F.col("text_key").alias("dropped")).distinct(), "dropped")
-    return docs.join(small_side(dropped), F.xxhash64(docs.text) == F.col("dropped"), "left_anti")
+    dropped = small_side(dropped)
+    return docs.join(dropped, F.xxhash64(docs["text"]) == dropped["dropped"], "left_anti")

@@ -395,11 +395,11 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first = groups.groupBy("root").agg(F.min("first_row").alias("row")).select("row.doc_id", "row.text_hash", F.lit(True).alias("_once"))
     wordless = sets.where("set_id is null").select("doc_id", "text_hash", F.lit(False).alias("_once")).distinct()
     kept = first.unionByName(wordless).withColumnsRenamed({"doc_id": "_kept_id", "text_hash": "_kept_text"})
-    same_row = docs.doc_id.cast("long").eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs.text) == kept["_kept_text"])
-    out = docs.join(kept, same_row)
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_text"))
+    out = rows.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text")))
     copies = sets.where("set_id is not null").groupBy("doc_id", "text_hash").count().where("count > 1")
     if copies.limit(1).count():
         out = out.withColumn("_row", F.when(F.col("_once"), -1).otherwise(F.monotonically_increasing_id()))
         same = Window.partitionBy("_kept_id", "_kept_text", "_row").orderBy("_row")
         out = out.withColumn("_place", F.row_number().over(same)).where("_place = 1")
-    return out.select(*docs.columns)
+    return out.select("doc.*")

@@ -95,7 +95,8 @@ def with_shard(docs: DataFrame, shards: int = 16) -> DataFrame:
     """
     docs = docs.drop("shard")
     plan = _plan(_item_columns(docs.select("text")), shards)
-    return _assign(_item_columns(docs), plan, shards).select(*docs.columns, "shard")
+    rows = _item_columns(docs.select(F.struct("*").alias("doc"), "text"))
+    return _assign(rows, plan, shards).select("doc.*", "shard")
 
 
 def numbered_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
