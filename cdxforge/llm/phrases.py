@@ -25,8 +25,8 @@ from cdxforge.llm.tokens import mix
 LONGEST = 4
 SHARED = LONGEST - 1
 CHUNK_WORDS = 64  # on average
-SLICE_BYTES = 4 << 20
-BITS = 1 << 27
+SLICE_BYTES = 2 << 20
+BITS = 1 << 25
 _BREAK = "\n"
 _BREAKS = r"[ \t]*[.,;:!?\n\x0b\f\r][ \t.,;:!?\n\x0b\f\r]*"
 
@@ -56,6 +56,7 @@ def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= SLICE_BYTES:
                 yield pa.concat_batches(waiting)
                 waiting, size = [], 0
+                pa.default_memory_pool().release_unused()
     if waiting:
         yield pa.concat_batches(waiting)
 
