@@ -129,13 +129,16 @@ SELECT url_surtkey AS urlkey, strftime(timezone('UTC', fetch_time), '%Y%m%d%H%M%
 FROM capture_index
 """
 
-SERIALIZE_CDX_JSON_SQL = """
-SELECT json_object(
+# The line of one capture row.
+CDX_RECORD_SQL = """json_object(
   'urlkey', url_surtkey, 'timestamp', strftime(timezone('UTC', fetch_time), '%Y%m%d%H%M%S'), 'url', url,
   'mime', coalesce(content_mime_type, ''), 'mime-detected', coalesce(content_mime_detected, ''),
   'status', CAST(fetch_status AS VARCHAR), 'digest', content_digest,
   'length', CAST(warc_record_length AS VARCHAR), 'offset', CAST(warc_record_offset AS VARCHAR),
   'filename', warc_filename, 'languages', coalesce(content_languages, ''),
-  'encoding', coalesce(content_charset, ''))::VARCHAR AS cdx_record
+  'encoding', coalesce(content_charset, ''))::VARCHAR"""
+
+SERIALIZE_CDX_JSON_SQL = f"""
+SELECT {CDX_RECORD_SQL} AS cdx_record
 FROM capture_index WHERE crawl = 'CC-MAIN-2025-30' AND subset = 'warc'
 """

@@ -10,6 +10,7 @@ session's checkpoint folder (see ``sources.workspace``).
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from cdxforge.functions.cdx import serialize_cdx_json as serialize
 from cdxforge.operators import dedup, filters, matching, ranges, sampling, sketches
 from cdxforge.plans import (
     batched,
+    clustered,
     crawl_compare,
+    crawl_summaries,
     export,
     fetch,
     incremental,
@@ -29,6 +32,7 @@ from cdxforge.plans import (
     listing_reports,
     reports,
     url_lookup,
+    vanished,
     versions,
 )
 from cdxforge.sources import cdx_files
@@ -116,6 +120,26 @@ def incremental_export(spark: SparkSession, tables: str) -> DataFrame:
     return cdx_files.read_cdx_lines(spark, path).select(F.col("line").alias("cdx_record"))
 
 
+def cluster_index_by_domain(spark: SparkSession, tables: str) -> DataFrame:
+    """Copy the index into buckets by registered domain, and run the export from the copy."""
+    index, table = _index(spark, tables), f"clustered_index_{uuid.uuid4().hex}"
+    clustered.cluster_index_by_domain(index, table, fresh_dir(spark, "clustered-index"), clustered.buckets_for(index))
+    return clustered.export_from_clustered(spark, table, _domains(spark, tables))
+
+
+def export_vanished_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages that the newest crawl has lost, with their last good copy, written as a table and as export lines."""
+    return vanished.run_vanished_export(_index(spark, tables), _domains(spark, tables), fresh_dir(spark, "vanished-pages"))
+
+
+def estimate_crawl_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Summarize each crawl's URLs per domain, and estimate from the summaries how many any and all crawls hold."""
+    store = fresh_dir(spark, "crawl-summaries")
+    for crawl in crawl_compare.ALL_CRAWLS:
+        crawl_summaries.add_crawl(_index(spark, tables), store, crawl)
+    return crawl_summaries.estimate_crawl_overlap(spark, store, crawl_compare.ALL_CRAWLS)
+
+
 def sample_export(spark: SparkSession, tables: str) -> DataFrame:
     """A reproducible 1 % sample of the export's records (seed 42)."""
     return sampling.hash_sample(cdx_export_records(spark, tables), "cdx_record", 0.01, 42)

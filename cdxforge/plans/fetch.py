@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdxforge.functions.digests import sha1_base32_digest
+from cdxforge.operators.matching import DEFAULT_BROADCAST_LIMIT_BYTES
 from cdxforge.sources.cdx_files import decode_cdx_lines
 from cdxforge.sources.warc import fetch_warc_ranges
+from cdxforge.sources.workspace import fresh_dir
 
 _DIGITS = r"^[0-9]+\z"
 
@@ -104,28 +106,36 @@ def fetched_payload_check(fetched: DataFrame) -> DataFrame:
     )
 
 
-def check_export_locators(lines: DataFrame, index: DataFrame) -> DataFrame:
+# Bytes that a locator takes in a broadcast besides its texts.
+_LOCATOR_OVERHEAD_BYTES = 96
+
+
+def check_export_locators(
+    lines: DataFrame, index: DataFrame, broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """Per distinct locator of valid lines: how many lines carry it and whether the index has it.
 
-    Locators are aggregated first and looked up in the whole index, whatever
-    crawl their file names suggest.
+    The whole index is searched, whatever crawl a file's name suggests.  Locators are stored first, and
+    while their measured size fits a broadcast, captures are matched where they are scanned.
     """
-    records = decode_cdx_lines(lines)
-    locators = records.groupBy(
+    spark = index.sparkSession
+    keys = ["digest", "filename", "offset", "length"]
+    path = fresh_dir(spark, "export-locators")
+    decode_cdx_lines(lines).groupBy(
         "digest",
         "filename",
         F.col("offset").try_cast("long").alias("offset"),
         F.col("length").try_cast("long").alias("length"),
-    ).agg(F.count(F.lit(1)).alias("n_lines"))
-    index_keys = index.select(
+    ).agg(F.count(F.lit(1)).alias("n_lines")).write.parquet(path)
+    locators = spark.read.parquet(path)
+    size = locators.agg(F.sum(F.octet_length("digest") + F.octet_length("filename") + _LOCATOR_OVERHEAD_BYTES)).first()[0] or 0
+    captures = index.select(
         F.col("content_digest").alias("digest"),
         F.col("warc_filename").alias("filename"),
         F.col("warc_record_offset").cast("long").alias("offset"),
         F.col("warc_record_length").cast("long").alias("length"),
     )
-    found = locators.join(index_keys, ["digest", "filename", "offset", "length"], "left_semi").select(
-        "digest", "filename", "offset", "length", F.lit(True).alias("_found")
-    )
-    return locators.join(found, ["digest", "filename", "offset", "length"], "left").select(
-        "digest", "filename", "offset", "length", "n_lines", F.coalesce("_found", F.lit(False)).alias("found")
-    )
+    wanted = locators.select(*keys)
+    wanted = F.broadcast(wanted) if size <= broadcast_limit_bytes else wanted.hint("merge")
+    found = captures.join(wanted, keys, "left_semi").distinct().withColumn("_found", F.lit(True))
+    return locators.join(found, keys, "left").select(*keys, "n_lines", F.coalesce("_found", F.lit(False)).alias("found"))

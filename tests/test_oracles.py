@@ -5,7 +5,7 @@ import pytest
 from cdxforge import jobs
 from cdxforge.functions import cdx
 from cdxforge.operators import dedup, filters, matching
-from cdxforge.plans import crawl_compare, export, incremental, index_profile, list_quality, list_repair, listing_reports, reports, url_lookup, versions
+from cdxforge.plans import crawl_compare, export, incremental, index_profile, list_quality, list_repair, listing_reports, reports, url_lookup, vanished, versions
 from tests.conftest import duck_for
 from tests.helpers import duck_rows, same_multiset, spark_rows
 
@@ -69,6 +69,8 @@ CASES = {
     "incremental_export": incremental.NEW_CONTENT_EXPORT_SQL,
     "build_url_lookup": url_lookup.url_blocks_sql(export.NEWEST_PER_DIGEST_EXPORT_SQL),
     "repair_domain_list": list_repair.REPAIRED_LIST_SQL,
+    "cluster_index_by_domain": export.NEWEST_PER_DIGEST_EXPORT_SQL,
+    "export_vanished_pages": vanished.VANISHED_PAGES_SQL,
     "page_version_history": versions.PAGE_VERSIONS_SQL,
 }
 
