@@ -25,7 +25,7 @@ from cdxforge.llm.tokens import mix
 LONGEST = 4
 SHARED = LONGEST - 1
 CHUNK_WORDS = 64  # on average
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BITS = 1 << 25
 _BREAK = "\n"
 _BREAKS = r"[ \t]*[.,;:!?\n\x0b\f\r][ \t.,;:!?\n\x0b\f\r]*"
