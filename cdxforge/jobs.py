@@ -30,6 +30,7 @@ from cdxforge.plans import (
     list_quality,
     list_repair,
     listing_reports,
+    mirrors,
     reports,
     url_lookup,
     vanished,
@@ -132,6 +133,11 @@ def export_vanished_pages(spark: SparkSession, tables: str) -> DataFrame:
     return vanished.run_vanished_export(_index(spark, tables), _domains(spark, tables), fresh_dir(spark, "vanished-pages"))
 
 
+def group_mirror_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """Listed domains that serve the same site, with the first name of each group."""
+    return mirrors.group_mirror_domains(_index(spark, tables), _domains(spark, tables))
+
+
 def estimate_crawl_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Summarize each crawl's URLs per domain, and estimate from the summaries how many any and all crawls hold."""
     store = fresh_dir(spark, "crawl-summaries")
