@@ -50,6 +50,23 @@ class PackedWriter:
         self.close()
 
 
+# Unpacked data that a reading task holds before it passes rows on; as Python objects it takes a few times that.
+UNPACKED_BYTES = 8 * 1024 * 1024
+
+
+def _in_batches(rows: Iterator[dict], max_bytes: int) -> Iterator[pd.DataFrame]:
+    """Frames of ``rows``, each closed once its texts and binaries reach ``max_bytes``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row.values() if isinstance(v, (str, bytes)))
+        if size >= max_bytes:
+            yield pd.DataFrame(held)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held)
+
+
 def read_packed(places: DataFrame, root: str, unpack: Callable[[dict, bytes], list[dict]], schema: str) -> DataFrame:
     """The rows that ``unpack`` makes of every place (``filename``, ``offset``, ``length``) and its bytes.
 
@@ -58,20 +75,16 @@ def read_packed(places: DataFrame, root: str, unpack: Callable[[dict, bytes], li
     ship_package(places.sparkSession)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, size = [], 0
-        with Archives(root) as files:
+        def rows() -> Iterator[dict]:
             for batch in batches:
                 for place in batch.to_dict("records"):
                     data, error = files.read(place["filename"], int(place["offset"]), int(place["length"]))
                     if error:
                         raise OSError(f"{error}: {root}/{place['filename']} at {place['offset']}")
-                    rows += unpack(place, data)
-                    size += len(data)
-                    if size >= DEFAULT_BATCH_BYTES:
-                        yield pd.DataFrame(rows)
-                        rows, size = [], 0
-        if rows:
-            yield pd.DataFrame(rows)
+                    yield from unpack(place, data)
+
+        with Archives(root) as files:
+            yield from _in_batches(rows(), UNPACKED_BYTES)
 
     by_file = places.repartition("filename", F.floor(F.col("offset") / DEFAULT_BATCH_BYTES)).sortWithinPartitions("filename", "offset")
     return by_file.mapInPandas(read, schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cdxforge.plans import recovery, subset_archive, url_lookup
 from cdxforge.schemas import INDEX_SCHEMA
+from cdxforge.sources import packed
 from cdxforge.sources.warc import parse_warc_member
 from tests.test_export_edge import _capture
 from tests.test_fetch import _archives, _digest
@@ -75,3 +76,9 @@ def test_a_url_is_found_in_the_blocks_that_can_hold_it(spark, tmp_dir):
     assert url_lookup.find_url(spark, path, "com,0)/").count() == 0
 
 
+
+
+def test_rows_are_passed_on_by_their_unpacked_size():
+    frames = list(packed._in_batches(({"n": i, "text": "a" * 1000} for i in range(95)), 10_000))
+    assert [len(f) for f in frames] == [10] * 9 + [5]
+    assert [n for f in frames for n in f["n"]] == list(range(95))
