@@ -5,6 +5,8 @@ string.  The line is built with ``to_json`` so quotes, backslashes and control
 characters are always escaped while '/' and non-ASCII text stay as they are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,26 +64,30 @@ def utc_date(c: Column, dtype: T.DataType) -> Column:
     return F.to_date(utc_wall_clock(c, dtype))
 
 
-def cdx_field_columns(df: DataFrame) -> list[Column]:
-    """The twelve CDX fields of capture rows as strings; NULL stays NULL."""
-    ts_type = df.schema["fetch_time"].dataType
+def cdx_fields_of(value: Callable[[str], Column], ts_type: T.DataType) -> list[Column]:
+    """The twelve CDX fields as strings, where ``value`` gives an index column by name; NULL stays NULL."""
     sources = {
-        "urlkey": F.col("url_surtkey"),
-        "timestamp": cdx_timestamp(F.col("fetch_time"), ts_type),
-        "url": F.col("url"),
-        "mime": F.col("content_mime_type"),
-        "mime_detected": F.col("content_mime_detected"),
-        "status": F.col("fetch_status").cast("string"),
-        "digest": F.col("content_digest"),
-        "length": F.col("warc_record_length").cast("string"),
-        "offset": F.col("warc_record_offset").cast("string"),
-        "filename": F.col("warc_filename"),
-        "languages": F.col("content_languages"),
-        "encoding": F.col("content_charset"),
+        "urlkey": value("url_surtkey"),
+        "timestamp": cdx_timestamp(value("fetch_time"), ts_type),
+        "url": value("url"),
+        "mime": value("content_mime_type"),
+        "mime_detected": value("content_mime_detected"),
+        "status": value("fetch_status").cast("string"),
+        "digest": value("content_digest"),
+        "length": value("warc_record_length").cast("string"),
+        "offset": value("warc_record_offset").cast("string"),
+        "filename": value("warc_filename"),
+        "languages": value("content_languages"),
+        "encoding": value("content_charset"),
     }
     return [sources[name].cast("string").alias(name) for name in CDX_COLUMNS]
 
 
+def cdx_field_columns(df: DataFrame) -> list[Column]:
+    """The twelve CDX fields of capture rows as strings; NULL stays NULL."""
+    return cdx_fields_of(F.col, df.schema["fetch_time"].dataType)
+
+
 def project_cdx_fields(captures: DataFrame) -> DataFrame:
     """Select and rename the twelve CDX fields, as typed strings."""
     return captures.select(*cdx_field_columns(captures))

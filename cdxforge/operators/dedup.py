@@ -74,6 +74,10 @@ DIGEST_TIE_BREAK = ("url", "warc_filename", "warc_record_offset")
 URL_TIE_BREAK = ("warc_filename", "warc_record_offset", "content_digest", "warc_record_length")
 
 
+def _rank_keys(columns: Sequence[str], tie_break: Sequence[str]) -> list[str]:
+    return list(tie_break) + [c for c in tail_for(columns) if c not in tie_break]
+
+
 def rank_struct(df: DataFrame, tie_break: Sequence[str] = DIGEST_TIE_BREAK, payload: dict | None = None) -> Column:
     """A struct whose ascending order is ``capture_order`` (plus the tail).
 
@@ -82,7 +86,7 @@ def rank_struct(df: DataFrame, tie_break: Sequence[str] = DIGEST_TIE_BREAK, payl
     along at the end.  This lets one aggregation pick a group's winner
     instead of a separate window over the same rows.
     """
-    keys = list(tie_break) + [c for c in tail_for(df.columns) if c not in tie_break]
+    keys = _rank_keys(df.columns, tie_break)
     fields = [F.col("fetch_time").isNull().alias("no_time"), (-F.unix_micros("fetch_time")).alias("neg_time")]
     for i, c in enumerate(keys):
         fields += [F.col(c).isNull().alias(f"k{i}_null"), F.col(c).alias(f"k{i}")]
@@ -91,6 +95,12 @@ def rank_struct(df: DataFrame, tie_break: Sequence[str] = DIGEST_TIE_BREAK, payl
     return F.struct(*fields)
 
 
+def ranked_values(rank: Column, columns: Sequence[str], tie_break: Sequence[str] = DIGEST_TIE_BREAK) -> dict[str, Column]:
+    """The columns that ``rank_struct`` compared, by name, read back from its struct for a frame with ``columns``."""
+    values = {c: rank[f"k{i}"] for i, c in enumerate(_rank_keys(columns, tie_break))}
+    return values | {"fetch_time": F.timestamp_micros(-rank["neg_time"])}
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each ``keys`` group under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -7,17 +7,19 @@ which may hold several crawls, and compares it with the stored export:
     <out>/snapshots/batch_id=<n>/attempt=<id>/   the whole export after that batch
 
 The stored export is the newest snapshot and the changes after it, so neither a run nor a reader goes through the
-log from its beginning.  A batch that is replayed after a stop finds its finished attempt and writes nothing.
+log from its beginning.  Both hold the values by which captures are ranked, from which a reader makes the lines, so that
+no value is shuffled or stored twice.  A batch that is replayed after a stop finds its finished attempt and writes nothing.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cdxforge.functions.cdx import CDX_RECORD_SQL
-from cdxforge.operators.dedup import tail_for, tail_order_sql
+from cdxforge.functions.cdx import CDX_RECORD_SQL, cdx_fields_of, cdx_json
+from cdxforge.operators.dedup import rank_struct, ranked_values, tail_for, tail_order_sql
 from cdxforge.operators.filters import (
     DEFAULT_MIMES,
     DEFAULT_STATUSES,
@@ -28,13 +30,18 @@ from cdxforge.operators.filters import (
 )
 from cdxforge.operators.matching import match_domains, normalize_domains
 from cdxforge.plans.export import EXPORT_COLUMNS, qualifying_captures_sql
-from cdxforge.schemas import INDEX_SCHEMA
+from cdxforge.schemas import CDX_COLUMNS, INDEX_SCHEMA
 from cdxforge.sources.workspace import completed_attempts, list_dirs, new_attempt
-from cdxforge.streaming.export_stream import rank_key
 
 _BATCH = "batch_id="
 
 
+def _line(best: Column, digest: Column) -> Column:
+    """The export's line of a digest's ranked capture."""
+    values = ranked_values(best, EXPORT_COLUMNS) | {"content_digest": digest}
+    return cdx_json(dict(zip(CDX_COLUMNS, cdx_fields_of(values.__getitem__, T.TimestampType()))))
+
+
 def _finished(spark: SparkSession, folder: str, after: int = -1, before: int | None = None) -> dict[int, str]:
     """One finished attempt per batch number greater than ``after`` and less than ``before``."""
     numbers = sorted(int(name[len(_BATCH) :]) for name in list_dirs(spark, folder) if name.startswith(_BATCH))
@@ -44,12 +51,14 @@ def _finished(spark: SparkSession, folder: str, after: int = -1, before: int | N
 
 
 def stored_export(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """content_digest and ``best``, its rank with the line, after the batches less than ``before``; None without any."""
+    """content_digest and ``best``, its capture's rank, after the batches less than ``before``; None without any."""
     snapshots = _finished(spark, f"{out}/snapshots", before=before)
     last = max(snapshots, default=-1)
     changes = _finished(spark, f"{out}/changes", last, before)
     paths = ([snapshots[last]] if snapshots else []) + list(changes.values())
-    entries = [spark.read.parquet(path).select("content_digest", "best") for path in paths]
+    # Logs of earlier versions hold the line too.
+    rank = F.col("best").dropFields("cdx_record").alias("best")
+    entries = [spark.read.parquet(path).select("content_digest", rank) for path in paths]
     if not entries:
         return None
     # A digest's rank only ever improves, so the best of its entries is the newest.
@@ -62,13 +71,14 @@ def changes_by_crawl(captures: DataFrame, stored: DataFrame | None) -> DataFrame
     ``change`` is 'new' or 'replaced', or NULL where a better capture has the same line as the one before.
     Each task forwards one row per crawl and digest, so a digest has no more rows than there are crawls.
     """
-    found = captures.groupBy("crawl", "content_digest").agg(F.min(rank_key(captures)).alias("best"))
+    found = captures.groupBy("crawl", "content_digest").agg(F.min(rank_struct(captures)).alias("best"))
     if stored is not None:
         found = found.unionByName(stored.withColumn("crawl", F.lit(None).cast("string")))
     in_order = Window.partitionBy("content_digest").orderBy(F.col("crawl").asc_nulls_first())
     running = found.withColumn("best", F.min("best").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     compared = running.withColumn("_before", F.lag("best").over(in_order))
-    change = F.when(F.col("_before").isNull(), "new").when(F.col("_before.cdx_record") != F.col("best.cdx_record"), "replaced")
+    line, line_before = (_line(F.col(c), F.col("content_digest")) for c in ("best", "_before"))
+    change = F.when(F.col("_before").isNull(), "new").when(line_before != line, "replaced")
     improved = compared.where(F.col("crawl").isNotNull() & ~F.col("best").eqNullSafe(F.col("_before")))
     return improved.select("crawl", "content_digest", change.alias("change"), "best")
 
@@ -112,7 +122,8 @@ def read_changes(spark: SparkSession, out: str, after: int = -1) -> DataFrame:
         return spark.createDataFrame([], "batch_id long, crawl string, content_digest string, change string, cdx_record string")
     batch = F.regexp_extract("_metadata.file_path", rf"/{_BATCH}([0-9]+)/attempt=[^/]*/[^/]*\z", 1).cast("long")
     log = spark.read.parquet(*parts.values()).where(F.col("change").isNotNull())
-    return log.select(batch.alias("batch_id"), "crawl", "content_digest", "change", F.col("best.cdx_record").alias("cdx_record"))
+    line = _line(F.col("best"), F.col("content_digest"))
+    return log.select(batch.alias("batch_id"), "crawl", "content_digest", "change", line.alias("cdx_record"))
 
 
 def followed_export(spark: SparkSession, out: str) -> DataFrame:
@@ -120,7 +131,7 @@ def followed_export(spark: SparkSession, out: str) -> DataFrame:
     stored = stored_export(spark, out)
     if stored is None:
         return spark.createDataFrame([], "content_digest string, cdx_record string")
-    return stored.select("content_digest", F.col("best.cdx_record").alias("cdx_record"))
+    return stored.select("content_digest", _line(F.col("best"), F.col("content_digest")).alias("cdx_record"))
 
 
 # Reference SQL (DuckDB): the export after each crawl, compared with the one before.

@@ -54,3 +54,15 @@ def test_a_better_capture_with_the_same_line_is_remembered_but_not_published(spa
     for captures in (crawl("c1", 1), crawl("c2", 5), crawl("c3", 3, "other"), crawl("c4", 9, "other")):
         out = _follow(spark, captures, domains, tmp_dir, every=3)
     assert sorted((r.crawl, r.change) for r in change_feed.read_changes(spark, out).collect()) == [("c1", "new"), ("c4", "replaced")]
+
+
+def test_stored_captures_do_not_repeat_their_line(spark, tmp_dir):
+    index, domains = _index(spark, ("a.com", "https://a.com/1", 1, "sha1:A", {"crawl": "c1"})), _domains(spark, "a.com")
+    out = _follow(spark, index, domains, tmp_dir, every=1)
+    for kind in ("changes", "snapshots"):
+        assert "cdx_record" not in spark.read.parquet(f"{out}/{kind}").schema["best"].dataType.names
+    # An entry with its line, as earlier versions stored it, is still read.
+    kept = spark.read.parquet(f"{out}/snapshots/batch_id=0").drop("attempt")
+    kept.withColumn("best", F.col("best").withField("cdx_record", F.lit("{}"))).write.parquet(f"{tmp_dir}/earlier/snapshots/batch_id=0/attempt=a")
+    earlier = change_feed.followed_export(spark, f"{tmp_dir}/earlier").collect()
+    assert earlier == change_feed.followed_export(spark, out).collect()
