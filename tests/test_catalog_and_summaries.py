@@ -96,3 +96,12 @@ def test_locators_are_found_whatever_their_number(spark, sf001):
     lines = lines.union(lines.select(F.regexp_replace("line", '"digest":"sha1:', '"digest":"sha1:made-up-')))
     small, large = (sorted(map(tuple, fetch.check_export_locators(lines, index, limit).collect())) for limit in (1 << 26, 0))
     assert small == large and {r[-1] for r in small} == {True, False}
+
+
+def test_a_large_domain_fills_more_buckets_of_a_larger_copy(spark, tmp_dir):
+    rows = [("d.com", f"https://d.com/{n}", 1, f"sha1:{n}", {}) for n in range(500)]
+    table = _table()
+    clustered.cluster_index_by_domain(_index(spark, *rows), table, f"{tmp_dir}/copy", 64)
+    copy = spark.table(table)
+    assert copy.select("url_salt").distinct().count() == 32
+    assert clustered.match_in_buckets(copy, _domains(spark, "d.com").withColumn("domain_norm", F.col("domain"))).count() == 500
