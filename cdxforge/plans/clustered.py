@@ -17,7 +17,7 @@ from cdxforge.schemas import INDEX_PARTITION_COLUMNS
 from cdxforge.sources.index import require_partition_rows
 
 # A task sorts the captures of one bucket, at up to 1 KB each.
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 500_000
 # The most that Spark allows by default.
 MAX_BUCKETS = 100_000
 
@@ -25,7 +25,7 @@ _DOMAIN, _SALT = "url_host_registered_domain", "url_salt"
 
 
 def buckets_for(index: DataFrame) -> int:
-    """How many buckets give each about ``ROWS_PER_BUCKET`` captures (about a hundred MB)."""
+    """How many buckets give each about ``ROWS_PER_BUCKET`` captures (some tens of MB)."""
     return min(max(JOIN_SALTS, -(-index.count() // ROWS_PER_BUCKET)), MAX_BUCKETS)
 
 
